@@ -16,24 +16,29 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from budgetry.functions.columns import let
+
 
 def fold_months(
     df: DataFrame,
     keys: Sequence[str],
     inputs: Sequence[str],
     seed: dict[str, Column],
-    step: Callable[[Column, Column], dict[str, Column]],
+    step: Callable[[Column, Column], Column],
+    keep_seed: bool = False,
 ) -> DataFrame:
     """Run a recurrence over the months of every key.
 
     ``df`` holds one row per key and month ``t`` (dense: every month the
     recurrence visits) with the ``inputs`` columns.  ``seed`` gives the
     opening state as aggregate expressions over the key's rows, e.g.
-    ``F.first("opening")``.  ``step(state, x)`` returns the next state as
-    named columns, where ``state`` is the previous month's state struct and
-    ``x`` the month's input struct (with ``t``).  Each state field must keep
+    ``F.first("opening")``; its order fixes the state's field order.
+    ``step(state, x)`` returns the next state as one struct whose fields
+    are the seed's names, in order, where ``state`` is the previous month's
+    state and ``x`` the month's inputs (with ``t``).  Each field must keep
     the type of its seed.  The result has the key columns, ``t`` and the
-    state fields, one row per month plus the seed row at ``t = first - 1``.
+    state fields, one row per month (plus the seed row at ``t = first - 1``
+    when ``keep_seed``).
     """
     names = list(seed)
     grouped = df.groupBy(*keys).agg(
@@ -47,8 +52,10 @@ def fold_months(
 
     def merge(acc: Column, x: Column) -> Column:
         prev = F.element_at(acc, -1)
-        nxt = step(prev, x)
-        return F.concat(acc, F.array(F.struct(x["t"].alias("t"), *[nxt[k].alias(k) for k in names])))
+        return let(step(prev, x), lambda nxt: F.concat(
+            acc, F.array(F.struct(x["t"].alias("t"), *[nxt[k].alias(k) for k in names]))))
 
     states = F.aggregate(F.col("_xs"), start, merge)
+    if not keep_seed:
+        states = F.slice(states, 2, F.size(states) - 1)
     return grouped.select(*keys, F.inline(states))

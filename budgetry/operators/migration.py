@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from budgetry.functions import LOAN_BUCKETS, z
+from budgetry.functions import CARD_GOOD_BANK, GOOD_BANK, LOAN_BUCKETS, z
 from budgetry.sources.cells import KEY, opening_balance_seeds
 from budgetry.sources.portfolios import of_class
 from budgetry.sources.tables import Inputs
@@ -65,13 +65,13 @@ def transition_rates(inputs: Inputs) -> DataFrame:
 
 def opening_vectors(inputs: Inputs, t: int = -1) -> DataFrame:
     """Opening balance vector of the 8 loan buckets per (portfolio_id, book) at month ``t``;
-    missing buckets are 0.  Only books present in opening_balances."""
+    missing buckets are 0.  Only books present in opening_balances (a NULL book is its own group)."""
     seeds = opening_balance_seeds(inputs.opening_balances, migration_portfolios(inputs))
-    books = seeds.select("portfolio_id", "book").distinct()
-    at_t = seeds.where(F.col("t") == t).groupBy("portfolio_id", "book").agg(
-        *[F.sum(F.when(F.col("bucket") == b, F.col("balance"))).alias(b) for b in LOAN_BUCKETS]
+    at_t = seeds.groupBy("portfolio_id", "book").agg(
+        *[F.sum(F.when((F.col("bucket") == b) & (F.col("t") == t), F.col("balance"))).alias(b)
+          for b in LOAN_BUCKETS]
     )
-    return books.join(at_t, ["portfolio_id", "book"], "left").select(
+    return at_t.select(
         "portfolio_id", "book", F.array(*[z(F.col(f"`{b}`")) for b in LOAN_BUCKETS]).alias("opening")
     )
 
@@ -128,3 +128,13 @@ def migration_rate_checks(inputs: Inputs) -> DataFrame:
     )
     ok = (F.col("pairs") == 8) & (F.col("diagonal") == 0) & (F.col("outflow") >= 0) & (F.col("outflow") < 1)
     return checks.withColumn("flag", F.when(ok, F.lit("ok")).otherwise(F.lit("check")))
+
+
+def good_bank_opening_balance(inputs: Inputs) -> DataFrame:
+    """Opening good-bank balance (B0..B3) per portfolio, book and history month."""
+    pf = of_class(inputs.portfolios, "loan", "overdraft", "creditcard").select("portfolio_id", "product_class")
+    seeds = opening_balance_seeds(inputs.opening_balances, pf).join(pf, "portfolio_id")
+    in_gb = F.when(F.col("product_class") == "creditcard", F.col("bucket").isin(*CARD_GOOD_BANK)) \
+        .otherwise(F.col("bucket").isin(*GOOD_BANK))
+    return seeds.groupBy("portfolio_id", "book", "t").agg(
+        F.coalesce(F.sum(F.when(in_gb, F.col("balance"))), F.lit(0.0)).alias("eop"))

@@ -73,3 +73,51 @@ def risk_bucket_provision_rates(inputs: Inputs) -> DataFrame:
         *KEY, "t",
         F.inline(F.array(*[F.struct(F.lit(b).alias("bucket"), F.col(m).alias("q")) for b, m in RISK_BUCKET_OF])),
     )
+
+
+# Risk bucket whose provision rate each good-bank bucket takes, and the bad-bank rate's bucket.
+GOOD_BANK_RISK = {
+    "loan": (["B0", "B1", "B1", "B2", "B3"], "B6"),
+    "overdraft": (["B0", "B1", "B1", "B2", "B3"], "B6"),
+    "creditcard": (["B0", "B1", "B2", "B3"], "B4"),
+}
+
+
+def risk_rate_arrays(inputs: Inputs, product_class: str) -> DataFrame:
+    """Provision rates per (portfolio, scenario, t) as ``q_gb`` (one per good-bank bucket, in order)
+    and ``q_bb`` (the rate applied to balances leaving the good bank); NULL where absent."""
+    gb, bb = GOOD_BANK_RISK[product_class]
+    q = provision_rates(inputs, (product_class,))
+    members = sorted(set(gb) | {bb})
+    wide = q.groupBy(*KEY, "t").agg(*[F.max(F.when(F.col("member") == m, F.col("q"))).alias(m) for m in members])
+    return wide.select(*KEY, "t", F.array(*[F.col(m) for m in gb]).alias("q_gb"), F.col(bb).alias("q_bb"))
+
+
+def provision_charge(balances: DataFrame, q: DataFrame, key) -> DataFrame:
+    """Provision stock and charge per key and month t >= 0.
+
+    ``balances`` has one row per key and dense month from t = -2 with
+    ``gb`` (good-bank balances, an array) and ``to_bb`` (balance leaving the
+    good bank that month).  ``q`` is ``risk_rate_arrays``.  Stock in month t
+    is last month's balance times last month's rate; the charge is the
+    change in stock (buckets without a rate are skipped) plus last month's
+    bad-bank balance times last month's bad-bank rate.  It may be negative.
+    """
+    key = list(key)
+    v = balances.join(q, [*KEY, "t"], "left").select(
+        *key, "t",
+        F.zip_with("gb", F.coalesce("q_gb", F.array_repeat(F.lit(None).cast("double"), F.size("gb"))),
+                   lambda e, r: e * r).alias("v"),
+        (F.col("to_bb") * F.col("q_bb")).alias("w"),
+    )
+    w = Window.partitionBy(*key).orderBy("t")
+    v1, v2 = F.lag("v", 1).over(w), F.lag("v", 2).over(w)
+    change = F.aggregate(
+        F.filter(F.zip_with(v1, v2, lambda a, b: a - b), lambda d: d.isNotNull()),
+        F.lit(0.0), lambda s, d: s + d,
+    )
+    return (
+        v.select(*key, "t", v1.alias("stock"), change.alias("_gb"), F.lag("w", 1).over(w).alias("_bb"))
+        .where(F.col("t") >= 0)
+        .select(*key, "t", "stock", (F.col("_gb") + F.col("_bb")).alias("provision"))
+    )

@@ -100,6 +100,42 @@ def opening_balance_seeds(opening_balances: DataFrame, portfolios: DataFrame) ->
     )
 
 
+def dense_months(rows: DataFrame, portfolios: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """Every month from a key's first supplied month (or 0, if earlier) to ``num_months - 1``.
+
+    ``rows`` holds the supplied ``(key..., t)`` rows.  Running sums and lags
+    over the result are exact even where the sheet skips a month.
+    """
+    first = rows.groupBy(*key).agg(F.least(F.min("t"), F.lit(0)).alias("first_t"))
+    return (
+        first.join(portfolios.select("portfolio_id", "num_months", "start_year", "start_month"), "portfolio_id")
+        .select(*key, "start_year", "start_month",
+                F.explode(F.sequence(F.col("first_t"), F.col("num_months") - 1)).alias("t"))
+        .withColumn("month", F.add_months(F.make_date("start_year", "start_month", F.lit(1)), F.col("t")))
+        .withColumn("days", F.dayofmonth(F.last_day("month")))
+        .drop("start_year", "start_month")
+    )
+
+
+def drivers_on_months(
+    driver_cells: DataFrame,
+    portfolios: DataFrame,
+    sheet: str,
+    names: Sequence[str],
+    key: Sequence[str] = KEY,
+) -> DataFrame:
+    """A sheet's named drivers on the dense months of each (portfolio, scenario); missing as 0.
+
+    Months run from the first supplied month (history included) to the end
+    of the horizon, so windows over ``t`` see every month.
+    """
+    table = driver_table(driver_cells, portfolios, sheet, names, only_named=False)
+    grid = dense_months(table.select(*key, "t"), portfolios, key)
+    return grid.join(table, [*key, "t"], "left").select(
+        *key, "t", "month", "days", *[z(n).alias(n) for n in names]
+    )
+
+
 def month_grid(keys: DataFrame, portfolios: DataFrame, first_t: int = 0, key: Sequence[str] = KEY) -> DataFrame:
     """Every month ``first_t .. num_months - 1`` for each distinct key row of ``keys``.
 

@@ -17,7 +17,7 @@ from budgetry.functions import CARD_BUCKETS, acc, div, fold_months, z
 from budgetry.operators.provision import provision_charge, risk_rate_arrays
 from budgetry.sources.cells import KEY, drivers_on_months, member_values, opening_balance_seeds
 from budgetry.sources.portfolios import of_class
-from budgetry.sources.tables import Inputs
+from budgetry.sources.tables import Inputs, stage
 
 # Drivers of the card 'other_inputs' sheet.
 CARD_DRIVERS = [
@@ -38,6 +38,7 @@ def card_portfolios(inputs: Inputs) -> DataFrame:
     return of_class(inputs.portfolios, "creditcard")
 
 
+@stage
 def card_drivers(inputs: Inputs) -> DataFrame:
     pf = card_portfolios(inputs)
     return drivers_on_months(inputs.driver_cells, pf, "other_inputs", CARD_DRIVERS).join(
@@ -48,6 +49,7 @@ def _forecast_months(d: DataFrame) -> DataFrame:
     return d.where((F.col("t") >= 0) & (F.col("t") < F.col("num_months")))
 
 
+@stage
 def card_stock_table(inputs: Inputs) -> DataFrame:
     """Drivers of forecast months with total_issued, total_activated and the spend channels."""
     d = card_drivers(inputs)
@@ -96,7 +98,8 @@ def card_instalment_sales(inputs: Inputs) -> DataFrame:
     return card_instalment_sales_table(inputs, card_stock_table(inputs))
 
 
-def card_instalment_table(inputs: Inputs, stock: DataFrame) -> DataFrame:
+@stage
+def card_instalment_table(inputs: Inputs) -> DataFrame:
     """Payment and balance per tenor and forecast month (n = months rounded half to even)."""
     pf = card_portfolios(inputs)
     terms = (
@@ -104,7 +107,7 @@ def card_instalment_table(inputs: Inputs, stock: DataFrame) -> DataFrame:
         .groupBy(*KEY, "tenor").agg(F.max("months").alias("months"), F.max("eop_historical").alias("eop_hist"))
         .withColumn("n", F.bround("months", 0).cast("int"))
     )
-    sales = card_instalment_sales_table(inputs, stock)
+    sales = card_instalment_sales_table(inputs, card_stock_table(inputs))
     first = sales.groupBy(*KEY, "tenor").agg(F.min("t").alias("first_t"))
     tkey = [*KEY, "tenor"]
     dense = (
@@ -137,7 +140,7 @@ def card_instalment_table(inputs: Inputs, stock: DataFrame) -> DataFrame:
 
 def card_instalment_balances(inputs: Inputs) -> DataFrame:
     """Instalment payment and outstanding balance per tenor and forecast month."""
-    return card_instalment_table(inputs, card_stock_table(inputs)).select(
+    return card_instalment_table(inputs).select(
         *KEY, "tenor", "t", "payment", "balance")
 
 
@@ -166,7 +169,8 @@ def _opening(inputs: Inputs) -> DataFrame:
         F.array(*[z(F.sum(F.when(F.col("bucket") == b, F.col("balance")))) for b in CARD_BUCKETS]).alias("open_1"))
 
 
-def card_ladder(inputs: Inputs, with_instalments: bool = True, ladder: DataFrame | None = None) -> DataFrame:
+@stage
+def card_ladder(inputs: Inputs, earlier_rules: bool = False) -> DataFrame:
     """Card months with the 16 bucket balances ``E`` after the current-bucket roll and the ladder.
 
     B0 = (B0[t-1] + spend not put on instalments)·revolving_rate + all
@@ -174,8 +178,10 @@ def card_ladder(inputs: Inputs, with_instalments: bool = True, ladder: DataFrame
     netflow rate this month.  Nothing stays in an overdue bucket.
     """
     stock = card_stock_table(inputs)
+    with_instalments = not earlier_rules
+    ladder = _ladder_rates(inputs, mean_months=12 if earlier_rules else 1)
     if with_instalments:
-        inst = card_instalment_table(inputs, stock).groupBy(*KEY, "t").agg(F.sum("balance").alias("emi_balance"))
+        inst = card_instalment_table(inputs).groupBy(*KEY, "t").agg(F.sum("balance").alias("emi_balance"))
         stock = stock.join(inst, [*KEY, "t"], "left").withColumn("emi_balance", z("emi_balance"))
         revolving_spend = F.col("total_spend") * (1 - F.col("emi_to_spending_pc"))
     else:
@@ -184,7 +190,7 @@ def card_ladder(inputs: Inputs, with_instalments: bool = True, ladder: DataFrame
     zeros = F.array_repeat(F.lit(0.0), NC)
     x = (
         stock.withColumn("revolving_spend", revolving_spend)
-        .join(ladder if ladder is not None else _ladder_rates(inputs), [*KEY, "t"], "left")
+        .join(ladder, [*KEY, "t"], "left")
         .withColumn("a", F.coalesce("a", zeros))
         .join(_opening(inputs), "portfolio_id", "left")
     )
@@ -204,13 +210,10 @@ def _bucket_sum(lo: int, hi: int) -> F.Column:
     return sum(F.element_at("E", k + 1) for k in range(lo, hi + 1))
 
 
+@stage
 def card_income(inputs: Inputs, earlier_rules: bool = False) -> DataFrame:
     """Ladder months with eop, adb, interest, the fee lines, costs, nfi and toi."""
-    if earlier_rules:
-        df = card_ladder(inputs, with_instalments=False,
-                         ladder=_ladder_rates(inputs, "netflow_rate_enr", mean_months=12))
-    else:
-        df = card_ladder(inputs)
+    df = card_ladder(inputs, earlier_rules)
     w = Window.partitionBy(*KEY).orderBy("t")
     opening_eop = sum(F.element_at(F.coalesce("open_1", F.array_repeat(F.lit(0.0), NC)), k + 1) for k in range(4))
     days, bd = F.col("days"), F.col("billing_day")
@@ -294,13 +297,57 @@ def _earlier_rates(inputs: Inputs) -> DataFrame:
     return wide.select(*KEY, "t", F.array(*[F.col(m) for m in members[:4]]).alias("q_gb"), F.col("B6").alias("q_bb"))
 
 
+@stage
+def card_provision_table(inputs: Inputs, earlier_rules: bool = False) -> DataFrame:
+    return card_provision(inputs, card_income(inputs, earlier_rules), earlier_rules)
+
+
+@stage
 def card_forecast(inputs: Inputs, earlier_rules: bool = False) -> DataFrame:
     """Monthly card forecast: balances, income, provision, cards and spend."""
     income = card_income(inputs, earlier_rules)
-    prov = card_provision(inputs, income, earlier_rules)
+    prov = card_provision_table(inputs, earlier_rules)
     return income.join(prov, [*KEY, "t"], "left").select(*KEY, "t", "month", *CARD_METRICS)
 
 
+def card_current_balance(inputs: Inputs) -> DataFrame:
+    """Current-bucket (B0) balance per month, with the spend and instalment balance feeding it."""
+    return card_ladder(inputs).select(*KEY, "t", "revolving_spend", "emi_balance",
+                                      F.element_at("E", 1).alias("current_balance"))
+
+
+def card_delinquency_ladder(inputs: Inputs) -> DataFrame:
+    """Balance of each of the 16 ladder buckets per month, with the month's good-bank eop."""
+    df = card_ladder(inputs)
+    eop = _bucket_sum(0, 3)
+    return df.select(*KEY, "t", eop.alias("eop"), F.inline(F.array(*[
+        F.struct(F.lit(b).alias("bucket"), F.lit(k).alias("ord"), F.element_at("E", k + 1).alias("balance"))
+        for k, b in enumerate(CARD_BUCKETS)])))
+
+
+def card_average_balance(inputs: Inputs) -> DataFrame:
+    return card_income(inputs).select(*KEY, "t", "prev_eop", "eop", "adb")
+
+
+def card_net_interest(inputs: Inputs) -> DataFrame:
+    return card_income(inputs).select(*KEY, "t", "adb", "emi_balance", "nii")
+
+
+CARD_FEES = ["interchange_fee", "annual_fee", "late_payment_fee", "fx_fee", "cash_advance_fee", "installment_fee",
+             "misc_fee"]
+CARD_COSTS = ["mc_expense", "mc_guarantee", "sms_expense", "reward_expense"]
+
+
+def card_fee_income(inputs: Inputs) -> DataFrame:
+    """The seven gross fee lines per month."""
+    return card_income(inputs).select(*KEY, "t", *CARD_FEES)
+
+
+def card_net_fees(inputs: Inputs) -> DataFrame:
+    """The four fee costs (negative), net fee income and total operating income per month."""
+    return card_income(inputs).select(*KEY, "t", *CARD_COSTS, "nfi", "toi")
+
+
 def card_revolving_only(inputs: Inputs) -> DataFrame:
     """Earlier card rules: no instalments, a 12-month-mean ladder that also drives default
     probability, a narrower late balance, cash interest on the non-revolving share and B6 as bad bank."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from budgetry.functions import acc, z
 from budgetry.sources.cells import KEY, driver_table, member_values
 from budgetry.sources.portfolios import of_class
-from budgetry.sources.tables import Inputs
+from budgetry.sources.tables import Inputs, stage
 
 # Named drivers of the deposit 'other_inputs' sheet.
 DEPOSIT_DRIVERS = [
@@ -33,6 +33,7 @@ def deposit_portfolios(inputs: Inputs) -> DataFrame:
     return of_class(inputs.portfolios, "deposit")
 
 
+@stage
 def deposit_driver_table(inputs: Inputs) -> DataFrame:
     """One row per portfolio, scenario and month with any deposit driver row; one column per driver.
 
@@ -47,6 +48,7 @@ def _with_previous_eop(drivers: DataFrame) -> DataFrame:
     return drivers.withColumn("previous_eop", F.max("eop").over(_by_key().rangeBetween(-1, -1)))
 
 
+@stage
 def _type_values(inputs: Inputs) -> DataFrame:
     """Composition, customer and funding rate per deposit type and month (missing 0),
     for the types present in the composition sheet, with last month's composition."""
@@ -137,6 +139,7 @@ def deposit_fees(inputs: Inputs) -> DataFrame:
     return _fees(deposit_driver_table(inputs)).where(F.col("t") >= 0).select(*KEY, "t", "nfi")
 
 
+@stage
 def _deposit_income(inputs: Inputs) -> DataFrame:
     """Drivers with previous eop, adb, nii and nfi, for months t >= 0 with an eop row.
 

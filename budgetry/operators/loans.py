@@ -22,7 +22,7 @@ from budgetry.operators.migration import opening_vectors, rate_matrix
 from budgetry.operators.provision import provision_charge, risk_rate_arrays
 from budgetry.sources.cells import KEY, drivers_on_months, member_values
 from budgetry.sources.portfolios import of_class
-from budgetry.sources.tables import Inputs
+from budgetry.sources.tables import Inputs, stage
 
 BOOKS = ["new", "old"]
 BOOK_KEY = [*KEY, "book"]
@@ -47,6 +47,7 @@ def loan_portfolios(inputs: Inputs) -> DataFrame:
     return of_class(inputs.portfolios, "loan")
 
 
+@stage
 def loan_drivers(inputs: Inputs, book: str = "new") -> DataFrame:
     """Drivers of one book on dense months (history included), missing and blank as 0.
 
@@ -172,8 +173,10 @@ def _bullet_principal(d: DataFrame) -> DataFrame:
     return joined.withColumn("principal", F.when(due, F.lit(0.0)).otherwise(z("src_disbursement")))
 
 
-def principal_schedule(d: DataFrame) -> DataFrame:
+@stage
+def principal_schedule(inputs: Inputs) -> DataFrame:
     """Principal due on new lending per (portfolio, scenario, t >= 0) by each portfolio's payment rule."""
+    d = loan_drivers(inputs, "new")
     months = _forecast_months(d)
     eqp = _equal_principal(d.where(F.col("payment_rule") == "eqp"))
     emi = (months.where(F.col("payment_rule") == "emi")
@@ -236,8 +239,10 @@ def loan_promo_sales(inputs: Inputs) -> DataFrame:
     )
 
 
-def _new_sale_rates(inputs: Inputs, d: DataFrame) -> DataFrame:
-    """y_new and f_new per (portfolio, scenario, t) of ``d``'s forecast months."""
+@stage
+def _new_sale_rates(inputs: Inputs) -> DataFrame:
+    """y_new and f_new per (portfolio, scenario, t) of the new book's forecast months."""
+    d = loan_drivers(inputs, "new")
     months = _forecast_months(d).select(*KEY, "t", "disbursement")
     shares = _promo_sheet(inputs, "promo_proportion", "share")
     cii = _promo_sheet(inputs, "cii_rate_promo", "cii_rate_promo")
@@ -257,11 +262,13 @@ def _new_sale_rates(inputs: Inputs, d: DataFrame) -> DataFrame:
 
 
 def loan_new_sale_rates(inputs: Inputs) -> DataFrame:
-    return _new_sale_rates(inputs, loan_drivers(inputs, "new"))
+    return _new_sale_rates(inputs)
 
 
-def _promo_repricing(inputs: Inputs, d: DataFrame) -> DataFrame:
-    """y_step and f_step per (portfolio, scenario, t) of ``d``'s forecast months."""
+@stage
+def _promo_repricing(inputs: Inputs) -> DataFrame:
+    """y_step and f_step per (portfolio, scenario, t) of the new book's forecast months."""
+    d = loan_drivers(inputs, "new")
     months = _forecast_months(d).select(*KEY, "t", "prev_cum_disbursement")
     terms = _promo_terms(inputs).withColumn("promo_time", F.coalesce("promo_time", F.lit(0)))
     dp = (
@@ -287,7 +294,7 @@ def _promo_repricing(inputs: Inputs, d: DataFrame) -> DataFrame:
 
 
 def loan_promo_repricing(inputs: Inputs) -> DataFrame:
-    return _promo_repricing(inputs, loan_drivers(inputs, "new"))
+    return _promo_repricing(inputs)
 
 
 # ---------------------------------------------------------------- the balance fold
@@ -364,7 +371,7 @@ def _loan_fold_inputs(inputs: Inputs, book: str) -> DataFrame:
     paid_off = member_values(inputs.member_rates, loan_portfolios(inputs), "paid_off_rate").groupBy(*KEY, "t").agg(
         F.array(*[z(F.max(F.when(F.col("member") == b, F.col("value")))) for b in LOAN_BUCKETS]).alias("po"))
     if book == "new":
-        principal = principal_schedule(d)
+        principal = principal_schedule(inputs)
         months = months.join(principal, [*KEY, "t"], "left")
     else:
         months = months.withColumn("principal", F.lit(0.0))
@@ -387,6 +394,7 @@ def _opening(inputs: Inputs, t: int) -> DataFrame:
     return opening_vectors(inputs, t).withColumnRenamed("opening", f"open_{-t}")
 
 
+@stage
 def loan_bucket_fold(inputs: Inputs, book: str, opening_prepayment: bool = False) -> DataFrame:
     """Balances and movements of one book per (portfolio, scenario, book, t >= 0).
 
@@ -474,7 +482,7 @@ def loan_average_balance(inputs: Inputs) -> DataFrame:
     return df.select(*BOOK_KEY, "t", "n0_n0", "n0_ovd", "ovd_paid", "ovd_n0", "bb", "newsale", "adb")
 
 
-def _book_rates(inputs: Inputs, moves: DataFrame, book: str, drivers: DataFrame) -> DataFrame:
+def _book_rates(inputs: Inputs, moves: DataFrame, book: str) -> DataFrame:
     """Adds the customer yield ``y`` and funding rate ``f`` of the n0 balance, and y_new / f_new.
 
     Old book: the sheet's old-book rates.  New book: y[0] = 0 and
@@ -486,7 +494,7 @@ def _book_rates(inputs: Inputs, moves: DataFrame, book: str, drivers: DataFrame)
             "y": F.col("cii_rate_n0_n0_oldbook"), "f": F.col("ftp_rate_n0_n0_oldbook"),
             "y_new": F.lit(0.0), "f_new": F.lit(0.0),
         })
-    rates = _new_sale_rates(inputs, drivers).join(_promo_repricing(inputs, drivers), [*KEY, "t"])
+    rates = _new_sale_rates(inputs).join(_promo_repricing(inputs), [*KEY, "t"])
     m = moves.join(rates, [*KEY, "t"], "left")
     w = Window.partitionBy(*BOOK_KEY).orderBy("t")
     prev = {c: F.lag(c).over(w) for c in ["to_n0_gb", "n_n0", "y_new", "f_new", "n0_eop"]}
@@ -508,6 +516,7 @@ def _book_rates(inputs: Inputs, moves: DataFrame, book: str, drivers: DataFrame)
     return m.drop("_a", "_by", "_bf").join(yf, [*BOOK_KEY, "t"])
 
 
+@stage
 def loan_book_income(inputs: Inputs, book: str, opening_prepayment: bool = False) -> DataFrame:
     """Movements, rates, customer interest, funding cost and income of one book per month."""
     drivers = loan_drivers(inputs, book)
@@ -515,7 +524,7 @@ def loan_book_income(inputs: Inputs, book: str, opening_prepayment: bool = False
     extra = drivers.select(*KEY, "t", *[c for c in LOAN_DRIVERS if c not in ("disbursement", "tenor")],
                            "prev_disbursement")
     moves = with_movements(fold).join(extra, [*KEY, "t"])
-    m = _book_rates(inputs, moves, book, drivers)
+    m = _book_rates(inputs, moves, book)
     days = F.col("days")
     is_new = F.lit(book == "new")
     cii = (
@@ -567,12 +576,19 @@ def loan_book_provision(inputs: Inputs, income: DataFrame, book: str) -> DataFra
     return provision_charge(months.unionByName(seeds), q, BOOK_KEY)
 
 
+@stage
+def loan_provision(inputs: Inputs, opening_prepayment: bool = False) -> DataFrame:
+    """Provision stock (good-bank array) and charge of both books per month."""
+    books = [loan_book_provision(inputs, loan_book_income(inputs, b, opening_prepayment), b) for b in BOOKS]
+    return books[0].unionByName(books[1])
+
+
 def loan_book_forecast(inputs: Inputs, opening_prepayment: bool = False) -> DataFrame:
     """Monthly forecast of each loan book: eop, adb, nii, nfi, toi, provision, disbursement."""
     out = []
+    prov = loan_provision(inputs, opening_prepayment)
     for book in BOOKS:
         income = loan_book_income(inputs, book, opening_prepayment)
-        prov = loan_book_provision(inputs, income, book)
         out.append(
             income.join(prov, [*BOOK_KEY, "t"], "left")
             .select(*BOOK_KEY, "t", "month", "eop", "adb", "nii", "nfi", "toi", "provision",
@@ -584,6 +600,7 @@ def loan_book_forecast(inputs: Inputs, opening_prepayment: bool = False) -> Data
 LOAN_METRICS = ["eop", "adb", "nii", "nfi", "toi", "provision", "disbursement"]
 
 
+@stage
 def loan_forecast(inputs: Inputs, opening_prepayment: bool = False) -> DataFrame:
     """New plus old book per portfolio, scenario and month; a metric missing in either book is NULL."""
     books = loan_book_forecast(inputs, opening_prepayment)
@@ -597,3 +614,36 @@ def loan_opening_balance_prepayment(inputs: Inputs) -> DataFrame:
     """Earlier loan rule: prepayment on last month's B0 balance alone, the payment adjustment
     taking this month's B0 flows, and no other-income lines."""
     return loan_forecast(inputs, opening_prepayment=True)
+
+
+def _both_books(inputs: Inputs) -> DataFrame:
+    return loan_book_income(inputs, "new").unionByName(loan_book_income(inputs, "old"), allowMissingColumns=True)
+
+
+def loan_book_rates(inputs: Inputs) -> DataFrame:
+    """New-book customer yield ``y`` and funding rate ``f`` per month, with the new-sale rates and
+    repricing steps they blend."""
+    return loan_book_income(inputs, "new").select(*KEY, "t", "y", "f", "y_new", "f_new", "y_step", "f_step")
+
+
+def loan_interest_income(inputs: Inputs) -> DataFrame:
+    """Customer interest of each book per month (actual/360)."""
+    return _both_books(inputs).select(*BOOK_KEY, "t", "cii")
+
+
+def loan_funding_cost(inputs: Inputs) -> DataFrame:
+    """Funds-transfer-pricing cost of each book per month (actual/360; negative rates are a cost)."""
+    return _both_books(inputs).select(*BOOK_KEY, "t", "ftp")
+
+
+def loan_income(inputs: Inputs) -> DataFrame:
+    """Net interest, net fee and total operating income of each book per month."""
+    return _both_books(inputs).select(*BOOK_KEY, "t", "cii", "ftp", "prepay", "nii", "nfi", "toi")
+
+
+def loan_bad_bank_transfer(inputs: Inputs) -> DataFrame:
+    """Balance leaving the good bank per book and month, with the sheet's history at t = -1."""
+    hist = [loan_drivers(inputs, b).where(F.col("t") == -1)
+            .select(*KEY, F.lit(b).alias("book"), "t", F.col("enr_to_bb_historical").alias("to_bb"))
+            for b in BOOKS]
+    return _both_books(inputs).select(*BOOK_KEY, "t", "to_bb").unionByName(hist[0]).unionByName(hist[1])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from budgetry.functions import CARD_GOOD_BANK, GOOD_BANK, LOAN_BUCKETS, z
 from budgetry.sources.cells import KEY, opening_balance_seeds
 from budgetry.sources.portfolios import of_class
-from budgetry.sources.tables import Inputs
+from budgetry.sources.tables import Inputs, stage
 
 PAIRS = [(a, b) for a in LOAN_BUCKETS for b in LOAN_BUCKETS]
 
@@ -32,6 +32,17 @@ def migration_portfolios(inputs: Inputs) -> DataFrame:
 
 
 def rate_matrix(inputs: Inputs, months=None) -> DataFrame:
+    if months is None:
+        return _all_rates(inputs)
+    return _rate_matrix(inputs, months)
+
+
+@stage
+def _all_rates(inputs: Inputs) -> DataFrame:
+    return _rate_matrix(inputs, None)
+
+
+def _rate_matrix(inputs: Inputs, months=None) -> DataFrame:
     """One row per (portfolio_id, scenario, t) present in flow_rates with ``rates``: the 64
     model-signed rates in from-major bucket order (absent or blank as 0).
 

@@ -18,7 +18,7 @@ from budgetry.operators.migration import opening_vectors, rate_matrix
 from budgetry.operators.provision import provision_charge, risk_rate_arrays
 from budgetry.sources.cells import KEY, drivers_on_months, member_values
 from budgetry.sources.portfolios import of_class
-from budgetry.sources.tables import Inputs
+from budgetry.sources.tables import Inputs, stage
 
 # Drivers of the overdraft 'other_inputs' sheet.
 OVERDRAFT_DRIVERS = [
@@ -33,6 +33,7 @@ def overdraft_portfolios(inputs: Inputs) -> DataFrame:
     return of_class(inputs.portfolios, "overdraft")
 
 
+@stage
 def overdraft_drivers(inputs: Inputs) -> DataFrame:
     """Drivers on dense months (history included), missing and blank as 0, plus ``adb_factor``:
     2 where blank or missing, as supplied otherwise."""
@@ -107,6 +108,7 @@ def _step(s, x):
     return let(_outflows(rates, ep), lambda out: let(_inflows(rates, ep), lambda inn: month(out, inn)))
 
 
+@stage
 def overdraft_fold(inputs: Inputs) -> DataFrame:
     """Bucket balances ``E`` (8 buckets, new_sale always 0) and inflows ``inn`` per key and month t >= 0."""
     d = overdraft_drivers(inputs)
@@ -153,6 +155,7 @@ def overdraft_income(inputs: Inputs) -> DataFrame:
     return _income(inputs).select(*KEY, "t", "eop", "adb", "nii", "nfi", "toi")
 
 
+@stage
 def _income(inputs: Inputs) -> DataFrame:
     f = overdraft_fold(inputs)
     w = Window.partitionBy(*KEY).orderBy("t")
@@ -167,8 +170,9 @@ def _income(inputs: Inputs) -> DataFrame:
     )
 
 
-def overdraft_forecast(inputs: Inputs) -> DataFrame:
-    """Monthly overdraft forecast: eop, adb, nii, nfi, toi and provision."""
+@stage
+def overdraft_provision(inputs: Inputs) -> DataFrame:
+    """Provision stock (good-bank array) and charge per month."""
     income = _income(inputs)
     gb = F.array(*[F.element_at("E", i + 1) for i in range(len(GOOD_BANK))])
     months = income.select(*KEY, "t", gb.alias("gb"), "to_bb")
@@ -185,6 +189,18 @@ def overdraft_forecast(inputs: Inputs) -> DataFrame:
         )))
         .select(*KEY, "t", F.array(*[F.element_at("v", i + 1) for i in range(len(GOOD_BANK))]).alias("gb"), "to_bb")
     )
-    prov = provision_charge(months.unionByName(seeds), risk_rate_arrays(inputs, "overdraft"), KEY)
-    return income.join(prov, [*KEY, "t"], "left").select(
+    return provision_charge(months.unionByName(seeds), risk_rate_arrays(inputs, "overdraft"), KEY)
+
+
+@stage
+def overdraft_forecast(inputs: Inputs) -> DataFrame:
+    """Monthly overdraft forecast: eop, adb, nii, nfi, toi and provision."""
+    return _income(inputs).join(overdraft_provision(inputs), [*KEY, "t"], "left").select(
         *KEY, "t", "month", "eop", "adb", "nii", "nfi", "toi", "provision")
+
+
+def overdraft_bad_bank_transfer(inputs: Inputs) -> DataFrame:
+    """Balance leaving the good bank per month, with the sheet's history at t = -1."""
+    hist = overdraft_drivers(inputs).where(F.col("t") == -1).select(
+        *KEY, "t", F.col("enr_to_bb_historical").alias("to_bb"))
+    return _income(inputs).select(*KEY, "t", "to_bb").unionByName(hist)

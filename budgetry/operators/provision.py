@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from budgetry.sources.cells import KEY, member_values
 from budgetry.sources.portfolios import of_class
-from budgetry.sources.tables import Inputs
+from budgetry.sources.tables import Inputs, stage
 
 PD_DEPTH = 13
 FIRST_PROVISION_MONTH = -5
@@ -83,6 +83,7 @@ GOOD_BANK_RISK = {
 }
 
 
+@stage
 def risk_rate_arrays(inputs: Inputs, product_class: str) -> DataFrame:
     """Provision rates per (portfolio, scenario, t) as ``q_gb`` (one per good-bank bucket, in order)
     and ``q_bb`` (the rate applied to balances leaving the good bank); NULL where absent."""

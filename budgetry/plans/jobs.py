@@ -3,11 +3,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from budgetry.operators import cards, deposits, fee_products, loans, migration, overdrafts, provision, timeline, tree
-from budgetry.sources import cells, portfolios, validation
+from budgetry.operators import (
+    cards, consolidate, credit, deposits, fee_products, loans, migration, overdrafts, provision, timeline, tree,
+)
+from budgetry.session import work_dir
+from budgetry.sources import cells, portfolios, sinks, validation
 from budgetry.sources.tables import Inputs, read_table
+from budgetry.streaming import requests, submissions
+
+# Calendar year the budget reports by default.
+BUDGET_YEAR = 2025
 
 
 def _inputs(spark: SparkSession, folder: str) -> Inputs:
@@ -248,3 +258,147 @@ def card_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def card_revolving_only(spark: SparkSession, folder: str) -> DataFrame:
     return cards.card_revolving_only(_inputs(spark, folder))
+
+
+# ---------------------------------------------------------------- consolidation and reports
+
+def _forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return consolidate.forecast_portfolios(_inputs(spark, folder))
+
+
+def forecast_portfolios(spark: SparkSession, folder: str) -> DataFrame:
+    return _forecast(spark, folder)
+
+
+def union_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    return consolidate.union_forecasts(consolidate.class_forecasts(_inputs(spark, folder)))
+
+
+def sum_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Base-scenario forecasts summed by class and calendar month."""
+    base = _forecast(spark, folder).where(F.col("scenario") == consolidate.BASE)
+    return consolidate.sum_forecasts(base, ["product_class"])
+
+
+def rollup_product_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Every scenario's tree sums for all months."""
+    return consolidate.rollup_product_tree(_forecast(spark, folder), ["scenario"])
+
+
+def add_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    return consolidate.add_ratios(consolidate.rollup_product_tree(_forecast(spark, folder), ["scenario"]))
+
+
+def add_monthly_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    return consolidate.add_monthly_ratios(consolidate.rollup_product_tree(_forecast(spark, folder), ["scenario"]))
+
+
+def consolidated_budget(spark: SparkSession, folder: str, year: int | None = BUDGET_YEAR) -> DataFrame:
+    return consolidate.consolidated_budget(_inputs(spark, folder), year)
+
+
+def period_summary(spark: SparkSession, folder: str, year: int | None = BUDGET_YEAR) -> DataFrame:
+    return consolidate.period_summary(consolidate.consolidated_budget(_inputs(spark, folder), year))
+
+
+def closing_tree_values(spark: SparkSession, folder: str, year: int | None = BUDGET_YEAR) -> DataFrame:
+    return consolidate.closing_tree_values(consolidate.consolidated_budget(_inputs(spark, folder), year))
+
+
+def answer_report_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return consolidate.answer_report_requests(_inputs(spark, folder), read_table(spark, folder, "report_requests"))
+
+
+def scenario_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return consolidate.scenario_comparison(_forecast(spark, folder))
+
+
+def stress_toi_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return consolidate.stress_toi_percentiles(_forecast(spark, folder))
+
+
+# ---------------------------------------------------------------- stored results and streams
+
+def _run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a storing job, below the shared work folder."""
+    return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def write_budget_tree(spark: SparkSession, folder: str, year: int | None = BUDGET_YEAR) -> DataFrame:
+    path = _run_dir(spark, "budget_tree")
+    sinks.write_budget_tree(consolidate.consolidated_budget(_inputs(spark, folder), year), path)
+    return spark.read.parquet(path)
+
+
+def rebudget_changed_portfolios(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    return sinks.rebudget_changed_portfolios(spark, _inputs(spark, folder), store or _run_dir(spark, "budget_store"))
+
+
+def ingest_submissions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run_dir(spark, "catalog")
+    return submissions.ingest_submissions_stream(spark, folder, f"{run}/table", f"{run}/checkpoint")
+
+
+def streaming_budget_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run_dir(spark, "budget_stream")
+    return submissions.streaming_budget_refresh(spark, folder, f"{run}/store", f"{run}/checkpoint")
+
+
+def streaming_request_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run_dir(spark, "requests")
+    return requests.streaming_request_resolution(
+        spark, folder, read_table(spark, folder, "portfolios"), f"{run}/answers", f"{run}/checkpoint")
+
+
+# ---------------------------------------------------------------- model internals
+
+def loan_book_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return loans.loan_book_rates(_inputs(spark, folder))
+
+
+def loan_interest_income(spark: SparkSession, folder: str) -> DataFrame:
+    return loans.loan_interest_income(_inputs(spark, folder))
+
+
+def loan_funding_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return loans.loan_funding_cost(_inputs(spark, folder))
+
+
+def loan_income(spark: SparkSession, folder: str) -> DataFrame:
+    return loans.loan_income(_inputs(spark, folder))
+
+
+def bad_bank_transfer(spark: SparkSession, folder: str) -> DataFrame:
+    return credit.bad_bank_transfer(_inputs(spark, folder))
+
+
+def provision_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return credit.provision_stock(_inputs(spark, folder))
+
+
+def provision_expense(spark: SparkSession, folder: str) -> DataFrame:
+    return credit.provision_expense(_inputs(spark, folder))
+
+
+def card_current_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return cards.card_current_balance(_inputs(spark, folder))
+
+
+def card_delinquency_ladder(spark: SparkSession, folder: str) -> DataFrame:
+    return cards.card_delinquency_ladder(_inputs(spark, folder))
+
+
+def card_average_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return cards.card_average_balance(_inputs(spark, folder))
+
+
+def card_net_interest(spark: SparkSession, folder: str) -> DataFrame:
+    return cards.card_net_interest(_inputs(spark, folder))
+
+
+def card_fee_income(spark: SparkSession, folder: str) -> DataFrame:
+    return cards.card_fee_income(_inputs(spark, folder))
+
+
+def card_net_fees(spark: SparkSession, folder: str) -> DataFrame:
+    return cards.card_net_fees(_inputs(spark, folder))

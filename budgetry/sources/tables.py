@@ -7,6 +7,7 @@ columns and push filters (sheet, driver, t) into the scans.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,3 +114,37 @@ class Inputs:
             **{name: getattr(self, name).join(ids, "portfolio_id", "left_semi")
                for name in self.__dataclass_fields__ if name != "portfolios"},
         )
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from the stored copy.
+
+    Cuts the lineage (a lost executor re-reads the stored rows instead of
+    recomputing the whole model) and keeps later query plans small.  The
+    folder comes from ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``);
+    without one the frame is cached in executor memory and disk instead,
+    which keeps plans small but does not survive the loss of an executor.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        stored = df.persist()
+        stored.count()
+        return stored
+    return df.checkpoint(eager=True)
+
+
+def stage(fn):
+    """Compute a model stage once per ``Inputs`` (and arguments) and materialize it.
+
+    Several outputs share the same stages (drivers, the balance fold, the
+    class forecasts); this keeps one stored copy per run instead of
+    recomputing and re-planning each of them for every consumer.
+    """
+    @functools.wraps(fn)
+    def wrapper(inputs, *args, **kwargs):
+        key = (fn.__module__, fn.__qualname__, args, tuple(sorted(kwargs.items())))
+        stages = inputs.__dict__.setdefault("_stages", {})
+        if key not in stages:
+            stages[key] = materialize(fn(inputs, *args, **kwargs))
+        return stages[key]
+    return wrapper

@@ -89,14 +89,17 @@ def member_values(
 
 
 def opening_balance_seeds(opening_balances: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """Opening balances per portfolio, book, bucket and history month; copies once, blanks 0.
+    """Opening balances per portfolio, book, bucket and history month; blanks 0.
 
     Loans carry books ``new`` and ``old``; other classes a NULL book.
+    Exact copies of a row count once; two different rows for the same
+    bucket and month both count (their balances add up).
     """
     return (
         opening_balances.join(portfolios.select("portfolio_id"), "portfolio_id", "left_semi")
+        .distinct()
         .groupBy("portfolio_id", "book", "bucket", "t")
-        .agg(F.min("ord").alias("ord"), F.max(z("balance")).alias("balance"))
+        .agg(F.min("ord").alias("ord"), F.sum(z("balance")).alias("balance"))
     )
 
 

@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from budgetry.functions.columns import let
 
@@ -45,10 +46,16 @@ def fold_months(
         F.array_sort(F.collect_list(F.struct(F.col("t").cast("int").alias("t"), *inputs))).alias("_xs"),
         *[v.alias(f"_seed_{k}") for k, v in seed.items()],
     )
+    fields = {f.name: f.dataType for f in grouped.schema.fields}
+    state_type = T.ArrayType(T.StructType(
+        [T.StructField("t", T.IntegerType(), True)]
+        + [T.StructField(k, _nullable(fields[f"_seed_{k}"]), True) for k in names]
+    ), True)
+    # Every state field may become NULL (e.g. a division by zero), so the state type is nullable throughout.
     start = F.array(F.struct(
         (F.element_at(F.col("_xs"), 1)["t"] - 1).alias("t"),
         *[F.col(f"_seed_{k}").alias(k) for k in names],
-    ))
+    )).cast(state_type)
 
     def merge(acc: Column, x: Column) -> Column:
         prev = F.element_at(acc, -1)
@@ -59,3 +66,11 @@ def fold_months(
     if not keep_seed:
         states = F.slice(states, 2, F.size(states) - 1)
     return grouped.select(*keys, F.inline(states))
+
+
+def _nullable(dt: T.DataType) -> T.DataType:
+    if isinstance(dt, T.ArrayType):
+        return T.ArrayType(_nullable(dt.elementType), True)
+    if isinstance(dt, T.StructType):
+        return T.StructType([T.StructField(f.name, _nullable(f.dataType), True) for f in dt.fields])
+    return dt

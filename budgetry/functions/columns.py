@@ -83,3 +83,19 @@ def arr_sum(a: Column) -> Column:
 def at(a: Column, i: int) -> Column:
     """0-based element of an array."""
     return F.element_at(a, i + 1)
+
+
+def member_array(df, keys, member: str, value: str, members, name: str, fill: float | None = 0.0):
+    """One row per key with ``name``: the value of each listed member, in list order.
+
+    A member without a row is ``fill`` (NULL when ``fill`` is None).  Built
+    with one pivot aggregate, so the per-member expressions are generated
+    on the JVM side.
+    """
+    keys = list(keys)
+    wide = df.groupBy(*keys).pivot(member, list(members)).agg(F.max(value))
+    if fill is None:
+        items = ", ".join(f"`{m}`" for m in members)
+    else:
+        items = ", ".join(f"coalesce(`{m}`, CAST({fill!r} AS DOUBLE))" for m in members)
+    return wide.selectExpr(*[f"`{k}`" for k in keys], f"array({items}) AS `{name}`")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from budgetry.functions import CARD_BUCKETS, acc, div, fold_months, z
+from budgetry.functions import CARD_BUCKETS, acc, div, fold_months, member_array, z
 from budgetry.operators.provision import provision_charge, risk_rate_arrays
 from budgetry.sources.cells import KEY, drivers_on_months, member_values, opening_balance_seeds
 from budgetry.sources.portfolios import of_class
@@ -159,8 +159,7 @@ def _ladder_rates(inputs: Inputs, sheet: str = "netflow_rate_enr", mean_months:
     if mean_months > 1:
         w = Window.partitionBy(*KEY, "member").orderBy("t").rangeBetween(1 - mean_months, 0)
         rows = rows.withColumn("value", F.avg("value").over(w))
-    return rows.groupBy(*KEY, "t").agg(
-        F.array(*[z(F.max(F.when(F.col("member") == b, F.col("value")))) for b in CARD_BUCKETS]).alias("a"))
+    return member_array(rows, [*KEY, "t"], "member", "value", CARD_BUCKETS, "a")
 
 
 def _opening(inputs: Inputs) -> DataFrame:

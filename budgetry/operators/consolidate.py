@@ -18,7 +18,7 @@ from budgetry.functions import div
 from budgetry.operators import cards, deposits, fee_products, loans, overdrafts
 from budgetry.operators.tree import node_lookup, selection_names
 from budgetry.sources.cells import KEY
-from budgetry.sources.portfolios import valid_portfolios
+from budgetry.sources.portfolios import as_dimension, valid_portfolios
 from budgetry.sources.tables import Inputs, stage
 
 METRICS = ["eop", "adb", "nii", "nfi", "toi", "provision", "disbursement", "total_issued", "total_activated",
@@ -48,8 +48,8 @@ def union_forecasts(forecasts: list[DataFrame]) -> DataFrame:
 @stage
 def forecast_portfolios(inputs: Inputs) -> DataFrame:
     """Monthly forecast of every valid portfolio and scenario, with its tree keys and every metric."""
-    catalog = valid_portfolios(inputs.portfolios).select(
-        "portfolio_id", "product_class", "product_key", "subproduct_key")
+    catalog = as_dimension(valid_portfolios(inputs.portfolios).select(
+        "portfolio_id", "product_class", "product_key", "subproduct_key"), inputs.portfolios)
     union = union_forecasts(class_forecasts(inputs))
     return union.join(catalog, "portfolio_id").select(
         *KEY, "product_class", "product_key", "subproduct_key", "t", "month",

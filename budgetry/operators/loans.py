@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from budgetry.functions import GOOD_BANK, LOAN_BUCKETS, acc, div, fold_months, let, z
+from budgetry.functions import GOOD_BANK, LOAN_BUCKETS, acc, div, fold_months, let, member_array, z
 from budgetry.operators.migration import opening_vectors, rate_matrix
 from budgetry.operators.provision import provision_charge, risk_rate_arrays
 from budgetry.sources.cells import KEY, drivers_on_months, member_values
@@ -88,10 +88,9 @@ def new_sale_rates(inputs: Inputs, product_class: str = "loan") -> DataFrame:
     rows = (
         inputs.flow_rates.where(F.col("from_bucket") == "new_sale")
         .join(pf, "portfolio_id", "left_semi")
-        .groupBy(*KEY, "t")
-        .agg(*[F.max(F.when(F.col("to_bucket") == b, z("rate"))).alias(f"r_{b}") for b in LOAN_BUCKETS])
+        .groupBy(*KEY, "t").pivot("to_bucket", LOAN_BUCKETS).agg(F.max(z("rate")))
     )
-    return rows.select(*KEY, "t", *[(z(f"r_{b}") * F.lit(sign)).alias(f"r_{b}") for b in LOAN_BUCKETS])
+    return rows.selectExpr(*KEY, "t", *[f"coalesce(`{b}`, 0D) * {sign!r} AS `r_{b}`" for b in LOAN_BUCKETS])
 
 
 def _forecast_months(d: DataFrame) -> DataFrame:
@@ -368,8 +367,8 @@ def _loan_fold_inputs(inputs: Inputs, book: str) -> DataFrame:
     d = loan_drivers(inputs, book)
     months = _forecast_months(d)
     rates = rate_matrix(inputs).where(F.col("product_class") == "loan").select(*KEY, "t", "rates")
-    paid_off = member_values(inputs.member_rates, loan_portfolios(inputs), "paid_off_rate").groupBy(*KEY, "t").agg(
-        F.array(*[z(F.max(F.when(F.col("member") == b, F.col("value")))) for b in LOAN_BUCKETS]).alias("po"))
+    paid_off = member_array(member_values(inputs.member_rates, loan_portfolios(inputs), "paid_off_rate"),
+                            [*KEY, "t"], "member", "value", LOAN_BUCKETS, "po")
     if book == "new":
         principal = principal_schedule(inputs)
         months = months.join(principal, [*KEY, "t"], "left")

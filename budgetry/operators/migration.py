@@ -52,15 +52,12 @@ def _rate_matrix(inputs: Inputs, months=None) -> DataFrame:
     rows = inputs.flow_rates if months is None else inputs.flow_rates.where(months)
     wide = (
         rows.join(pf.select("portfolio_id"), "portfolio_id", "left_semi")
-        .groupBy(*KEY, "t")
-        .agg(*[F.max(F.when((F.col("from_bucket") == a) & (F.col("to_bucket") == b), F.col("rate")))
-               .alias(_pair_name(a, b)) for a, b in PAIRS])
+        .withColumn("pair", F.concat_ws(">", "from_bucket", "to_bucket"))
+        .groupBy(*KEY, "t").pivot("pair", [f"{a}>{b}" for a, b in PAIRS]).agg(F.max("rate"))
         .join(pf, "portfolio_id")
     )
-    return wide.select(
-        *KEY, "t", "product_class",
-        F.array(*[z(_pair_name(a, b)) * F.col("sign") for a, b in PAIRS]).alias("rates"),
-    )
+    items = ", ".join(f"coalesce(`{a}>{b}`, 0D) * sign" for a, b in PAIRS)
+    return wide.selectExpr(*KEY, "t", "product_class", f"array({items}) AS rates")
 
 
 def transition_rates(inputs: Inputs) -> DataFrame:
@@ -87,6 +84,17 @@ def opening_vectors(inputs: Inputs, t: int = -1) -> DataFrame:
     )
 
 
+def portfolio_opening(inputs: Inputs, t: int = -1) -> DataFrame:
+    """Opening balance vector of the 8 buckets per portfolio at month ``t``, over all its rows
+    whatever their book (for classes that have no books); missing buckets are 0."""
+    seeds = opening_balance_seeds(inputs.opening_balances, migration_portfolios(inputs))
+    at_t = seeds.groupBy("portfolio_id").agg(
+        *[F.sum(F.when((F.col("bucket") == b) & (F.col("t") == t), F.col("balance"))).alias(b)
+          for b in LOAN_BUCKETS]
+    )
+    return at_t.select("portfolio_id", F.array(*[z(F.col(f"`{b}`")) for b in LOAN_BUCKETS]).alias("opening"))
+
+
 def first_month_flows(inputs: Inputs) -> DataFrame:
     """Balance moved between every pair of buckets in month 0: rate(t=0) x opening balance(t=-1).
 

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from budgetry.functions import GOOD_BANK, LOAN_BUCKETS, acc, div, fold_months, let, z
+from budgetry.functions import GOOD_BANK, LOAN_BUCKETS, acc, div, fold_months, let, member_array, z
 from budgetry.operators.loans import _inflows, _outflows, new_sale_rates
-from budgetry.operators.migration import opening_vectors, rate_matrix
+from budgetry.operators.migration import portfolio_opening, rate_matrix
 from budgetry.operators.provision import provision_charge, risk_rate_arrays
 from budgetry.sources.cells import KEY, drivers_on_months, member_values
 from budgetry.sources.portfolios import of_class
@@ -84,8 +84,7 @@ def overdraft_netted_new_sales(inputs: Inputs) -> DataFrame:
 
 def _bucket_array(inputs: Inputs, sheet: str, name: str) -> DataFrame:
     rows = member_values(inputs.member_rates, overdraft_portfolios(inputs), sheet)
-    return rows.groupBy(*KEY, "t").agg(
-        F.array(*[z(F.max(F.when(F.col("member") == b, F.col("value")))) for b in LOAN_BUCKETS]).alias(name))
+    return member_array(rows, [*KEY, "t"], "member", "value", LOAN_BUCKETS, name)
 
 
 def _step(s, x):
@@ -114,9 +113,9 @@ def overdraft_fold(inputs: Inputs) -> DataFrame:
     d = overdraft_drivers(inputs)
     months = d.where((F.col("t") >= 0) & (F.col("t") < F.col("num_months")))
     rates = rate_matrix(inputs).where(F.col("product_class") == "overdraft").select(*KEY, "t", "rates")
-    opening = (opening_vectors(inputs, -1).join(overdraft_portfolios(inputs).select("portfolio_id"), "portfolio_id",
-                                                "left_semi")
-               .where(F.col("book").isNull()).select("portfolio_id", F.col("opening").alias("open_1")))
+    opening = (portfolio_opening(inputs, -1).join(overdraft_portfolios(inputs).select("portfolio_id"), "portfolio_id",
+                                                  "left_semi")
+               .select("portfolio_id", F.col("opening").alias("open_1")))
     zeros = F.array_repeat(F.lit(0.0), NB)
     x = (
         months.join(rates, [*KEY, "t"], "left")
@@ -177,8 +176,7 @@ def overdraft_provision(inputs: Inputs) -> DataFrame:
     gb = F.array(*[F.element_at("E", i + 1) for i in range(len(GOOD_BANK))])
     months = income.select(*KEY, "t", gb.alias("gb"), "to_bb")
     keys = income.select(*KEY, "open_1").dropDuplicates(KEY)
-    open_2 = (opening_vectors(inputs, -2).where(F.col("book").isNull())
-              .select("portfolio_id", F.col("opening").alias("open_2")))
+    open_2 = portfolio_opening(inputs, -2).select("portfolio_id", F.col("opening").alias("open_2"))
     hist_bb = overdraft_drivers(inputs).where(F.col("t") == -1).select(*KEY, F.col("enr_to_bb_historical").alias("hb"))
     zeros = F.array_repeat(F.lit(0.0), NB)
     seeds = (

@@ -65,9 +65,7 @@ def driver_table(
         driver_cells.where(wanted)
         .join(portfolios.select("portfolio_id"), "portfolio_id", "left_semi")
     )
-    return cells.groupBy(*KEY, "t").agg(
-        *[F.max(F.when(F.col("driver") == n, value)).alias(n) for n in names]
-    )
+    return cells.withColumn("value", value).groupBy(*KEY, "t").pivot("driver", names).agg(F.max("value"))
 
 
 def member_values(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,9 +51,31 @@ def valid_portfolios(portfolios: DataFrame) -> DataFrame:
     )
 
 
+# Largest workbook catalog that is broadcast to every task (about 100 bytes a row once projected).
+MAX_BROADCAST_PORTFOLIOS = 2_000_000
+_catalog_fits: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def as_dimension(df: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Mark a frame derived from ``portfolios`` (at most one row per workbook) for broadcast
+    when the workbook table has been counted and found small enough.
+
+    Joins and semi-joins keyed on ``portfolio_id`` alone then need no
+    shuffle of the big side, so a portfolio holding a large share of the
+    assumption rows (many scenarios) never lands in one task.  Beyond the
+    bound the frame is left to a shuffle join, where adaptive execution
+    splits skewed partitions.
+    """
+    fits = _catalog_fits.get(portfolios)
+    if fits is None:
+        fits = portfolios.count() <= MAX_BROADCAST_PORTFOLIOS
+        _catalog_fits[portfolios] = fits
+    return F.broadcast(df) if fits else df
+
+
 def of_class(portfolios: DataFrame, *classes: str) -> DataFrame:
-    """Valid portfolios of the given classes."""
-    return valid_portfolios(portfolios).where(F.col("product_class").isin(*classes))
+    """Valid portfolios of the given classes (broadcast when the catalog is small enough)."""
+    return as_dimension(valid_portfolios(portfolios).where(F.col("product_class").isin(*classes)), portfolios)
 
 
 def portfolio_catalog(portfolios: DataFrame) -> DataFrame:

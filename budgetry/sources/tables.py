@@ -8,6 +8,7 @@ columns and push filters (sheet, driver, t) into the scans.
 from __future__ import annotations
 
 import functools
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,20 +118,25 @@ class Inputs:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and continue from the stored copy.
+    """Store ``df`` as Parquet below the session's checkpoint folder and continue from the stored copy.
 
     Cuts the lineage (a lost executor re-reads the stored rows instead of
     recomputing the whole model) and keeps later query plans small.  The
-    folder comes from ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``);
-    without one the frame is cached in executor memory and disk instead,
-    which keeps plans small but does not survive the loss of an executor.
+    rows are computed once (one write job) and read back column by column.
+    The folder comes from ``spark.checkpoint.dir`` (or
+    ``SparkContext.setCheckpointDir``); without one the frame is cached in
+    executor memory and disk instead, which keeps plans small but does not
+    survive the loss of an executor.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
+    spark = df.sparkSession
+    folder = spark.sparkContext.getCheckpointDir()
+    if folder is None:
         stored = df.persist()
         stored.count()
         return stored
-    return df.checkpoint(eager=True)
+    path = f"{folder.rstrip('/')}/stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def stage(fn):

@@ -98,7 +98,7 @@ def card_instalment_sales(inputs: Inputs) -> DataFrame:
     return card_instalment_sales_table(inputs, card_stock_table(inputs))
 
 
-@stage
+@stage(store=False)
 def card_instalment_table(inputs: Inputs) -> DataFrame:
     """Payment and balance per tenor and forecast month (n = months rounded half to even)."""
     pf = card_portfolios(inputs)
@@ -296,7 +296,7 @@ def _earlier_rates(inputs: Inputs) -> DataFrame:
     return wide.select(*KEY, "t", F.array(*[F.col(m) for m in members[:4]]).alias("q_gb"), F.col("B6").alias("q_bb"))
 
 
-@stage
+@stage(store=False)
 def card_provision_table(inputs: Inputs, earlier_rules: bool = False) -> DataFrame:
     return card_provision(inputs, card_income(inputs, earlier_rules), earlier_rules)
 

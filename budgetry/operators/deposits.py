@@ -48,7 +48,7 @@ def _with_previous_eop(drivers: DataFrame) -> DataFrame:
     return drivers.withColumn("previous_eop", F.max("eop").over(_by_key().rangeBetween(-1, -1)))
 
 
-@stage
+@stage(store=False)
 def _type_values(inputs: Inputs) -> DataFrame:
     """Composition, customer and funding rate per deposit type and month (missing 0),
     for the types present in the composition sheet, with last month's composition."""

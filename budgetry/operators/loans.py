@@ -172,7 +172,7 @@ def _bullet_principal(d: DataFrame) -> DataFrame:
     return joined.withColumn("principal", F.when(due, F.lit(0.0)).otherwise(z("src_disbursement")))
 
 
-@stage
+@stage(store=False)
 def principal_schedule(inputs: Inputs) -> DataFrame:
     """Principal due on new lending per (portfolio, scenario, t >= 0) by each portfolio's payment rule."""
     d = loan_drivers(inputs, "new")
@@ -238,7 +238,7 @@ def loan_promo_sales(inputs: Inputs) -> DataFrame:
     )
 
 
-@stage
+@stage(store=False)
 def _new_sale_rates(inputs: Inputs) -> DataFrame:
     """y_new and f_new per (portfolio, scenario, t) of the new book's forecast months."""
     d = loan_drivers(inputs, "new")
@@ -264,7 +264,7 @@ def loan_new_sale_rates(inputs: Inputs) -> DataFrame:
     return _new_sale_rates(inputs)
 
 
-@stage
+@stage(store=False)
 def _promo_repricing(inputs: Inputs) -> DataFrame:
     """y_step and f_step per (portfolio, scenario, t) of the new book's forecast months."""
     d = loan_drivers(inputs, "new")
@@ -575,7 +575,7 @@ def loan_book_provision(inputs: Inputs, income: DataFrame, book: str) -> DataFra
     return provision_charge(months.unionByName(seeds), q, BOOK_KEY)
 
 
-@stage
+@stage(store=False)
 def loan_provision(inputs: Inputs, opening_prepayment: bool = False) -> DataFrame:
     """Provision stock (good-bank array) and charge of both books per month."""
     books = [loan_book_provision(inputs, loan_book_income(inputs, b, opening_prepayment), b) for b in BOOKS]

@@ -169,7 +169,7 @@ def _income(inputs: Inputs) -> DataFrame:
     )
 
 
-@stage
+@stage(store=False)
 def overdraft_provision(inputs: Inputs) -> DataFrame:
     """Provision stock (good-bank array) and charge per month."""
     income = _income(inputs)

@@ -83,7 +83,7 @@ GOOD_BANK_RISK = {
 }
 
 
-@stage
+@stage(store=False)
 def risk_rate_arrays(inputs: Inputs, product_class: str) -> DataFrame:
     """Provision rates per (portfolio, scenario, t) as ``q_gb`` (one per good-bank bucket, in order)
     and ``q_bb`` (the rate applied to balances leaving the good bank); NULL where absent."""

@@ -23,7 +23,19 @@ def rejection_reason(portfolios: DataFrame) -> DataFrame:
     )
 
 
+_valid_catalogs: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
 def valid_portfolios(portfolios: DataFrame) -> DataFrame:
+    """Accepted workbooks (see ``accepted_workbooks``), built once per workbook frame."""
+    valid = _valid_catalogs.get(portfolios)
+    if valid is None:
+        valid = accepted_workbooks(portfolios)
+        _valid_catalogs[portfolios] = valid
+    return valid
+
+
+def accepted_workbooks(portfolios: DataFrame) -> DataFrame:
     """Accepted workbooks with normalised tree keys and calendar columns.
 
     A workbook is accepted when it is not an editor lock file, its horizon

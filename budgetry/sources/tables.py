@@ -136,21 +136,27 @@ def materialize(df: DataFrame) -> DataFrame:
         return stored
     path = f"{folder.rstrip('/')}/stages/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def stage(fn):
-    """Compute a model stage once per ``Inputs`` (and arguments) and materialize it.
+def stage(fn=None, *, store: bool = True):
+    """Compute a model stage once per ``Inputs`` (and arguments); with ``store``, materialize it.
 
     Several outputs share the same stages (drivers, the balance fold, the
-    class forecasts); this keeps one stored copy per run instead of
-    recomputing and re-planning each of them for every consumer.
+    class forecasts); this keeps one copy per run instead of recomputing
+    and re-planning each of them for every consumer.  Small intermediate
+    stages read by a single consumer use ``store=False``: they are built
+    once but stay part of their consumer's plan.
     """
-    @functools.wraps(fn)
-    def wrapper(inputs, *args, **kwargs):
-        key = (fn.__module__, fn.__qualname__, args, tuple(sorted(kwargs.items())))
-        stages = inputs.__dict__.setdefault("_stages", {})
-        if key not in stages:
-            stages[key] = materialize(fn(inputs, *args, **kwargs))
-        return stages[key]
-    return wrapper
+    def decorate(f):
+        @functools.wraps(f)
+        def wrapper(inputs, *args, **kwargs):
+            key = (f.__module__, f.__qualname__, args, tuple(sorted(kwargs.items())))
+            stages = inputs.__dict__.setdefault("_stages", {})
+            if key not in stages:
+                df = f(inputs, *args, **kwargs)
+                stages[key] = materialize(df) if store else df
+            return stages[key]
+        return wrapper
+
+    return decorate(fn) if fn is not None else decorate

@@ -227,8 +227,8 @@ def card_income(inputs: Inputs, earlier_rules: bool = False) -> DataFrame:
     )
     if earlier_rules:
         late = mix(_bucket_sum(1, 2), _bucket_sum(1, 3))
-        normal = acc(F.col("adb") + late / 2, "cii_rate", days)
-        cii = normal * F.col("revolving_rate") + acc("cash", "cii_rate", days) * (1 - F.col("revolving_rate"))
+        cash = F.col("cash") * (1 - F.col("revolving_rate"))
+        cii = acc(F.col("adb") + late / 2 + cash, "cii_rate", days) * F.col("revolving_rate")
     else:
         late = mix(_bucket_sum(1, 12), _bucket_sum(1, 13))
         normal = acc(F.col("adb") + late / 2 + F.col("cash"), "cii_rate", days)

@@ -127,14 +127,18 @@ def loan_new_sales(inputs: Inputs) -> DataFrame:
 
 # ---------------------------------------------------------------- principal due on new lending
 
-def _equal_principal(d: DataFrame) -> DataFrame:
-    """I = I[t-1] + D[t-1]/tenor, reset to 0 in grace months; NULL (tenor 0) propagates until a reset."""
+def _equal_principal(d: DataFrame, grace: bool = True) -> DataFrame:
+    """I = I[t-1] + D[t-1]/tenor, reset to 0 in grace months; NULL (tenor 0) propagates until a reset.
+
+    The earlier rule (``grace=False``) has no grace months.
+    """
     months = _forecast_months(d)
 
     def step(s, x):
-        return F.struct(
-            F.when(x["t"] < x["grace_period"], F.lit(0.0))
-            .otherwise(s["principal"] + div(x["prev_disbursement"], x["tenor"])).alias("principal"))
+        grows = s["principal"] + div(x["prev_disbursement"], x["tenor"])
+        if not grace:
+            return F.struct(grows.alias("principal"))
+        return F.struct(F.when(x["t"] < x["grace_period"], F.lit(0.0)).otherwise(grows).alias("principal"))
 
     return fold_months(months, KEY, ["grace_period", "prev_disbursement", "tenor"],
                        {"principal": F.lit(0.0)}, step)
@@ -185,6 +189,16 @@ def principal_schedule(inputs: Inputs) -> DataFrame:
     return eqp.select(*KEY, "t", "principal").unionByName(emi).unionByName(bullet)
 
 
+@stage(store=False)
+def earlier_principal_schedule(inputs: Inputs) -> DataFrame:
+    """Earlier rule for principal due on new lending: equal principal parts without grace months,
+    otherwise the periodic-rate annuity (negative, as the earlier model booked it)."""
+    d = loan_drivers(inputs, "new")
+    eqp = _equal_principal(d.where(F.col("payment_rule") == "eqp"), grace=False).select(*KEY, "t", "principal")
+    months = _forecast_months(d.where(F.col("payment_rule") != "eqp"))
+    return eqp.unionByName(months.select(*KEY, "t", _annuity_principal(months, periodic=True).alias("principal")))
+
+
 def loan_equal_principal(inputs: Inputs) -> DataFrame:
     d = loan_drivers(inputs, "new").where(F.col("payment_rule") == "eqp")
     return _equal_principal(d).select(*KEY, "t", "principal")
@@ -363,14 +377,14 @@ def _loan_month(s, x, ep, out, inn, opening_prepayment: bool) -> Column:
     return let(due, lambda due_v: let(prepayment(due_v), lambda prepay_v: rest(due_v, prepay_v)))
 
 
-def _loan_fold_inputs(inputs: Inputs, book: str) -> DataFrame:
+def _loan_fold_inputs(inputs: Inputs, book: str, opening_prepayment: bool = False) -> DataFrame:
     d = loan_drivers(inputs, book)
     months = _forecast_months(d)
     rates = rate_matrix(inputs).where(F.col("product_class") == "loan").select(*KEY, "t", "rates")
     paid_off = member_array(member_values(inputs.member_rates, loan_portfolios(inputs), "paid_off_rate"),
                             [*KEY, "t"], "member", "value", LOAN_BUCKETS, "po")
     if book == "new":
-        principal = principal_schedule(inputs)
+        principal = earlier_principal_schedule(inputs) if opening_prepayment else principal_schedule(inputs)
         months = months.join(principal, [*KEY, "t"], "left")
     else:
         months = months.withColumn("principal", F.lit(0.0))
@@ -401,7 +415,7 @@ def loan_bucket_fold(inputs: Inputs, book: str, opening_prepayment: bool = False
     order), adj, prepay, due, plus the month's inputs.  Buckets outside the
     good bank take their opening balance in month 0 only and carry 0 after.
     """
-    x, _ = _loan_fold_inputs(inputs, book)
+    x, _ = _loan_fold_inputs(inputs, book, opening_prepayment)
     opening = _opening(inputs, -1).where(F.col("book") == book)
     x = x.join(opening.select("portfolio_id", "open_1"), "portfolio_id", "left")
     zeros8 = F.array_repeat(F.lit(0.0), NB)
@@ -611,7 +625,7 @@ def loan_forecast(inputs: Inputs, opening_prepayment: bool = False) -> DataFrame
 
 def loan_opening_balance_prepayment(inputs: Inputs) -> DataFrame:
     """Earlier loan rule: prepayment on last month's B0 balance alone, the payment adjustment
-    taking this month's B0 flows, and no other-income lines."""
+    taking this month's B0 flows, the earlier principal schedule and no other-income lines."""
     return loan_forecast(inputs, opening_prepayment=True)
 
 

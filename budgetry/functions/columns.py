@@ -88,14 +88,24 @@ def at(a: Column, i: int) -> Column:
 def member_array(df, keys, member: str, value: str, members, name: str, fill: float | None = 0.0):
     """One row per key with ``name``: the value of each listed member, in list order.
 
-    A member without a row is ``fill`` (NULL when ``fill`` is None).  Built
-    with one pivot aggregate, so the per-member expressions are generated
-    on the JVM side.
+    A member without a row is ``fill`` (NULL when ``fill`` is None).  One
+    aggregate (combined map-side before the shuffle), written as a single
+    SQL expression so the per-member terms are built on the JVM side.
     """
     keys = list(keys)
-    wide = df.groupBy(*keys).pivot(member, list(members)).agg(F.max(value))
-    if fill is None:
-        items = ", ".join(f"`{m}`" for m in members)
-    else:
-        items = ", ".join(f"coalesce(`{m}`, CAST({fill!r} AS DOUBLE))" for m in members)
-    return wide.selectExpr(*[f"`{k}`" for k in keys], f"array({items}) AS `{name}`")
+    terms = [f"max(CASE WHEN `{member}` = '{m}' THEN `{value}` END)" for m in members]
+    if fill is not None:
+        terms = [f"coalesce({t}, CAST({fill!r} AS DOUBLE))" for t in terms]
+    return df.groupBy(*keys).agg(F.expr(f"array({', '.join(terms)})").alias(name))
+
+
+def pivot_max(df, keys, name_col: str, value: Column, names):
+    """One row per key and one column per listed name: the max ``value`` of rows with that name.
+
+    A single aggregate with one conditional max per name (no separate pivot
+    pass), so the rows are shuffled once, after map-side combining.
+    """
+    keys = list(keys)
+    rows = df.withColumn("_v", value)
+    return rows.groupBy(*keys).agg(
+        *[F.expr(f"max(CASE WHEN `{name_col}` = '{n}' THEN _v END)").alias(n) for n in names])

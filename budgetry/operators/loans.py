@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from budgetry.functions import GOOD_BANK, LOAN_BUCKETS, acc, div, fold_months, let, member_array, z
+from budgetry.functions import GOOD_BANK, LOAN_BUCKETS, acc, div, fold_months, let, member_array, pivot_max, z
 from budgetry.operators.migration import opening_vectors, rate_matrix
 from budgetry.operators.provision import provision_charge, risk_rate_arrays
 from budgetry.sources.cells import KEY, drivers_on_months, member_values
@@ -88,9 +88,9 @@ def new_sale_rates(inputs: Inputs, product_class: str = "loan") -> DataFrame:
     rows = (
         inputs.flow_rates.where(F.col("from_bucket") == "new_sale")
         .join(pf, "portfolio_id", "left_semi")
-        .groupBy(*KEY, "t").pivot("to_bucket", LOAN_BUCKETS).agg(F.max(z("rate")))
     )
-    return rows.selectExpr(*KEY, "t", *[f"coalesce(`{b}`, 0D) * {sign!r} AS `r_{b}`" for b in LOAN_BUCKETS])
+    wide = pivot_max(rows, [*KEY, "t"], "to_bucket", z("rate"), LOAN_BUCKETS)
+    return wide.selectExpr(*KEY, "t", *[f"coalesce(`{b}`, 0D) * {sign!r} AS `r_{b}`" for b in LOAN_BUCKETS])
 
 
 def _forecast_months(d: DataFrame) -> DataFrame:

@@ -50,14 +50,14 @@ def _rate_matrix(inputs: Inputs, months=None) -> DataFrame:
     """
     pf = migration_portfolios(inputs).select("portfolio_id", "sign", "product_class")
     rows = inputs.flow_rates if months is None else inputs.flow_rates.where(months)
+    terms = ", ".join(
+        f"coalesce(max(CASE WHEN from_bucket = '{a}' AND to_bucket = '{b}' THEN rate END), 0D)" for a, b in PAIRS)
     wide = (
         rows.join(pf.select("portfolio_id"), "portfolio_id", "left_semi")
-        .withColumn("pair", F.concat_ws(">", "from_bucket", "to_bucket"))
-        .groupBy(*KEY, "t").pivot("pair", [f"{a}>{b}" for a, b in PAIRS]).agg(F.max("rate"))
+        .groupBy(*KEY, "t").agg(F.expr(f"array({terms})").alias("sheet_rates"))
         .join(pf, "portfolio_id")
     )
-    items = ", ".join(f"coalesce(`{a}>{b}`, 0D) * sign" for a, b in PAIRS)
-    return wide.selectExpr(*KEY, "t", "product_class", f"array({items}) AS rates")
+    return wide.selectExpr(*KEY, "t", "product_class", "transform(sheet_rates, r -> r * sign) AS rates")
 
 
 def transition_rates(inputs: Inputs) -> DataFrame:

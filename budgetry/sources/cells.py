@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from budgetry.functions import z
+from budgetry.functions import pivot_max, z
 
 KEY = ["portfolio_id", "scenario"]
 INVESTMENT_SHEETS = ["to_nii", "to_nfi"]
@@ -65,7 +65,7 @@ def driver_table(
         driver_cells.where(wanted)
         .join(portfolios.select("portfolio_id"), "portfolio_id", "left_semi")
     )
-    return cells.withColumn("value", value).groupBy(*KEY, "t").pivot("driver", names).agg(F.max("value"))
+    return pivot_max(cells, [*KEY, "t"], "driver", value, names)
 
 
 def member_values(

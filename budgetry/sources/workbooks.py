@@ -1,0 +1,117 @@
+"""Submitted workbooks (.xlsx) read straight from storage into long cell tables.
+
+A workbook is a zip of XML parts.  The scan lists files on the driver and
+reads their bytes on executors (``binaryFile``); each file is decoded once,
+inside ``mapInArrow``, into one row per non-empty cell.  Everything after
+that (headers, labels, month offsets) is ordinary joins on the cell table,
+so a folder of many workbooks is one distributed job.  Cached cell values
+are read as stored; formulas are not evaluated.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+from xml.etree import ElementTree as ET
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from budgetry.functions import is_lock_file
+
+CELL_SCHEMA = "path string, sheet string, row int, col int, text string, number double"
+_ARROW_SCHEMA = pa.schema([("path", pa.string()), ("sheet", pa.string()), ("row", pa.int32()),
+                           ("col", pa.int32()), ("text", pa.string()), ("number", pa.float64())])
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+_REF = re.compile(r"([A-Z]+)(\d+)")
+
+
+def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, content)`` of every ``.xlsx`` file below ``folder``, editor lock files (``~$``) left out."""
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.xlsx")
+        .load(folder)
+        .where(~is_lock_file("path"))
+        .select("path", "content")
+    )
+
+
+def _column_number(letters: str) -> int:
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - ord("A") + 1)
+    return n
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+
+
+def workbook_cells(content: bytes):
+    """Yield ``(sheet, row, col, text, number)`` for every non-empty cell of one workbook (1-based)."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        names = set(z.namelist())
+        shared = []
+        if "xl/sharedStrings.xml" in names:
+            shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si")]
+        rels = {r.get("Id"): r.get("Target") for r in
+                ET.fromstring(z.read("xl/_rels/workbook.xml.rels")).iter(f"{_PKG_REL}Relationship")}
+        for sheet in ET.fromstring(z.read("xl/workbook.xml")).iter(f"{_MAIN}sheet"):
+            target = rels[sheet.get(f"{_REL}id")].lstrip("/")
+            part = target if target.startswith("xl/") else f"xl/{target}"
+            for c in ET.fromstring(z.read(part)).iter(f"{_MAIN}c"):
+                m = _REF.match(c.get("r", ""))
+                if not m:
+                    continue
+                kind, v = c.get("t", "n"), c.find(f"{_MAIN}v")
+                if kind == "s" and v is not None:
+                    text, number = shared[int(v.text)], None
+                elif kind == "inlineStr":
+                    text, number = _text(c), None
+                elif kind in ("str", "e") and v is not None:
+                    text, number = v.text, None
+                elif v is not None and v.text not in (None, ""):
+                    text, number = v.text, float(v.text)
+                else:
+                    continue
+                yield sheet.get("name"), int(m.group(2)), _column_number(m.group(1)), text, number
+
+
+def _decode(batches):
+    for batch in batches:
+        out = {f: [] for f in _ARROW_SCHEMA.names}
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+            for sheet, row, col, text, number in workbook_cells(content):
+                for f, v in zip(_ARROW_SCHEMA.names, (path, sheet, row, col, text, number)):
+                    out[f].append(v)
+        yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
+
+
+def ingest_cells(workbooks: DataFrame) -> DataFrame:
+    """One row per non-empty cell of every workbook: ``path, sheet, row, col, text, number``."""
+    return workbooks.mapInArrow(_decode, CELL_SCHEMA)
+
+
+def unpivot_months(cells: DataFrame, sheet: str, label_cols: int = 1) -> DataFrame:
+    """A sheet whose first row holds month offsets as headers, as long rows.
+
+    The first ``label_cols`` columns label each row (one label, or e.g.
+    ``from`` and ``to``).  Result: ``path, label_1.., t, value`` for every
+    numeric or blank-text cell under a numeric header.
+    """
+    s = cells.where(F.col("sheet") == sheet)
+    header = s.where((F.col("row") == 1) & (F.col("col") > label_cols) & F.col("number").isNotNull()).select(
+        "path", "col", F.col("number").cast("int").alias("t"))
+    labels = s.where((F.col("row") > 1) & (F.col("col") <= label_cols)).groupBy("path", "row").agg(
+        *[F.max(F.when(F.col("col") == k, F.col("text"))).alias(f"label_{k}") for k in range(1, label_cols + 1)])
+    values = s.where((F.col("row") > 1) & (F.col("col") > label_cols)).select("path", "row", "col", "number")
+    return (
+        values.join(header, ["path", "col"]).join(labels, ["path", "row"])
+        .select("path", *[f"label_{k}" for k in range(1, label_cols + 1)], "t", F.col("number").alias("value"))
+    )

@@ -1,0 +1,66 @@
+"""Workbook ingest: scan, cell decoding and month unpivot, on a small workbook written by the test."""
+
+import zipfile
+
+import pytest
+
+from budgetry.sources import workbooks
+
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
+
+
+def _write_workbook(path, sheets):
+    """A minimal .xlsx: ``sheets`` maps a sheet name to rows of cells (str, number or None); made up for the test."""
+    strings = []
+
+    def cell(ref, v):
+        if v is None:
+            return ""
+        if isinstance(v, str):
+            strings.append(v)
+            return f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>'
+        return f'<c r="{ref}"><v>{v}</v></c>'
+
+    with zipfile.ZipFile(path, "w") as z:
+        entries, rels = [], []
+        for i, (name, rows) in enumerate(sheets.items(), start=1):
+            body = "".join(
+                f'<row r="{r}">' + "".join(cell(f"{chr(64 + c)}{r}", v) for c, v in enumerate(vals, start=1)) + "</row>"
+                for r, vals in enumerate(rows, start=1))
+            z.writestr(f"xl/worksheets/sheet{i}.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{body}</sheetData></worksheet>')
+            entries.append(f'<sheet name="{name}" sheetId="{i}" r:id="rId{i}"/>')
+            rels.append(f'<Relationship Id="rId{i}" Target="worksheets/sheet{i}.xml" Type="x"/>')
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>{"".join(entries)}</sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{PKG}">{"".join(rels)}</Relationships>')
+        sst = "".join(f"<si><t>{s}</t></si>" for s in strings)
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">{sst}</sst>')
+
+
+@pytest.fixture
+def folder(tmp_path):
+    sheets = {
+        "other_inputs": [[None, -1, 0, 1], ["disbursement", 0, 120.5, 130], ["tenor", 12, 12, None]],
+        "classify": [["class", "product", "subproduct"], ["Loan", "Home Loan", "Staff"]],
+    }
+    (tmp_path / "north").mkdir()
+    _write_workbook(tmp_path / "north" / "home.xlsx", sheets)
+    _write_workbook(tmp_path / "north" / "~$home.xlsx", sheets)
+    (tmp_path / "notes.txt").write_text("not a workbook")
+    return str(tmp_path)
+
+
+def test_scan_skips_lock_files_and_other_files(spark, folder):
+    paths = [r.path for r in workbooks.scan_workbooks(spark, folder).collect()]
+    assert len(paths) == 1 and paths[0].endswith("north/home.xlsx")
+
+
+def test_cells_and_month_unpivot(spark, folder):
+    cells = workbooks.ingest_cells(workbooks.scan_workbooks(spark, folder))
+    classify = {(r.row, r.col): r.text for r in cells.where("sheet = 'classify'").collect()}
+    assert classify[(2, 1)] == "Loan" and classify[(2, 2)] == "Home Loan"
+    long = workbooks.unpivot_months(cells, "other_inputs")
+    got = sorted((r.label_1, r.t, r.value) for r in long.collect())
+    assert got == [("disbursement", -1, 0.0), ("disbursement", 0, 120.5), ("disbursement", 1, 130.0),
+                   ("tenor", -1, 12.0), ("tenor", 0, 12.0)]

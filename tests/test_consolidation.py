@@ -100,3 +100,18 @@ def test_request_stream_matches_batch_resolution(spark, sf0001, tmp_path):
     want = tree.select_nodes(read_table(spark, sf0001, "report_requests"), pf)
     cols = ["request_id", "level", "node"]
     assert _sorted(got, cols) == _sorted(want, cols)
+
+
+def test_budget_stream_keeps_the_tree_current(spark, sf0001, small, tmp_path):
+    store, ck = str(tmp_path / "store"), str(tmp_path / "ck")
+    live = submissions.streaming_budget_refresh(spark, sf0001, store, ck)
+    again = submissions.streaming_budget_refresh(spark, sf0001, store, ck)
+    full = consolidate.add_ratios(consolidate.rollup_product_tree(consolidate.forecast_portfolios(small),
+                                                                  ["scenario"]))
+    cols = ["scenario", "level", "node", "month"]
+    assert _sorted(live, cols) == _sorted(full, cols) == _sorted(again, cols)
+    a = {tuple(r[c] for c in cols): r["eop"] for r in live.collect()}
+    for r in full.collect():
+        v = r["eop"]
+        k = tuple(r[c] for c in cols)
+        assert (v is None and a[k] is None) or a[k] == pytest.approx(v, rel=1e-9, abs=1e-9)

@@ -30,8 +30,9 @@ def tree_members(portfolios: DataFrame) -> DataFrame:
 
 
 def product_tree_listing(portfolios: DataFrame) -> DataFrame:
-    """Distinct nodes on each level with the number of valid portfolios under each."""
-    return tree_members(portfolios).groupBy("level", "node").agg(F.count(F.lit(1)).alias("portfolios"))
+    """Distinct nodes on each level, sorted by level and name, with the number of valid portfolios under each."""
+    return (tree_members(portfolios).groupBy("level", "node").agg(F.count(F.lit(1)).alias("portfolios"))
+            .orderBy("level", "node"))
 
 
 def node_lookup(portfolios: DataFrame) -> DataFrame:

@@ -346,10 +346,9 @@ def _loan_month(s, x, ep, out, inn, opening_prepayment: bool) -> Column:
         flows_b0 = _arr_at(inn, 0) - _arr_at(out, 0)
     else:
         flows_b0 = _arr_at(s["inn"], 0) - _arr_at(s["out"], 0)
-    adj = s["adj"] + div(flows_b0 - s["prepay"], tenor)
-    due = (x["spf"] + adj + x["principal"]) * (1 - x["unpaid"])
+    adj_value = s["adj"] + div(flows_b0 - s["prepay"], tenor)
 
-    def rest(due_v, prepay_v):
+    def rest(adj, due_v, prepay_v):
         p = F.array(
             -due_v - prepay_v,
             *[_arr_at(x["po"], IDX[b]) * _arr_at(ep, IDX[b]) for b in OVERDUE],
@@ -358,8 +357,7 @@ def _loan_month(s, x, ep, out, inn, opening_prepayment: bool) -> Column:
         D = x["D"]
         nr = [D * F.element_at(x["rates"], IDX["new_sale"] * NB + IDX[b] + 1) for b in LOAN_BUCKETS]
         n0 = D - (nr[1] + nr[2] + nr[3] + nr[4]) + x["nbb"]
-        n = F.array(n0, *nr[1:])
-        return let(p, lambda pv: F.struct(
+        return let(p, lambda pv: let(F.array(n0, *nr[1:]), lambda n: F.struct(
             F.array(*[
                 (_arr_at(ep, i) - _arr_at(out, i) + _arr_at(inn, i) + _arr_at(pv, i) + _arr_at(n, i))
                 if i < len(GOOD_BANK) else F.lit(0.0)
@@ -367,14 +365,16 @@ def _loan_month(s, x, ep, out, inn, opening_prepayment: bool) -> Column:
             ]).alias("E"),
             ep.alias("Eprev"), out.alias("out"), inn.alias("inn"), pv.alias("p"),
             adj.alias("adj"), prepay_v.alias("prepay"), due_v.alias("due"),
-        ))
+        )))
 
     def prepayment(due_v):
         if opening_prepayment:
             return _arr_at(ep, 0) * x["etr"]
         return (_arr_at(ep, 0) - due_v) * x["etr"]
 
-    return let(due, lambda due_v: let(prepayment(due_v), lambda prepay_v: rest(due_v, prepay_v)))
+    return let(adj_value, lambda adj: let(
+        (x["spf"] + adj + x["principal"]) * (1 - x["unpaid"]),
+        lambda due_v: let(prepayment(due_v), lambda prepay_v: rest(adj, due_v, prepay_v))))
 
 
 def _loan_fold_inputs(inputs: Inputs, book: str, opening_prepayment: bool = False) -> DataFrame:

@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterable
 from functools import lru_cache
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,9 @@ WORD_END = "</w>"
 PLAIN = re.compile(r"[\t\n\r\x20-\x7e\xa1-įı-ſ]*")
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Encoded words that a worker keeps between batches; when full, it starts anew.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 1_500_000
+
+Piece = tuple[str, int]
 
 
 def byte_characters() -> list[str]:
@@ -56,94 +59,126 @@ class PrefixTrieEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
         self.longest = max(len(t.removesuffix(WORD_END)) for t in self.ids)
-        self.fits: dict[tuple[str, str], bool] = {}
+        self.edges: dict[str, tuple[list[Piece], list[Piece]]] = {}
+        self.after: dict[str, dict[str, bool]] = {t: {} for t in self.ids}  # by token: which ones it may follow
         self.bytes = byte_characters()
         self.words: dict[str, bytes] = {}
         self.library = Tokenizer.from_str(definition)
         self.cut = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
 
-    def merged(self, symbols: list[str]) -> list[str]:
-        """Plain byte-pair merging of a few symbols: the lowest rank first, leftmost on ties."""
+    def pieces(self, token: str) -> tuple[list[Piece], list[Piece]]:
+        """The pieces at a token's left edge and at its right edge while plain merging builds it, largest first.
+
+        A piece is (string, rank of the merge that uses it up); the token itself is never used up.  A token
+        that merging its characters does not give has no pieces.
+        """
+        body = token.removesuffix(WORD_END)
+        symbols = [*body[:-1], body[-1:] + token[len(body):]]
+        last = len(self.ranks)
+        left, right = [], []
         while len(symbols) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), i)
-                           for i, pair in enumerate(zip(symbols, symbols[1:], strict=False)))
-            if rank == len(self.ranks):
-                break
+            rank, at = min((self.ranks.get(pair, last), i) for i, pair in enumerate(zip(symbols, symbols[1:], strict=False)))
+            if rank == last:
+                return [], []
+            if at == 0:
+                left.append((symbols[0], rank))
+            if at == len(symbols) - 2:
+                right.append((symbols[-1], rank))
             symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols
+        return [(token, last), *left[::-1]], [(token, last), *right[::-1]]
 
     def follows(self, left: str, right: str) -> bool:
-        """Whether ``right`` may stand after ``left`` ('' at the start): merging both together changes nothing."""
-        body = right.removesuffix(WORD_END)
-        symbols = [*left, *body]
-        if body != right:
-            symbols[-1] += WORD_END
-        fits = self.fits[left, right] = self.merged(symbols) == [t for t in (left, right) if t]
+        """Whether ``right`` may stand after ``left`` ('' at the start): merging both together changes nothing.
+
+        It would if some piece at the right edge of ``left`` met one at the left edge of ``right`` that it
+        merges with before either is used up; of equal ranks, the pair further left merges first.
+        """
+        for token in (left, right):
+            if token not in self.edges:
+                self.edges[token] = self.pieces(token) if token else ([], [])
+        starts = self.edges[right][0]
+        fits = bool(starts) and (not left or bool(self.edges[left][1])) and not any(
+            self.ranks.get((a, b), until) < until and self.ranks[a, b] <= later
+            for a, until in self.edges[left][1] for b, later in starts)
+        self.after[right][left] = fits
         return fits
 
-    def last_token(self, word: str, end: int, states: list[str], mark: str) -> str:
-        """The last token of ``word[:end]`` (with ``mark`` after it), from the states of its prefixes."""
-        for start in range(end - 1, max(0, end - self.longest) - 1, -1):
-            token = word[start:end] + mark
-            if token in self.ids:
-                fits = self.fits.get((states[start], token))
-                if fits or fits is None and self.follows(states[start], token):
-                    return token
-        return ""
-
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Token ids (packed as little-endian unsigned 32-bit numbers) of words given in byte characters."""
         found: dict[str, bytes] = {}
-        states = [""]  # states[k]: last token of the current word's first k characters
+        states, starts = [""], [0]  # [k]: last token of the current word's first k characters, and where it starts
         previous = ""
+        ids, after, longest = self.ids, self.after, self.longest
         for word in sorted(words):
-            shared, most = 0, min(len(previous), len(word) - 1, len(states) - 1)
+            size = len(word)
+            shared, most = 0, min(len(previous), size - 1, len(states) - 1)
             while shared < most and previous[shared] == word[shared]:
                 shared += 1
-            del states[shared + 1:]
-            for end in range(shared + 1, len(word)):
-                states.append(self.last_token(word, end, states, ""))
-            token, at, path = self.last_token(word, len(word), states, WORD_END), len(word), []
-            while token:
-                path.append(self.ids[token])
-                at -= len(token.removesuffix(WORD_END))
-                token = states[at]
-            found[word] = np.array(path[::-1], dtype="<u4").tobytes()
+            del states[shared + 1:], starts[shared + 1:]
+            for end in range(shared + 1, size + 1):
+                for start in range(end - 1, max(0, end - longest) - 1, -1):
+                    token = word[start:end] if end < size else word[start:] + WORD_END
+                    fits = after.get(token)
+                    if fits is not None:
+                        known = fits.get(states[start])
+                        if known or known is None and self.follows(states[start], token):
+                            break
+                else:
+                    token, start = "", 0
+                states.append(token)
+                starts.append(start)
+            path, at = [], size
+            while at:
+                path.append(ids[states[at]])
+                at = starts[at]
+            states.pop()
+            starts.pop()
+            found[word] = pack(f"<{len(path)}I", *path[::-1])
             previous = word
         return found
 
+    def in_bytes(self, word: str) -> str:
+        """A word from ``split`` in byte characters."""
+        return word[1:] if word[0] == "\0" else "".join([self.bytes[b] for b in word.encode()])
+
     def split(self, text: str) -> list[str]:
-        """The words of a text without special tokens: characters for plain texts, byte characters for others."""
+        """A text without special tokens in parts that are encoded on their own.
+
+        Plain texts are cut at blanks only, which no token crosses; others into the tokenizer's own words,
+        given in byte characters after a mark.
+        """
         if PLAIN.fullmatch(text):
-            return SPLIT.findall(text.lower())
+            return text.lower().split()
         clean = self.library.normalizer.normalize_str(text)
         return ["\0" + w for w, _ in self.library.pre_tokenizer.pre_tokenize_str(clean)]
 
-    def in_bytes(self, word: str) -> str:
-        """A word from ``split`` in byte characters."""
-        return word[1:] if word[0] == "\0" else "".join([self.bytes[b] for b in word.encode()])
+    def learn(self, parts: set[str]) -> None:
+        """Encode parts that have not been met and keep them."""
+        words = {p: [p] if p[0] == "\0" else SPLIT.findall(p) for p in parts if p[0] != "\1"}
+        new = set().union(*words.values()).difference(self.words)
+        named = {w: w if w.isascii() and w[0] > "\1" else self.in_bytes(w) for w in new}
+        codes = self.encode_words(set(named.values()))
+        self.words |= {w: codes[name] for w, name in named.items()}
+        self.words |= {p: b"".join([self.words[w] for w in ws]) for p, ws in words.items() if len(ws) > 1}
+        self.words |= {p: pack("<I", self.special[p[1:]]) for p in parts if p[0] == "\1"}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed token ids of each text."""
         parts: list[list[str]] = []
         for text in texts:
             if "<" in text and self.cut.search(text):
-                words, at = [], 0
+                own, at = [], 0
                 for m in self.cut.finditer(text):
-                    words += [*self.split(text[at:m.start()]), "\1" + m[0]]
+                    own += [*self.split(text[at:m.start()]), "\1" + m[0]]
                     at = m.end()
-                parts.append(words + self.split(text[at:]))
+                parts.append(own + self.split(text[at:]))
             else:
                 parts.append(self.split(text))
         if len(self.words) > KEPT_WORDS:
             self.words = {}
-        new = set().union(*parts).difference(self.words)
-        if new:
-            named = {w: w if w.isascii() and w[0] > "\1" else self.in_bytes(w) for w in new if w[0] != "\1"}
-            codes = self.encode_words(set(named.values()))
-            self.words |= {w: codes[named[w]] for w in named}
-            self.words |= {w: np.array([self.special[w[1:]]], dtype="<u4").tobytes() for w in new if w[0] == "\1"}
-        return [b"".join(map(self.words.__getitem__, words)) for words in parts]
+        if new := set().union(*parts).difference(self.words):
+            self.learn(new)
+        return [b"".join(map(self.words.__getitem__, own)) for own in parts]
 
 
 @lru_cache(maxsize=2)

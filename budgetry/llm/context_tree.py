@@ -22,10 +22,12 @@ from budgetry.llm.texts import slices
 from budgetry.sources.tables import materialize
 
 #: Bytes of context.
-DEPTH = 4
-#: A context has a node of its own if it precedes at least this share of all training bytes, so a depth has 2^14
+DEPTH = 5
+#: A context has a node of its own if it precedes at least this share of all training bytes, so a depth has 2^16
 #: nodes at most, whatever the size of the corpus.  Rarer contexts with the same next-shorter one share a node.
-NODE_SHARE = 2.0 ** -14
+NODE_SHARE = 2.0 ** -16
+#: Binary decisions that are weighed at a time, to bound the memory for it.
+DECISIONS = 32
 #: Words that make up at least this share of the training tokens are sent to all tasks (so a million at most).
 COMMON_SHARE = 1e-6
 #: A byte that UTF-8 never uses stands before and after each text.
@@ -109,52 +111,60 @@ class ContextTree:
         table = np.concatenate([table, np.maximum(rest, 0)])
         nodes += [(nodes[node][0] + 1, node) for node in inner]
 
-        self.next = np.repeat(np.arange(len(nodes), dtype=np.int32)[:, None], 256, axis=1)
-        for node, other in others.items():
-            self.next[node] = other
+        is_inner = np.isin(np.arange(len(nodes)), inner)
+        scores = self.weigh(table, np.array(nodes), is_inner)
+        self.inner = len(inner)  # nodes are numbered anew: first those with longer contexts, then the leaves
+        number = np.empty(len(nodes), dtype=np.int32)
+        number[np.argsort(~is_inner, kind="stable")] = np.arange(len(nodes), dtype=np.int32)
+        self.scores = scores[~is_inner]
+        self.next = np.repeat(number[[others[node] for node in inner]].reshape(-1, 1), 256, axis=1)
         for parent, byte, child in links:
-            self.next[parent, byte] = child
-        self.scores = self.weigh(table, np.array(nodes), np.isin(np.arange(len(nodes)), inner))
+            self.next[row[parent], byte] = number[child]
 
     @staticmethod
     def weigh(table: np.ndarray, nodes: np.ndarray, inner: np.ndarray) -> np.ndarray:
         """log10 probabilities of all bytes at each node, from the byte counts and the nodes' (depth, parent)."""
         depths, parents = nodes[:, 0], nodes[:, 1]
         by_depth = [np.flatnonzero(depths == d) for d in range(depths.max() + 1)]
-        scores = np.zeros((len(table), 1))
-        for level in range(8):  # the decisions after the first ``level`` bits of a byte
-            seen = table.reshape(len(table), 1 << level, 2, -1).sum(axis=3)
-            zeros, ones = seen[:, :, 0], seen[:, :, 1]
+
+        def mix(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+            """log10 probability of a zero and a one after each node's context, all shorter ones mixed in."""
             coded = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
             below = np.zeros_like(coded)
             stop = np.ones_like(coded)  # weight of a node's own estimate against those of longer contexts
-            for at in reversed(by_depth):
+            for depth in range(len(by_depth) - 1, -1, -1):
+                at = by_depth[depth]
                 deep = at[inner[at]]
                 mixed = np.logaddexp(coded[deep], below[deep]) - np.log(2)
                 stop[deep] = np.exp(coded[deep] - np.log(2) - mixed)
                 coded[deep] = mixed
-                if at[0]:
+                if depth:
                     np.add.at(below, parents[at], coded[at])
-            one = (ones + 0.5) / (zeros + ones + 1)
-            zero = 1 - one
+            one = stop * (ones + 0.5) / (zeros + ones + 1)
+            zero = stop * (zeros + 0.5) / (zeros + ones + 1)
             left = 1 - stop
-            one *= stop
-            zero *= stop
             for at in by_depth[1:]:  # add what the shorter contexts on the way contribute
                 above = parents[at]
                 one[at] = left[above] * one[at] + one[above]
                 zero[at] = left[above] * zero[at] + zero[above]
                 left[at] *= left[above]
-            scores = np.stack([scores + np.log10(zero), scores + np.log10(one)], axis=2).reshape(len(table), -1)
-        return scores.astype(np.float32)
+            return np.log10(np.maximum(np.stack([zero, one], axis=2), 1e-300)).astype(np.float32)
+
+        scores = np.zeros((len(table), 1), dtype=np.float32)
+        for level in range(8):  # the decisions after the first ``level`` bits of a byte
+            seen = table.reshape(len(table), 1 << level, 2, -1).sum(axis=3)
+            parts = [mix(seen[:, at:at + DECISIONS, 0], seen[:, at:at + DECISIONS, 1]) for at in range(0, 1 << level, DECISIONS)]
+            scores = (scores[:, :, None] + np.concatenate(parts, axis=1)).reshape(len(table), -1)
+        return scores
 
     def score(self, texts: list[str]) -> np.ndarray:
         """log10 probability of each text with its end."""
         data, ends = text_bytes(texts)
         node = np.zeros(len(data), dtype=np.int32)
         for back in range(1, DEPTH + 1):
-            node[back:] = self.next[node[back:], data[:-back]]
-        values = np.where(scored_positions(data, ends), self.scores[node, data], 0).astype(np.float64)
+            at = np.flatnonzero(node[back:] < self.inner) + back
+            node[at] = self.next[node[at], data[at - back]]
+        values = np.where(scored_positions(data, ends), self.scores[node - self.inner, data], 0).astype(np.float64)
         return np.add.reduceat(values, np.concatenate([[0], ends[:-1]])) if len(texts) else np.zeros(0)
 
 
@@ -242,7 +252,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
                 tokens = data.split()
                 new = [w for w in set(tokens) if w not in known]
                 if new:
-                    if len(known) > 1_000_000:
+                    if len(known) > 500_000:
                         known, new = {}, list(set(tokens))
                     for word, code in zip(new, hashed(new).tolist(), strict=True):
                         count = counts.get(code)

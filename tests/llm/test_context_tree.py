@@ -28,8 +28,7 @@ def test_word_scores_and_held_out_texts(spark):
 
 def test_next_bytes_are_a_distribution(spark):
     tree = fit_context_tree(spark.createDataFrame([(made_up_text(1, 500),), ("",), (None,)], "text string"))
-    ends = tree.next[:, 0] == np.arange(len(tree.next))  # nodes with longer contexts below are only passed through
-    assert np.allclose((10.0 ** tree.scores[ends].astype(float)).sum(axis=1), 1, atol=1e-4)
+    assert np.allclose((10.0 ** tree.scores.astype(float)).sum(axis=1), 1, atol=1e-4)
 
 
 def test_single_context_depth_by_hand():
@@ -38,7 +37,7 @@ def test_single_context_depth_by_hand():
     counts[[0, 255]] = [3, 1]
     tree = ContextTree([{0: counts}])
     assert math.isclose(10 ** tree.scores[0, 0], (3.5 / 5) * (3.5 / 4) ** 7, rel_tol=1e-5)
-    assert tree.next.shape == (1, 256) and DEPTH > 0 and END == 255
+    assert tree.scores.shape == (1, 256) and DEPTH > 0 and END == 255
 
 
 @pytest.mark.parametrize("training", ["all", "none"])

@@ -192,13 +192,21 @@ def read_definition(tokenizer_path: str) -> str:
     return Path(tokenizer_path).read_text(encoding="utf-8")
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def decode(codes: np.ndarray, tokens: dict[int, str]) -> str:
+    """The strings of token ids joined by spaces, as a tokenizer without a decoder step returns them."""
+    return " ".join([tokens[i] for i in codes.tolist() if i in tokens])
+
+
+def encode_documents(docs: DataFrame, tokenizer_path: str, decoded: bool = False) -> DataFrame:
     """Add ``token_ids`` (array of int): the whole text as the tokenizer encodes it, without added tokens.
 
     Special tokens' strings in a text become their ids.  Null and empty
     texts give an empty array; an existing ``token_ids`` column is replaced.
+    With ``decoded``, a column of that name has the text decoded from the
+    ids again (see ``decode_documents``), made in the same pass.
     """
     definition = read_definition(tokenizer_path)
+    fields = [T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
 
     def compute():
         model = encoder(definition)
@@ -207,28 +215,31 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             codes = model.encode(texts)
             ends = np.cumsum([0, *(len(c) // 4 for c in codes)], dtype="int32")
             ids = np.frombuffer(b"".join(codes), dtype="<i4")
-            return [pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))]
+            columns = [pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))]
+            if decoded:
+                columns.append(pa.array([decode(np.frombuffer(c, dtype="<i4"), model.tokens) for c in codes], pa.string()))
+            return columns
 
         return work
 
-    return with_text_columns(docs, [T.StructField("token_ids", T.ArrayType(T.IntegerType()))], compute)
+    return with_text_columns(docs, fields if decoded else fields[:1], compute)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``decoded``: the strings of ``token_ids`` joined by spaces, special tokens included.
 
-    That is what a tokenizer without a decoder step returns.  A null array
-    gives an empty string, and ids outside the vocabulary are left out.
+    A null array gives an empty string, and ids outside the vocabulary are
+    left out.
     """
-    definition = read_definition(tokenizer_path)
+    spec = json.loads(read_definition(tokenizer_path))
+    tokens = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
     schema = T.StructType([*(f for f in encoded.schema if f.name != "decoded"), T.StructField("decoded", T.StringType())])
     kept = schema.names[:-1]
 
     def run(batches):
-        tokens = encoder(definition).tokens
         for batch in slices(batches):
             column = batch.column(kept.index("token_ids"))
-            texts = [" ".join([tokens[i] for i in ids or () if i in tokens]) for ids in column.to_pylist()]
+            texts = [decode(np.array(ids or [], dtype=np.int64), tokens) for ids in column.to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
 
     return encoded.select(*kept).mapInArrow(run, schema)

@@ -45,8 +45,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of each document's token ids and of the text decoded from them."""
     docs = read_documents(spark, folder).select("doc_id", "text")
-    encoded = bpe.encode_documents(docs, word_tokenizer()).drop("text")
-    return bpe.decode_documents(encoded, word_tokenizer()).select(
+    return bpe.encode_documents(docs, word_tokenizer(), decoded=True).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

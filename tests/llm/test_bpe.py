@@ -22,6 +22,8 @@ def test_round_trip_of_odd_documents(odd_documents):
         assert row.token_ids == library_ids(row.text)
         assert row.decoded == LIBRARY.decode(row.token_ids, skip_special_tokens=False)
         assert row.shard == "kept"
+    one_pass = encode_documents(odd_documents, PATH, decoded=True).select("token_ids", "decoded")
+    assert sorted(one_pass.collect()) == sorted(decode_documents(encoded, PATH).select("token_ids", "decoded").collect())
 
 
 def test_empty_table(no_documents):

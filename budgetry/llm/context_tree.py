@@ -23,9 +23,9 @@ from budgetry.sources.tables import materialize
 
 #: Bytes of context.
 DEPTH = 5
-#: A context has a node of its own if it precedes at least this share of all training bytes, so a depth has 2^16
+#: A context has a node of its own if it precedes at least this share of all training bytes, so a depth has 2^15
 #: nodes at most, whatever the size of the corpus.  Rarer contexts with the same next-shorter one share a node.
-NODE_SHARE = 2.0 ** -16
+NODE_SHARE = 2.0 ** -15
 #: Binary decisions that are weighed at a time, to bound the memory for it.
 DECISIONS = 32
 #: Words that make up at least this share of the training tokens are sent to all tasks (so a million at most).
@@ -178,11 +178,12 @@ def fit_context_tree(docs: DataFrame) -> ContextTree:
         seen = grams.groupBy(F.col("gram").bitwiseAND(F.lit(mask)).alias("gram")).agg(F.sum("count").alias("count"))
         each = seen.groupBy(F.shiftright("gram", 8).alias("context")).agg(
             F.sum("count").alias("all"), F.collect_list(F.struct((F.col("gram") % 256).alias("byte"), "count")).alias("next"))
+        frequent = each.where(F.col("all") >= total * NODE_SHARE).select(
+            "context", F.col("next.byte").alias("bytes"), F.col("next.count").alias("counts")).toArrow()
         level = {}
-        for context, _, following in each.where(F.col("all") >= total * NODE_SHARE).collect():
-            level[context] = np.zeros(256)
-            for byte, count in following:
-                level[context][byte] = count
+        for context, following, counts in zip(*frequent.columns, strict=True):
+            level[context.as_py()] = row = np.zeros(256)
+            row[following.values.to_numpy()] = counts.values.to_numpy()
         levels.append(level)
     return ContextTree(levels)
 

@@ -112,10 +112,9 @@ def add_monthly_ratios(tree: DataFrame) -> DataFrame:
     })
 
 
-def consolidated_budget(inputs: Inputs, year: int | None = None, scenario: str = BASE) -> DataFrame:
-    """The budget tree of one scenario: every node's monthly sums and ratios for one calendar year."""
-    forecast = forecast_portfolios(inputs).where(F.col("scenario") == scenario)
-    return add_ratios(rollup_product_tree(keep_year(forecast, year)))
+def consolidated_budget(inputs: Inputs, year: int | None = None) -> DataFrame:
+    """The budget tree of every scenario: each node's monthly sums and ratios for one calendar year."""
+    return add_ratios(rollup_product_tree(keep_year(forecast_portfolios(inputs), year), ["scenario"]))
 
 
 def period_summary(tree: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -136,23 +135,22 @@ def period_summary(tree: DataFrame, by: list[str] | None = None) -> DataFrame:
 
 
 def closing_tree_values(tree: DataFrame) -> DataFrame:
-    """Each node's balance and card metrics in its last month, NULL when that month has none."""
-    return tree.groupBy("level", "node").agg(
+    """Each scenario's and node's balance and card metrics in the last month, NULL when that month has none."""
+    return tree.groupBy("scenario", "level", "node").agg(
         F.max("month").alias("month"),
         *[F.max_by(m, "month").alias(m) for m in ["eop", "adb", "total_issued", "total_activated"]],
     )
 
 
-def answer_report_requests(inputs: Inputs, requests: DataFrame, scenario: str = BASE) -> DataFrame:
-    """Period summaries of the nodes each typed selection names, for the request's budget year.
+def answer_report_requests(inputs: Inputs, requests: DataFrame) -> DataFrame:
+    """Period summaries of the nodes each typed selection names, for the request's budget year and every scenario.
 
     The tree is summed once with the calendar year as an extra key; each
     request then joins the summaries of its own year.
     """
-    forecast = forecast_portfolios(inputs).where(F.col("scenario") == scenario) \
-        .withColumn("year", F.year("month"))
-    tree = add_ratios(rollup_product_tree(forecast, ["year"]))
-    summaries = period_summary(tree, ["year"])
+    forecast = forecast_portfolios(inputs).withColumn("year", F.year("month"))
+    tree = add_ratios(rollup_product_tree(forecast, ["scenario", "year"]))
+    summaries = period_summary(tree, ["scenario", "year"])
     wanted = (
         selection_names(requests).join(node_lookup(inputs.portfolios), "name")
         .select("request_id", "level", "node").distinct()

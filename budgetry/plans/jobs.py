@@ -6,7 +6,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from budgetry.operators import (
     cards, consolidate, credit, deposits, fee_products, loans, migration, overdrafts, provision, timeline, tree,
@@ -35,7 +34,10 @@ def portfolio_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.rejected_records(_inputs(spark, folder))
+    """The rejected records; they and the accepted inputs are stored below a new run folder."""
+    run = _run_dir(spark, "validated")
+    validation.store_validated(_inputs(spark, folder), run)
+    return spark.read.parquet(f"{run}/quarantine")
 
 
 def driver_month_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,9 +278,8 @@ def union_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sum_forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    """Base-scenario forecasts summed by class and calendar month."""
-    base = _forecast(spark, folder).where(F.col("scenario") == consolidate.BASE)
-    return consolidate.sum_forecasts(base, ["product_class"])
+    """Forecasts summed by scenario, class and calendar month."""
+    return consolidate.sum_forecasts(_forecast(spark, folder), ["scenario", "product_class"])
 
 
 def rollup_product_tree(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,7 +300,7 @@ def consolidated_budget(spark: SparkSession, folder: str, year: int | None = BUD
 
 
 def period_summary(spark: SparkSession, folder: str, year: int | None = BUDGET_YEAR) -> DataFrame:
-    return consolidate.period_summary(consolidate.consolidated_budget(_inputs(spark, folder), year))
+    return consolidate.period_summary(consolidate.consolidated_budget(_inputs(spark, folder), year), ["scenario"])
 
 
 def closing_tree_values(spark: SparkSession, folder: str, year: int | None = BUDGET_YEAR) -> DataFrame:

@@ -124,16 +124,12 @@ def materialize(df: DataFrame) -> DataFrame:
     recomputing the whole model) and keeps later query plans small.  The
     rows are computed once (one write job) and read back column by column.
     The folder comes from ``spark.checkpoint.dir`` (or
-    ``SparkContext.setCheckpointDir``); without one the frame is cached in
-    executor memory and disk instead, which keeps plans small but does not
-    survive the loss of an executor.
+    ``SparkContext.setCheckpointDir``) and must be one that all executors share.
     """
     spark = df.sparkSession
     folder = spark.sparkContext.getCheckpointDir()
     if folder is None:
-        stored = df.persist()
-        stored.count()
-        return stored
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     path = f"{folder.rstrip('/')}/stages/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -38,6 +38,18 @@ def rejected_records(inputs: Inputs) -> DataFrame:
     return workbooks.unionByName(cells)
 
 
+def store_validated(inputs: Inputs, path: str) -> None:
+    """Write the rejected records to ``<path>/quarantine`` and each table's accepted rows to ``<path>/<table>``.
+
+    Accepted rows are those of accepted workbooks, without the cells in quarantine.
+    """
+    rejected_records(inputs).write.parquet(f"{path}/quarantine")
+    accepted = inputs.only(valid_portfolios(inputs.portfolios).select("portfolio_id"))
+    accepted.driver_cells = accepted.driver_cells.where(~F.coalesce(is_non_numeric(accepted.driver_cells), F.lit(False)))
+    for name in Inputs.__dataclass_fields__:
+        getattr(accepted, name).write.parquet(f"{path}/{name}")
+
+
 def driver_month_coverage(inputs: Inputs) -> DataFrame:
     """Per portfolio, scenario and assumption sheet: first and last month supplied, number of
     months supplied, and forecast months (0 .. num_months - 1) with no row on the sheet."""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from budgetry.operators import consolidate, tree
-from budgetry.sources import sinks
+from budgetry.sources import sinks, validation
 from budgetry.sources.portfolios import valid_portfolios
 from budgetry.sources.tables import Inputs, read_table
 from budgetry.streaming import requests, submissions
@@ -62,15 +62,16 @@ def test_stored_tree_round_trip(spark, small, tmp_path):
     back = spark.read.parquet(str(tmp_path / "tree"))
     cols = ["level", "node", "month", "toi"]
     assert _sorted(back, cols) == _sorted(t, cols)
+    given = {r[0] for r in small.driver_cells.select("scenario").distinct().collect()}
+    assert {r[0] for r in back.select("scenario").distinct().collect()} == given
     assert {p.name for p in (tmp_path / "tree").iterdir() if p.is_dir()} == {
         "level=total", "level=class", "level=product", "level=subproduct"}
 
 
 def test_rebudget_only_recomputes_new_submissions(spark, small, tmp_path):
     store = str(tmp_path / "store")
-    stamps = sorted(r[0] for r in small.portfolios.select("loaded_at").collect())
-    cutoff = stamps[len(stamps) // 2]
-    early = small.only(small.portfolios.where(F.col("loaded_at") <= cutoff))
+    # The second half arrives late: many of its submissions are older than the newest of the first.
+    early = small.only(small.portfolios.where(F.crc32("portfolio_id") % 2 == 0))
     sinks.rebudget_changed_portfolios(spark, early, store)
     second = sinks.rebudget_changed_portfolios(spark, Inputs.read(spark, os.path.join(os.environ["TEST_DATA_DIR"],
                                                                                        "sf0.001")), store)
@@ -84,6 +85,14 @@ def test_rebudget_only_recomputes_new_submissions(spark, small, tmp_path):
         assert (v is None and a[k] is None) or a[k] == pytest.approx(v, rel=1e-9, abs=1e-9)
 
 
+def test_validation_stores_accepted_and_rejected_rows(spark, small, tmp_path):
+    validation.store_validated(small, str(tmp_path / "out"))
+    stored = lambda name: spark.read.parquet(str(tmp_path / "out" / name))
+    assert stored("quarantine").count() == validation.rejected_records(small).count() > 0
+    assert stored("portfolios").count() == valid_portfolios(small.portfolios).count()
+    assert stored("driver_cells").schema == small.driver_cells.schema and stored("driver_cells").count() > 0
+
+
 def test_catalog_stream_restarts_without_repeating_rows(spark, sf0001, tmp_path):
     out, ck = str(tmp_path / "catalog"), str(tmp_path / "ck")
     first = submissions.ingest_submissions_stream(spark, sf0001, out, ck).count()

@@ -21,8 +21,7 @@ def test_model_stages_stay_on_the_jvm_and_partition_their_windows(spark, sf0001,
     windows = 0
     for plan in plans:
         assert "EvalPython" not in plan and "PythonUDF" not in plan
-        for window in re.findall(r"Window \[.*", plan):
-            windows += 1
-            # A window's operator line ends with its partition keys and ordering: "[partition], [order]".
-            assert not re.search(r"\], \[\], \[[^\]]*\]$", window.strip()), window
+        windows += len(re.findall(r"Window \[", plan))
+        # A window without partition keys needs all rows in one partition.
+        assert not re.search(r"Window \[.*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan), plan
     assert windows > 0

@@ -23,49 +23,42 @@ from budgetry.functions.columns import let
 def fold_months(
     df: DataFrame,
     keys: Sequence[str],
-    inputs: Sequence[str],
     seed: dict[str, Column],
     step: Callable[[Column, Column], Column],
-    keep_seed: bool = False,
 ) -> DataFrame:
     """Run a recurrence over the months of every key.
 
     ``df`` holds one row per key and month ``t`` (dense: every month the
-    recurrence visits) with the ``inputs`` columns.  ``seed`` gives the
-    opening state as aggregate expressions over the key's rows, e.g.
-    ``F.first("opening")``; its order fixes the state's field order.
-    ``step(state, x)`` returns the next state as one struct whose fields
-    are the seed's names, in order, where ``state`` is the previous month's
-    state and ``x`` the month's inputs (with ``t``).  Each field must keep
-    the type of its seed.  The result has the key columns, ``t`` and the
-    state fields, one row per month (plus the seed row at ``t = first - 1``
-    when ``keep_seed``).
+    recurrence visits).  ``seed`` gives the opening state as aggregate
+    expressions over the key's rows, e.g. ``F.first("opening")``; its order
+    fixes the state's field order.  ``step(state, x)`` returns the next
+    state as one struct whose fields are the seed's names, in order, where
+    ``state`` is the previous month's state and ``x`` the month's row.  Each
+    field must keep the type of its seed.  The result has the columns of
+    ``df`` and the state fields, one row per month; the months travel
+    through the fold, so nothing is joined back afterwards.
     """
     names = list(seed)
+    values = [c for c in df.columns if c not in keys and c != "t"]
     grouped = df.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("t").cast("int").alias("t"), *inputs))).alias("_xs"),
+        F.array_sort(F.collect_list(F.struct(F.col("t").cast("int").alias("t"), *values))).alias("_months"),
         *[v.alias(f"_seed_{k}") for k, v in seed.items()],
     )
     fields = {f.name: f.dataType for f in grouped.schema.fields}
-    state_type = T.ArrayType(T.StructType(
-        [T.StructField("t", T.IntegerType(), True)]
-        + [T.StructField(k, _nullable(fields[f"_seed_{k}"]), True) for k in names]
-    ), True)
     # Every state field may become NULL (e.g. a division by zero), so the state type is nullable throughout.
-    start = F.array(F.struct(
-        (F.element_at(F.col("_xs"), 1)["t"] - 1).alias("t"),
-        *[F.col(f"_seed_{k}").alias(k) for k in names],
-    )).cast(state_type)
+    state_type = T.ArrayType(T.StructType(
+        [T.StructField(k, _nullable(fields[f"_seed_{k}"]), True) for k in names]), True)
+    start = F.array(F.struct(*[F.col(f"_seed_{k}").alias(k) for k in names])).cast(state_type)
 
     def merge(acc: Column, x: Column) -> Column:
-        prev = F.element_at(acc, -1)
-        return let(step(prev, x), lambda nxt: F.concat(
-            acc, F.array(F.struct(x["t"].alias("t"), *[nxt[k].alias(k) for k in names]))))
+        return let(step(F.element_at(acc, -1), x), lambda nxt: F.concat(acc, F.array(nxt)))
 
-    states = F.aggregate(F.col("_xs"), start, merge)
-    if not keep_seed:
-        states = F.slice(states, 2, F.size(states) - 1)
-    return grouped.select(*keys, F.inline(states))
+    states = F.aggregate(F.col("_months"), start, merge, lambda acc: F.slice(acc, 2, F.size(acc) - 1))
+    return (
+        grouped.select(*keys, "_months", states.alias("_states"))
+        .select(*keys, F.inline(F.arrays_zip("_months", "_states")))
+        .select(*keys, "_months.*", "_states.*")
+    )
 
 
 def _nullable(dt: T.DataType) -> T.DataType:

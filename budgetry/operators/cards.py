@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from budgetry.functions import CARD_BUCKETS, acc, div, fold_months, member_array, z
 from budgetry.operators.provision import provision_charge, risk_rate_arrays
 from budgetry.sources.cells import KEY, drivers_on_months, member_values, opening_balance_seeds
-from budgetry.sources.portfolios import of_class
+from budgetry.sources.portfolios import by_portfolio, of_class
 from budgetry.sources.tables import Inputs, stage
 
 # Drivers of the card 'other_inputs' sheet.
@@ -41,8 +41,8 @@ def card_portfolios(inputs: Inputs) -> DataFrame:
 @stage
 def card_drivers(inputs: Inputs) -> DataFrame:
     pf = card_portfolios(inputs)
-    return drivers_on_months(inputs.driver_cells, pf, "other_inputs", CARD_DRIVERS).join(
-        pf.select("portfolio_id", "num_months"), "portfolio_id")
+    return drivers_on_months(inputs.driver_cells, pf, "other_inputs", CARD_DRIVERS).transform(
+        by_portfolio, pf.select("portfolio_id", "num_months"))
 
 
 def _forecast_months(d: DataFrame) -> DataFrame:
@@ -59,11 +59,10 @@ def card_stock_table(inputs: Inputs) -> DataFrame:
     def step(s, x):
         return F.struct((s["issued"] * (1 - x["attrition_rate"]) + x["monthly_issued"]).alias("issued"))
 
-    issued = fold_months(months, KEY, ["attrition_rate", "monthly_issued"],
-                         {"issued": F.first(z("issued_0"))}, step)
+    issued = fold_months(months, KEY, {"issued": F.first(z("issued_0"))}, step)
     act = F.col("total_issued") * F.col("activation_rate")
     return (
-        months.drop("issued_0").join(issued.withColumnRenamed("issued", "total_issued"), [*KEY, "t"])
+        issued.drop("issued_0").withColumnRenamed("issued", "total_issued")
         .withColumn("total_activated", act)
         .withColumn("retail", F.col("total_activated") * F.col("retail_spend_per_activated"))
         .withColumn("onl", F.col("total_activated") * F.col("onl_spend_per_activated"))
@@ -103,7 +102,7 @@ def card_instalment_table(inputs: Inputs) -> DataFrame:
     """Payment and balance per tenor and forecast month (n = months rounded half to even)."""
     pf = card_portfolios(inputs)
     terms = (
-        inputs.tenor_terms.join(pf.select("portfolio_id"), "portfolio_id", "left_semi")
+        inputs.tenor_terms.transform(by_portfolio, pf.select("portfolio_id"), "left_semi")
         .groupBy(*KEY, "tenor").agg(F.max("months").alias("months"), F.max("eop_historical").alias("eop_hist"))
         .withColumn("n", F.bround("months", 0).cast("int"))
     )
@@ -112,7 +111,7 @@ def card_instalment_table(inputs: Inputs) -> DataFrame:
     tkey = [*KEY, "tenor"]
     dense = (
         terms.join(first, tkey, "left")
-        .join(pf.select("portfolio_id", "num_months"), "portfolio_id")
+        .transform(by_portfolio, pf.select("portfolio_id", "num_months"))
         .select(*tkey, "n", "eop_hist",
                 F.explode(F.sequence(F.least(F.coalesce("first_t", F.lit(0)), F.lit(0)),
                                      F.col("num_months") - 1)).alias("t"))
@@ -189,9 +188,9 @@ def card_ladder(inputs: Inputs, earlier_rules: bool = False) -> DataFrame:
     zeros = F.array_repeat(F.lit(0.0), NC)
     x = (
         stock.withColumn("revolving_spend", revolving_spend)
+        .transform(by_portfolio, _opening(inputs), "left")
         .join(ladder, [*KEY, "t"], "left")
         .withColumn("a", F.coalesce("a", zeros))
-        .join(_opening(inputs), "portfolio_id", "left")
     )
 
     def step(s, xx):
@@ -200,16 +199,14 @@ def card_ladder(inputs: Inputs, earlier_rules: bool = False) -> DataFrame:
         rest = [F.element_at(ep, k) * F.element_at(xx["a"], k) for k in range(1, NC)]
         return F.struct(F.array(b0, *rest).alias("E"))
 
-    folded = fold_months(x, KEY, ["revolving_spend", "revolving_rate", "emi_balance", "a"],
-                         {"E": F.first(F.coalesce("open_1", zeros)).cast("array<double>")}, step)
-    return folded.join(x.drop("a"), [*KEY, "t"])
+    return fold_months(x, KEY, {"E": F.first(F.coalesce("open_1", zeros)).cast("array<double>")}, step).drop("a")
 
 
 def _bucket_sum(lo: int, hi: int) -> F.Column:
     return sum(F.element_at("E", k + 1) for k in range(lo, hi + 1))
 
 
-@stage
+@stage(store=False)
 def card_income(inputs: Inputs, earlier_rules: bool = False) -> DataFrame:
     """Ladder months with eop, adb, interest, the fee lines, costs, nfi and toi."""
     df = card_ladder(inputs, earlier_rules)
@@ -267,7 +264,7 @@ def card_provision(inputs: Inputs, income: DataFrame, earlier_rules: bool = Fals
     months = income.select(*KEY, "t", F.array(*[F.element_at("E", k + 1) for k in range(4)]).alias("gb"),
                            F.element_at("E", bb + 1).alias("to_bb"))
     zeros = F.array_repeat(F.lit(0.0), NC)
-    seeds = income.select(*KEY, "open_1").dropDuplicates(KEY).select(
+    seeds = income.where(F.col("t") == 0).select(
         *KEY, F.inline(F.array(
             F.struct(F.lit(-2).alias("t"), zeros.alias("v")),
             F.struct(F.lit(-1).alias("t"), F.coalesce("open_1", zeros).alias("v")),
@@ -301,7 +298,7 @@ def card_provision_table(inputs: Inputs, earlier_rules: bool = False) -> DataFra
     return card_provision(inputs, card_income(inputs, earlier_rules), earlier_rules)
 
 
-@stage
+@stage(store=False)
 def card_forecast(inputs: Inputs, earlier_rules: bool = False) -> DataFrame:
     """Monthly card forecast: balances, income, provision, cards and spend."""
     income = card_income(inputs, earlier_rules)

@@ -18,7 +18,7 @@ from budgetry.functions import div
 from budgetry.operators import cards, deposits, fee_products, loans, overdrafts
 from budgetry.operators.tree import node_lookup, selection_names
 from budgetry.sources.cells import KEY
-from budgetry.sources.portfolios import as_dimension, valid_portfolios
+from budgetry.sources.portfolios import by_portfolio, valid_portfolios
 from budgetry.sources.tables import Inputs, stage
 
 METRICS = ["eop", "adb", "nii", "nfi", "toi", "provision", "disbursement", "total_issued", "total_activated",
@@ -45,13 +45,13 @@ def union_forecasts(forecasts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), forecasts)
 
 
-@stage
+@stage(store=False)
 def forecast_portfolios(inputs: Inputs) -> DataFrame:
     """Monthly forecast of every valid portfolio and scenario, with its tree keys and every metric."""
-    catalog = as_dimension(valid_portfolios(inputs.portfolios).select(
-        "portfolio_id", "product_class", "product_key", "subproduct_key"), inputs.portfolios)
+    catalog = valid_portfolios(inputs.portfolios).select(
+        "portfolio_id", "product_class", "product_key", "subproduct_key")
     union = union_forecasts(class_forecasts(inputs))
-    return union.join(catalog, "portfolio_id").select(
+    return union.transform(by_portfolio, catalog).select(
         *KEY, "product_class", "product_key", "subproduct_key", "t", "month",
         *[F.col(m).cast("double").alias(m) for m in METRICS],
     )
@@ -165,7 +165,7 @@ def scenario_comparison(forecast: DataFrame) -> DataFrame:
     base = forecast.where(F.col("scenario") == BASE).select(
         "portfolio_id", "t", *[F.col(c).alias(f"base_{c}") for c in cols])
     other = forecast.where(F.col("scenario") != BASE)
-    return other.join(base, ["portfolio_id", "t"]).select(
+    return other.transform(by_portfolio, base, on=("portfolio_id", "t")).select(
         "portfolio_id", "scenario", "t", "month",
         *[(F.col(c) - F.col(f"base_{c}")).alias(f"{c}_change") for c in cols],
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from budgetry.functions import acc, z
 from budgetry.sources.cells import KEY, driver_table, member_values
-from budgetry.sources.portfolios import of_class
+from budgetry.sources.portfolios import by_portfolio, of_class
 from budgetry.sources.tables import Inputs, stage
 
 # Named drivers of the deposit 'other_inputs' sheet.
@@ -33,7 +33,7 @@ def deposit_portfolios(inputs: Inputs) -> DataFrame:
     return of_class(inputs.portfolios, "deposit")
 
 
-@stage
+@stage(store=False)
 def deposit_driver_table(inputs: Inputs) -> DataFrame:
     """One row per portfolio, scenario and month with any deposit driver row; one column per driver.
 
@@ -100,7 +100,7 @@ def _type_interest(inputs: Inputs, drivers: DataFrame) -> DataFrame:
     joined = (
         drivers.select(*KEY, "t", "eop", "previous_eop")
         .join(types, [*KEY, "t"])
-        .join(_days(inputs), "portfolio_id")
+        .transform(by_portfolio, _days(inputs))
         .withColumn("adb_type", (F.col("previous_eop") * F.col("previous_composition")
                                  + F.col("eop") * F.col("composition")) / 2)
         .withColumn("term", acc("adb_type", "ftp_rate", month_days) - F.col("adb_type") * F.col("cii_rate") / 12)
@@ -139,7 +139,7 @@ def deposit_fees(inputs: Inputs) -> DataFrame:
     return _fees(deposit_driver_table(inputs)).where(F.col("t") >= 0).select(*KEY, "t", "nfi")
 
 
-@stage
+@stage(store=False)
 def _deposit_income(inputs: Inputs) -> DataFrame:
     """Drivers with previous eop, adb, nii and nfi, for months t >= 0 with an eop row.
 
@@ -159,7 +159,7 @@ def _deposit_income(inputs: Inputs) -> DataFrame:
 
 def deposit_forecast(inputs: Inputs) -> DataFrame:
     """Monthly deposit forecast for 0 <= t < num_months: eop, adb, nii, nfi and toi."""
-    income = _deposit_income(inputs).join(_days(inputs), "portfolio_id").where(F.col("t") < F.col("num_months"))
+    income = _deposit_income(inputs).transform(by_portfolio, _days(inputs)).where(F.col("t") < F.col("num_months"))
     return income.select(
         *KEY, "t",
         F.add_months(F.make_date("start_year", "start_month", F.lit(1)), F.col("t")).alias("month"),
@@ -177,7 +177,7 @@ def closing_deposit_balance(inputs: Inputs) -> DataFrame:
     """Closing eop of each calendar year of the forecast, per portfolio and scenario."""
     drivers = deposit_driver_table(inputs).where(F.col("eop").isNotNull() & (F.col("t") >= 0))
     months = (
-        drivers.join(_days(inputs), "portfolio_id").where(F.col("t") < F.col("num_months"))
+        drivers.transform(by_portfolio, _days(inputs)).where(F.col("t") < F.col("num_months"))
         .withColumn("month", F.add_months(F.make_date("start_year", "start_month", F.lit(1)), F.col("t")))
     )
     return months.groupBy(*KEY, F.year("month").alias("year")).agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from budgetry.sources.cells import KEY, driver_table
-from budgetry.sources.portfolios import of_class
+from budgetry.sources.portfolios import by_portfolio, of_class
 from budgetry.sources.tables import Inputs
 
 INVESTMENT_DRIVERS = ["sales", "rate", "maturity"]
@@ -15,7 +15,7 @@ INSURANCE_DRIVERS = ["number_contract", "ape_per_contract", "premium_to_ape", "c
 
 
 def _in_horizon(df: DataFrame, pf: DataFrame) -> DataFrame:
-    return df.join(pf.select("portfolio_id", "start_year", "start_month", "num_months"), "portfolio_id").where(
+    return df.transform(by_portfolio, pf.select("portfolio_id", "start_year", "start_month", "num_months")).where(
         (F.col("t") >= 0) & (F.col("t") < F.col("num_months"))
     ).withColumn("month", F.add_months(F.make_date("start_year", "start_month", F.lit(1)), F.col("t")))
 

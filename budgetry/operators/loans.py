@@ -21,7 +21,7 @@ from budgetry.functions import GOOD_BANK, LOAN_BUCKETS, acc, div, fold_months, l
 from budgetry.operators.migration import opening_vectors, rate_matrix
 from budgetry.operators.provision import provision_charge, risk_rate_arrays
 from budgetry.sources.cells import KEY, drivers_on_months, member_values
-from budgetry.sources.portfolios import of_class
+from budgetry.sources.portfolios import by_portfolio, of_class
 from budgetry.sources.tables import Inputs, stage
 
 BOOKS = ["new", "old"]
@@ -62,7 +62,7 @@ def loan_drivers(inputs: Inputs, book: str = "new") -> DataFrame:
         .withColumn("prev_disbursement", F.coalesce(F.lag("disbursement").over(w), F.lit(0.0)))
         .withColumn("prev_cum_disbursement",
                     F.coalesce(F.lag("cum_disbursement").over(w), F.lit(0.0)))
-        .join(pf.select("portfolio_id", "payment_rule", "num_months"), "portfolio_id")
+        .transform(by_portfolio, pf.select("portfolio_id", "payment_rule", "num_months"))
     )
 
 
@@ -71,7 +71,7 @@ def cumulative_disbursement(inputs: Inputs) -> DataFrame:
     pf = loan_portfolios(inputs)
     rows = (
         inputs.driver_cells.where((F.col("sheet") == "other_inputs_new") & (F.col("driver") == "disbursement"))
-        .join(pf.select("portfolio_id"), "portfolio_id", "left_semi")
+        .transform(by_portfolio, pf.select("portfolio_id"), "left_semi")
         .groupBy(*KEY, "t").agg(F.max(z("value")).alias("disbursement"))
     )
     w = Window.partitionBy(*KEY).orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
@@ -87,7 +87,7 @@ def new_sale_rates(inputs: Inputs, product_class: str = "loan") -> DataFrame:
     sign = -1.0 if product_class == "overdraft" else 1.0
     rows = (
         inputs.flow_rates.where(F.col("from_bucket") == "new_sale")
-        .join(pf, "portfolio_id", "left_semi")
+        .transform(by_portfolio, pf, "left_semi")
     )
     wide = pivot_max(rows, [*KEY, "t"], "to_bucket", z("rate"), LOAN_BUCKETS)
     return wide.selectExpr(*KEY, "t", *[f"coalesce(`{b}`, 0D) * {sign!r} AS `r_{b}`" for b in LOAN_BUCKETS])
@@ -140,8 +140,8 @@ def _equal_principal(d: DataFrame, grace: bool = True) -> DataFrame:
             return F.struct(grows.alias("principal"))
         return F.struct(F.when(x["t"] < x["grace_period"], F.lit(0.0)).otherwise(grows).alias("principal"))
 
-    return fold_months(months, KEY, ["grace_period", "prev_disbursement", "tenor"],
-                       {"principal": F.lit(0.0)}, step)
+    months = months.select(*KEY, "t", "grace_period", "prev_disbursement", "tenor")
+    return fold_months(months, KEY, {"principal": F.lit(0.0)}, step).select(*KEY, "t", "principal")
 
 
 def _annuity_principal(d: DataFrame, periodic: bool = False) -> Column:
@@ -220,7 +220,7 @@ def loan_bullet_principal(inputs: Inputs) -> DataFrame:
     pf = loan_portfolios(inputs)
     with_tenor = (
         inputs.driver_cells.where((F.col("sheet") == "other_inputs_new") & (F.col("driver") == "tenor"))
-        .join(pf.select("portfolio_id"), "portfolio_id", "left_semi").select(*KEY, "t").distinct()
+        .transform(by_portfolio, pf.select("portfolio_id"), "left_semi").select(*KEY, "t").distinct()
     )
     d = loan_drivers(inputs, "new").where(F.col("payment_rule") == "bullet")
     return _bullet_principal(d).join(with_tenor, [*KEY, "t"], "left_semi").select(*KEY, "t", "principal")
@@ -378,8 +378,8 @@ def _loan_month(s, x, ep, out, inn, opening_prepayment: bool) -> Column:
 
 
 def _loan_fold_inputs(inputs: Inputs, book: str, opening_prepayment: bool = False) -> DataFrame:
-    d = loan_drivers(inputs, book)
-    months = _forecast_months(d)
+    opening = _opening(inputs, -1).where(F.col("book") == book).select("portfolio_id", "open_1")
+    months = _forecast_months(loan_drivers(inputs, book)).transform(by_portfolio, opening, "left")
     rates = rate_matrix(inputs).where(F.col("product_class") == "loan").select(*KEY, "t", "rates")
     paid_off = member_array(member_values(inputs.member_rates, loan_portfolios(inputs), "paid_off_rate"),
                             [*KEY, "t"], "member", "value", LOAN_BUCKETS, "po")
@@ -393,14 +393,14 @@ def _loan_fold_inputs(inputs: Inputs, book: str, opening_prepayment: bool = Fals
     return (
         months.join(rates, [*KEY, "t"], "left").join(paid_off, [*KEY, "t"], "left")
         .select(
-            *KEY, F.lit(book).alias("book"), "t", "month", "days", "disbursement",
+            *KEY, F.lit(book).alias("book"), "t", "month", "days", "disbursement", "open_1",
             F.coalesce("rates", zeros64).alias("rates"), F.coalesce("po", zeros8).alias("po"),
             F.col("disbursement").alias("D"), (F.col("newsale_to_bb_rate") * F.col("disbursement")).alias("nbb"),
             "tenor", F.col("system_payment_forecast").alias("spf"),
             F.col("unpaid_by_schedule_rate").alias("unpaid"), F.col("early_termination_rate").alias("etr"),
             z("principal").alias("principal"),
         )
-    ), d
+    )
 
 
 def _opening(inputs: Inputs, t: int) -> DataFrame:
@@ -415,9 +415,7 @@ def loan_bucket_fold(inputs: Inputs, book: str, opening_prepayment: bool = False
     order), adj, prepay, due, plus the month's inputs.  Buckets outside the
     good bank take their opening balance in month 0 only and carry 0 after.
     """
-    x, _ = _loan_fold_inputs(inputs, book, opening_prepayment)
-    opening = _opening(inputs, -1).where(F.col("book") == book)
-    x = x.join(opening.select("portfolio_id", "open_1"), "portfolio_id", "left")
+    x = _loan_fold_inputs(inputs, book, opening_prepayment)
     zeros8 = F.array_repeat(F.lit(0.0), NB)
     seed = {
         "E": F.first(F.coalesce("open_1", zeros8)).cast("array<double>"),
@@ -427,9 +425,7 @@ def loan_bucket_fold(inputs: Inputs, book: str, opening_prepayment: bool = False
         "p": F.first(zeros8).cast("array<double>"),
         "adj": F.lit(0.0), "prepay": F.lit(0.0), "due": F.lit(0.0),
     }
-    cols = ["rates", "po", "D", "nbb", "tenor", "spf", "unpaid", "etr", "principal"]
-    folded = fold_months(x, BOOK_KEY, cols, seed, _loan_step(opening_prepayment))
-    return folded.join(x.drop("open_1"), [*BOOK_KEY, "t"])
+    return fold_months(x, BOOK_KEY, seed, _loan_step(opening_prepayment))
 
 
 def loan_bucket_balances(inputs: Inputs) -> DataFrame:
@@ -525,8 +521,7 @@ def _book_rates(inputs: Inputs, moves: DataFrame, book: str) -> DataFrame:
             F.when(first, F.lit(0.0)).otherwise(x["_a"] * s["f"] + x["_bf"]).alias("f"),
         )
 
-    yf = fold_months(m, BOOK_KEY, ["_a", "_by", "_bf"], {"y": F.lit(0.0), "f": F.lit(0.0)}, step)
-    return m.drop("_a", "_by", "_bf").join(yf, [*BOOK_KEY, "t"])
+    return fold_months(m, BOOK_KEY, {"y": F.lit(0.0), "f": F.lit(0.0)}, step).drop("_a", "_by", "_bf")
 
 
 @stage
@@ -568,12 +563,10 @@ def loan_book_provision(inputs: Inputs, income: DataFrame, book: str) -> DataFra
     """Provision charge per book-month from good-bank balances and bad-bank transfers."""
     gb = [IDX[b] for b in GOOD_BANK]
     months = income.select(*BOOK_KEY, "t", F.array(*[_arr_at(F.col("E"), i) for i in gb]).alias("gb"), "to_bb")
-    keys = income.select(*BOOK_KEY).distinct()
     history = (
-        keys.join(_opening(inputs, -1).where(F.col("book") == book).select("portfolio_id", "open_1"),
-                  "portfolio_id", "left")
-        .join(_opening(inputs, -2).where(F.col("book") == book).select("portfolio_id", "open_2"),
-              "portfolio_id", "left")
+        income.where(F.col("t") == 0).select(*BOOK_KEY, "open_1")
+        .transform(by_portfolio, _opening(inputs, -2).where(F.col("book") == book).select("portfolio_id", "open_2"),
+                   "left")
         .join(loan_drivers(inputs, book).where(F.col("t") == -1)
               .select(*KEY, F.col("enr_to_bb_historical").alias("hist_bb")), KEY, "left")
     )
@@ -613,7 +606,7 @@ def loan_book_forecast(inputs: Inputs, opening_prepayment: bool = False) -> Data
 LOAN_METRICS = ["eop", "adb", "nii", "nfi", "toi", "provision", "disbursement"]
 
 
-@stage
+@stage(store=False)
 def loan_forecast(inputs: Inputs, opening_prepayment: bool = False) -> DataFrame:
     """New plus old book per portfolio, scenario and month; a metric missing in either book is NULL."""
     books = loan_book_forecast(inputs, opening_prepayment)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from budgetry.functions import CARD_GOOD_BANK, GOOD_BANK, LOAN_BUCKETS, z
 from budgetry.sources.cells import KEY, opening_balance_seeds
-from budgetry.sources.portfolios import of_class
+from budgetry.sources.portfolios import by_portfolio, of_class
 from budgetry.sources.tables import Inputs, stage
 
 PAIRS = [(a, b) for a in LOAN_BUCKETS for b in LOAN_BUCKETS]
@@ -53,9 +53,9 @@ def _rate_matrix(inputs: Inputs, months=None) -> DataFrame:
     terms = ", ".join(
         f"coalesce(max(CASE WHEN from_bucket = '{a}' AND to_bucket = '{b}' THEN rate END), 0D)" for a, b in PAIRS)
     wide = (
-        rows.join(pf.select("portfolio_id"), "portfolio_id", "left_semi")
-        .groupBy(*KEY, "t").agg(F.expr(f"array({terms})").alias("sheet_rates"))
-        .join(pf, "portfolio_id")
+        rows.transform(by_portfolio, pf)
+        .groupBy(*KEY, "t").agg(F.expr(f"array({terms})").alias("sheet_rates"), F.first("sign").alias("sign"),
+                                F.first("product_class").alias("product_class"))
     )
     return wide.selectExpr(*KEY, "t", "product_class", "transform(sheet_rates, r -> r * sign) AS rates")
 
@@ -106,7 +106,7 @@ def first_month_flows(inputs: Inputs) -> DataFrame:
                                F.lit(i).alias("i"), F.lit(i // len(LOAN_BUCKETS)).alias("f"))
                       for i, (a, b) in enumerate(PAIRS)])
     return (
-        matrix.join(opening, "portfolio_id")
+        matrix.transform(by_portfolio, opening)
         .select(*KEY, "book", "rates", "opening", F.inline(pairs))
         .select(*KEY, "book", "from_bucket", "to_bucket",
                 (F.element_at("rates", F.col("i") + 1) * F.element_at("opening", F.col("f") + 1)).alias("flow"))
@@ -135,7 +135,7 @@ def migration_rate_checks(inputs: Inputs) -> DataFrame:
     and a flag ('ok' or 'check') for matrices to review before the forecast runs."""
     pf = migration_portfolios(inputs).select("portfolio_id", "sign")
     rows = (
-        inputs.flow_rates.join(pf, "portfolio_id")
+        inputs.flow_rates.transform(by_portfolio, pf)
         .groupBy(*KEY, "t", "from_bucket", "to_bucket")
         .agg(F.max(z("rate") * F.col("sign")).alias("r"))
     )

@@ -17,7 +17,7 @@ from budgetry.operators.loans import _inflows, _outflows, new_sale_rates
 from budgetry.operators.migration import portfolio_opening, rate_matrix
 from budgetry.operators.provision import provision_charge, risk_rate_arrays
 from budgetry.sources.cells import KEY, drivers_on_months, member_values
-from budgetry.sources.portfolios import of_class
+from budgetry.sources.portfolios import by_portfolio, of_class
 from budgetry.sources.tables import Inputs, stage
 
 # Drivers of the overdraft 'other_inputs' sheet.
@@ -41,13 +41,13 @@ def overdraft_drivers(inputs: Inputs) -> DataFrame:
     d = drivers_on_months(inputs.driver_cells, pf, "other_inputs", OVERDRAFT_DRIVERS)
     factor = (
         inputs.driver_cells.where((F.col("sheet") == "other_inputs") & (F.col("driver") == "adb_factor"))
-        .join(pf.select("portfolio_id"), "portfolio_id", "left_semi")
+        .transform(by_portfolio, pf.select("portfolio_id"), "left_semi")
         .groupBy(*KEY, "t").agg(F.max("value").alias("adb_factor"))
     )
     return (
         d.join(factor, [*KEY, "t"], "left")
         .withColumn("adb_factor", F.coalesce("adb_factor", F.lit(2.0)))
-        .join(pf.select("portfolio_id", "num_months"), "portfolio_id")
+        .transform(by_portfolio, pf.select("portfolio_id", "num_months"))
     )
 
 
@@ -118,10 +118,10 @@ def overdraft_fold(inputs: Inputs) -> DataFrame:
                .select("portfolio_id", F.col("opening").alias("open_1")))
     zeros = F.array_repeat(F.lit(0.0), NB)
     x = (
-        months.join(rates, [*KEY, "t"], "left")
+        months.transform(by_portfolio, opening, "left")
+        .join(rates, [*KEY, "t"], "left")
         .join(_bucket_array(inputs, "paid_off_rate", "p"), [*KEY, "t"], "left")
         .join(_bucket_array(inputs, "increase_in_month_rate", "g"), [*KEY, "t"], "left")
-        .join(opening, "portfolio_id", "left")
         .select("*", F.coalesce("rates", F.array_repeat(F.lit(0.0), NB * NB)).alias("_r"))
         .drop("rates").withColumnRenamed("_r", "rates")
         .withColumn("p", F.coalesce("p", zeros)).withColumn("g", F.coalesce("g", zeros))
@@ -131,9 +131,7 @@ def overdraft_fold(inputs: Inputs) -> DataFrame:
         "E": F.first(F.coalesce("open_1", zeros)).cast("array<double>"),
         "inn": F.first(zeros).cast("array<double>"),
     }
-    folded = fold_months(x, KEY, ["rates", "p", "g", "D", "closed"], seed, _step)
-    return folded.join(x.drop("open_1", "rates", "p", "g"), [*KEY, "t"]).join(
-        opening, "portfolio_id", "left")
+    return fold_months(x, KEY, seed, _step).drop("rates", "p", "g")
 
 
 def overdraft_bucket_balances(inputs: Inputs) -> DataFrame:
@@ -154,7 +152,7 @@ def overdraft_income(inputs: Inputs) -> DataFrame:
     return _income(inputs).select(*KEY, "t", "eop", "adb", "nii", "nfi", "toi")
 
 
-@stage
+@stage(store=False)
 def _income(inputs: Inputs) -> DataFrame:
     f = overdraft_fold(inputs)
     w = Window.partitionBy(*KEY).orderBy("t")
@@ -175,12 +173,12 @@ def overdraft_provision(inputs: Inputs) -> DataFrame:
     income = _income(inputs)
     gb = F.array(*[F.element_at("E", i + 1) for i in range(len(GOOD_BANK))])
     months = income.select(*KEY, "t", gb.alias("gb"), "to_bb")
-    keys = income.select(*KEY, "open_1").dropDuplicates(KEY)
+    keys = income.where(F.col("t") == 0).select(*KEY, "open_1")
     open_2 = portfolio_opening(inputs, -2).select("portfolio_id", F.col("opening").alias("open_2"))
     hist_bb = overdraft_drivers(inputs).where(F.col("t") == -1).select(*KEY, F.col("enr_to_bb_historical").alias("hb"))
     zeros = F.array_repeat(F.lit(0.0), NB)
     seeds = (
-        keys.join(open_2, "portfolio_id", "left").join(hist_bb, KEY, "left")
+        keys.transform(by_portfolio, open_2, "left").join(hist_bb, KEY, "left")
         .select(*KEY, F.inline(F.array(
             F.struct(F.lit(-2).alias("t"), F.coalesce("open_2", zeros).alias("v"), F.lit(0.0).alias("to_bb")),
             F.struct(F.lit(-1).alias("t"), F.coalesce("open_1", zeros).alias("v"), z("hb").alias("to_bb")),
@@ -190,7 +188,7 @@ def overdraft_provision(inputs: Inputs) -> DataFrame:
     return provision_charge(months.unionByName(seeds), risk_rate_arrays(inputs, "overdraft"), KEY)
 
 
-@stage
+@stage(store=False)
 def overdraft_forecast(inputs: Inputs) -> DataFrame:
     """Monthly overdraft forecast: eop, adb, nii, nfi, toi and provision."""
     return _income(inputs).join(overdraft_provision(inputs), [*KEY, "t"], "left").select(

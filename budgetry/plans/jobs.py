@@ -47,7 +47,7 @@ def driver_month_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def clean_driver_cells(spark: SparkSession, folder: str) -> DataFrame:
     i = _inputs(spark, folder)
     return cells.clean_driver_cells(
-        i.driver_cells, portfolios.as_dimension(portfolios.valid_portfolios(i.portfolios), i.portfolios))
+        i.driver_cells, portfolios.valid_portfolios(i.portfolios))
 
 
 def opening_balance_seeds(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from budgetry.functions import pivot_max, z
+from budgetry.sources.portfolios import by_portfolio
 
 KEY = ["portfolio_id", "scenario"]
 INVESTMENT_SHEETS = ["to_nii", "to_nfi"]
@@ -30,7 +31,7 @@ def clean_driver_cells(driver_cells: DataFrame, valid: DataFrame) -> DataFrame:
     Non-numeric disbursement cells are left out; blanks become 0 except on
     investment sheets.  Driver names are kept exactly as typed.
     """
-    cells = driver_cells.join(valid.select("portfolio_id"), "portfolio_id", "left_semi")
+    cells = driver_cells.transform(by_portfolio, valid.select("portfolio_id"), "left_semi")
     return (
         cells.where(~is_non_numeric(cells))
         .groupBy(*KEY, "sheet", "driver", "t")
@@ -63,7 +64,7 @@ def driver_table(
         wanted = wanted & F.col("driver").isin(*names)
     cells = (
         driver_cells.where(wanted)
-        .join(portfolios.select("portfolio_id"), "portfolio_id", "left_semi")
+        .transform(by_portfolio, portfolios.select("portfolio_id"), "left_semi")
     )
     return pivot_max(cells, [*KEY, "t"], "driver", value, names)
 
@@ -80,7 +81,7 @@ def member_values(
     sheets = [sheets] if isinstance(sheets, str) else list(sheets)
     return (
         member_rates.where(F.col("sheet").isin(*sheets))
-        .join(portfolios.select("portfolio_id"), "portfolio_id", "left_semi")
+        .transform(by_portfolio, portfolios.select("portfolio_id"), "left_semi")
         .groupBy(*KEY, "sheet", "member", "t")
         .agg(F.min("ord").alias("ord"), F.max(z("value")).alias("value"))
     )
@@ -109,7 +110,7 @@ def dense_months(rows: DataFrame, portfolios: DataFrame, key: Sequence[str] = KE
     """
     first = rows.groupBy(*key).agg(F.least(F.min("t"), F.lit(0)).alias("first_t"))
     return (
-        first.join(portfolios.select("portfolio_id", "num_months", "start_year", "start_month"), "portfolio_id")
+        first.transform(by_portfolio, portfolios.select("portfolio_id", "num_months", "start_year", "start_month"))
         .select(*key, "start_year", "start_month",
                 F.explode(F.sequence(F.col("first_t"), F.col("num_months") - 1)).alias("t"))
         .withColumn("month", F.add_months(F.make_date("start_year", "start_month", F.lit(1)), F.col("t")))
@@ -145,7 +146,7 @@ def month_grid(keys: DataFrame, portfolios: DataFrame, first_t: int = 0, key: Se
     """
     return (
         keys.select(*key).distinct()
-        .join(portfolios.select("portfolio_id", "num_months", "start_year", "start_month"), "portfolio_id")
+        .transform(by_portfolio, portfolios.select("portfolio_id", "num_months", "start_year", "start_month"))
         .select(*key, "start_year", "start_month",
                 F.explode(F.sequence(F.lit(first_t), F.col("num_months") - 1)).alias("t"))
         .withColumn("month", F.add_months(F.make_date("start_year", "start_month", F.lit(1)), F.col("t")))

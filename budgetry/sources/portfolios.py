@@ -63,31 +63,26 @@ def accepted_workbooks(portfolios: DataFrame) -> DataFrame:
     )
 
 
-# Largest workbook catalog that is broadcast to every task (about 100 bytes a row once projected).
-MAX_BROADCAST_PORTFOLIOS = 2_000_000
-_catalog_fits: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+# How many ways one portfolio's rows are split, by scenario, when they meet a table with one row per portfolio.
+SCENARIO_SPLITS = 32
 
 
-def as_dimension(df: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """Mark a frame derived from ``portfolios`` (at most one row per workbook) for broadcast
-    when the workbook table has been counted and found small enough.
+def by_portfolio(rows: DataFrame, facts: DataFrame, how: str = "inner", on: tuple[str, ...] = ("portfolio_id",)) -> DataFrame:
+    """Join ``rows`` (with a ``scenario``) to ``facts`` that hold for every scenario of a portfolio.
 
-    Joins and semi-joins keyed on ``portfolio_id`` alone then need no
-    shuffle of the big side, so a portfolio holding a large share of the
-    assumption rows (many scenarios) never lands in one task.  Beyond the
-    bound the frame is left to a shuffle join, where adaptive execution
-    splits skewed partitions.
+    A portfolio may hold a large share of all rows (many scenarios), so a
+    shuffle on ``portfolio_id`` alone would put them into one task.  The
+    few ``facts`` are repeated per split and the rows spread over the
+    splits by scenario; small ``facts`` are broadcast by Spark's own threshold.
     """
-    fits = _catalog_fits.get(portfolios)
-    if fits is None:
-        fits = portfolios.count() <= MAX_BROADCAST_PORTFOLIOS
-        _catalog_fits[portfolios] = fits
-    return F.broadcast(df) if fits else df
+    split = F.pmod(F.xxhash64("scenario"), F.lit(SCENARIO_SPLITS)).cast("int")
+    spread = facts.withColumn("_split", F.explode(F.sequence(F.lit(0), F.lit(SCENARIO_SPLITS - 1))))
+    return rows.withColumn("_split", split).join(spread, [*on, "_split"], how).drop("_split")
 
 
 def of_class(portfolios: DataFrame, *classes: str) -> DataFrame:
-    """Valid portfolios of the given classes (broadcast when the catalog is small enough)."""
-    return as_dimension(valid_portfolios(portfolios).where(F.col("product_class").isin(*classes)), portfolios)
+    """Valid portfolios of the given classes."""
+    return valid_portfolios(portfolios).where(F.col("product_class").isin(*classes))
 
 
 def portfolio_catalog(portfolios: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from budgetry.sources.cells import KEY, is_non_numeric
-from budgetry.sources.portfolios import as_dimension, rejection_reason, valid_portfolios
+from budgetry.sources.portfolios import by_portfolio, rejection_reason, valid_portfolios
 from budgetry.sources.tables import Inputs
 
 REJECTION_COLUMNS = ["source_table", "portfolio_id", "scenario", "sheet", "driver", "t", "reason"]
@@ -27,10 +27,10 @@ def rejected_records(inputs: Inputs) -> DataFrame:
                 null_str.alias("scenario"), null_str.alias("sheet"), null_str.alias("driver"),
                 F.lit(None).cast("int").alias("t"), "reason")
     )
-    valid_ids = as_dimension(valid_portfolios(inputs.portfolios).select("portfolio_id"), inputs.portfolios)
+    valid_ids = valid_portfolios(inputs.portfolios).select("portfolio_id")
     cells = (
         inputs.driver_cells.where(is_non_numeric(inputs.driver_cells))
-        .join(valid_ids, "portfolio_id", "left_semi")
+        .transform(by_portfolio, valid_ids, "left_semi")
         .select(F.lit("driver_cells").alias("source_table"), "portfolio_id", "scenario", "sheet",
                 "driver", "t", F.lit("non_numeric").alias("reason"))
         .distinct()
@@ -53,10 +53,10 @@ def store_validated(inputs: Inputs, path: str) -> None:
 def driver_month_coverage(inputs: Inputs) -> DataFrame:
     """Per portfolio, scenario and assumption sheet: first and last month supplied, number of
     months supplied, and forecast months (0 .. num_months - 1) with no row on the sheet."""
-    valid = as_dimension(valid_portfolios(inputs.portfolios).select("portfolio_id", "num_months"), inputs.portfolios)
+    valid = valid_portfolios(inputs.portfolios).select("portfolio_id", "num_months")
     months = (
         inputs.driver_cells.select(*KEY, "sheet", "t")
-        .join(valid, "portfolio_id")
+        .transform(by_portfolio, valid)
         .groupBy(*KEY, "sheet", "t").agg(F.first("num_months").alias("num_months"))
     )
     in_forecast = (F.col("t") >= 0) & (F.col("t") < F.col("num_months"))

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from budgetry.sources.portfolios import by_portfolio
+
 SCHEMAS: dict[str, T.StructType] = {
     "portfolios": T.StructType([
         T.StructField("portfolio_id", T.StringType()),
@@ -110,11 +112,13 @@ class Inputs:
     def only(self, portfolios: DataFrame) -> Inputs:
         """The same inputs restricted to the given portfolios (rows with a ``portfolio_id``)."""
         ids = portfolios.select("portfolio_id")
-        return Inputs(
-            portfolios=self.portfolios.join(ids, "portfolio_id", "left_semi"),
-            **{name: getattr(self, name).join(ids, "portfolio_id", "left_semi")
-               for name in self.__dataclass_fields__ if name != "portfolios"},
-        )
+
+        def kept(rows: DataFrame) -> DataFrame:
+            if "scenario" in rows.columns:
+                return by_portfolio(rows, ids, "left_semi")
+            return rows.join(ids, "portfolio_id", "left_semi")
+
+        return Inputs(**{name: kept(getattr(self, name)) for name in self.__dataclass_fields__})
 
 
 def materialize(df: DataFrame) -> DataFrame:

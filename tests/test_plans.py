@@ -2,7 +2,9 @@
 
 import re
 
-from budgetry.operators import consolidate
+import pytest
+
+from budgetry.operators import cards, consolidate, loans, overdrafts
 from budgetry.sources import tables
 from budgetry.sources.tables import Inputs
 
@@ -25,3 +27,20 @@ def test_model_stages_stay_on_the_jvm_and_partition_their_windows(spark, sf0001,
         # A window without partition keys needs all rows in one partition.
         assert not re.search(r"Window \[.*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan), plan
     assert windows > 0
+
+
+@pytest.mark.parametrize("fold", [lambda i: loans.loan_bucket_fold(i, "old"), overdrafts.overdraft_fold,
+                                  cards.card_ladder], ids=["loans", "overdrafts", "cards"])
+def test_balance_folds_spread_the_scenarios_of_one_portfolio(spark, sf0001, monkeypatch, fold):
+    """Without broadcasts, the months that a fold collects are dealt by portfolio and scenario, never by portfolio."""
+    monkeypatch.setattr(tables, "materialize", lambda df: df)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = fold(Inputs.read(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Broadcast" not in plan
+    below_fold = plan[plan.index("collect_list"):]
+    dealt = re.search(r"Exchange hashpartitioning\(([^)]*)\)", below_fold).group(1)
+    assert re.match(r"portfolio_id#\d+, scenario#\d+", dealt), dealt

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,9 +13,9 @@ from xxhash import xxh64_intdigest
 
 from budgetry.llm.texts import slices
 
-#: A sentence: it ends at a full stop, question or exclamation mark, at a line end, before a word that starts with a
-#: capital letter, or after twelve words.  So a copied passage is cut alike wherever it was put.
-SENTENCE = re.compile(r"\S+(?:(?<![.!?])[^\S\n]+(?![A-ZÀ-ÖØ-Þ])\S+){0,11}")
+#: A long sentence is cut before the word with the smallest hash of every so many in a row.  The words alone decide, so
+#: a copied passage is cut alike wherever it was put, but for fewer than so many words at either end.
+CUT_WORDS = 10
 #: Words that a run of sentences must have to count as a passage.
 RUN_WORDS = 30
 #: An odd multiplier and its inverse modulo 2^64, to hash runs from running sums.
@@ -25,6 +24,10 @@ INVERSE = pow(FACTOR, -1, 1 << 64)
 
 NO_RUNS = (np.zeros(0, dtype=np.int64),) * 3
 
+#: By code point, those from the last on alike: white space, and capital letters.
+SPACE = np.array([chr(c).isspace() for c in range(0x3002)])
+CAPITAL = np.array([0x41 <= c <= 0x5A or 0xC0 <= c <= 0xDE and c != 0xD7 for c in range(0x3002)])
+
 
 def powers(base: int, count: int) -> np.ndarray:
     out = np.full(count, base, dtype=np.uint64)
@@ -33,18 +36,48 @@ def powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+def sentences(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, words) of all sentences; code points, end exclusive.
+
+    A sentence ends at a full stop, question or exclamation mark, at a line
+    end, before a word that starts with a capital letter, and where
+    ``CUT_WORDS`` cuts it.
+    """
+    codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+    kinds = np.minimum(codes, len(SPACE) - 1)
+    edges = np.flatnonzero(np.diff(SPACE[kinds], prepend=True, append=True))
+    start, end = edges[::2], edges[1::2]
+    n = len(start)
+    if not n:
+        return start, end, start
+    lines = np.cumsum(codes == 0x0A)
+    first = np.ones(n, dtype=bool)
+    first[1:] = CAPITAL[kinds[start[1:]]] | np.isin(codes[end[:-1] - 1], (0x2E, 0x21, 0x3F)) | (lines[start[1:]] > lines[end[:-1] - 1])
+    if n >= CUT_WORDS:
+        sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(codes * powers(FACTOR, len(codes)), dtype=np.uint64)])
+        hashes = (sums[end] - sums[start]) * powers(INVERSE, len(codes))[start]
+        hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(FACTOR) >> np.uint64(16)
+        rows = np.lib.stride_tricks.sliding_window_view(hashes, CUT_WORDS)
+        sentence = np.cumsum(first)
+        whole = np.flatnonzero(sentence[:n - CUT_WORDS + 1] == sentence[CUT_WORDS - 1:])
+        first[whole + CUT_WORDS - 1 - rows[whole, ::-1].argmin(axis=1)] = True  # the last one if several are smallest
+    at = np.flatnonzero(first)
+    after = np.append(at[1:], n)
+    return start[at], end[after - 1], after - at
+
+
 def sentence_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(first sentence, last sentence, hash) of the runs to compare, by first sentence.
 
     For every sentence: the shortest run of ``RUN_WORDS`` words or more
     that starts with it, and the shortest that ends with it.
     """
-    sentences = SENTENCE.findall(text)
-    words = np.cumsum([0, *(len(s.split()) for s in sentences)])
-    n = len(sentences)
+    start, end, lengths = sentences(text)
+    words = np.concatenate([[0], np.cumsum(lengths)])
+    n = len(start)
     if words[-1] < RUN_WORDS:
         return NO_RUNS
-    codes = np.array([xxh64_intdigest(s.encode()) for s in sentences], dtype=np.uint64)
+    codes = np.array([xxh64_intdigest(text[a:b].encode()) for a, b in zip(start.tolist(), end.tolist(), strict=True)], dtype=np.uint64)
     ends = np.searchsorted(words, words[:-1] + RUN_WORDS)  # exclusive; n + 1 where the text ends before
     first = np.arange(n)[ends <= n]
     starts = np.searchsorted(words, words[1:] - RUN_WORDS, side="right") - 1
@@ -93,7 +126,7 @@ def emit_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again = (doc[order] != doc[lead]) | (key[order] != key[lead]) | (first[order] != first[lead])
         repeated = np.zeros(len(order), dtype=bool)
         repeated[order[again]] = True
-        lone = order[new]
+        lone = np.sort(order[new])  # by text again: equal keys side by side take less room in the shuffle
         yield pa.RecordBatch.from_arrays([
             pa.array(codes[lone]), pa.array(np.zeros(len(lone), dtype=bool)), pa.array(doc[lone]), pa.array(key[lone]),
             pa.array(first[lone].astype(np.int32)), pa.array(last[lone].astype(np.int32))], names=RUNS.names)
@@ -111,24 +144,23 @@ def emit_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """(key, spans) of the documents with runs that occurred before, in order of doc_id and position."""
     runs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("doc"), "key", "text").mapInArrow(
-        emit_runs, RUNS)
-    place = F.struct("doc", "key", "first")
-    earliest = F.min(place).over(Window.partitionBy("hash", "known"))
+        emit_runs, RUNS).select("hash", "known", F.struct("doc", "key", "first").alias("place"), "last")
+    earliest = F.min("place").over(Window.partitionBy("hash", "known"))
     return (
-        runs.withColumn("place", place).withColumn("earliest", earliest)
+        runs.withColumn("earliest", earliest)
         .where(F.col("known") | (F.col("place") != F.col("earliest")))
-        .groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans"))
+        .groupBy("place.key").agg(F.sort_array(F.collect_set(F.struct("place.first", "last"))).alias("spans"))
     )
 
 
 def without_sentences(text: str, spans: list[dict]) -> tuple[str, int]:
     """The text without the sentences in ``spans`` (sorted by first sentence), and how many went."""
     runs = merged(*(np.array([s[k] for s in spans]) for k in ("first", "last")))
-    places = [m.span() for m in SENTENCE.finditer(text)]
+    places = sentences(text)[0].tolist()
     parts, at = [], 0
     for first, last in runs:
-        parts.append(text[at:places[first][0]])
-        at = places[last + 1][0] if last + 1 < len(places) else len(text)
+        parts.append(text[at:places[first]])
+        at = places[last + 1] if last + 1 < len(places) else len(text)
     return "".join([*parts, text[at:]]), sum(b - a + 1 for a, b in runs)
 
 

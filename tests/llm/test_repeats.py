@@ -1,7 +1,7 @@
 import re
 from collections import defaultdict
 
-from budgetry.llm.repeats import RUN_WORDS, SENTENCE, remove_repeated_passages
+from budgetry.llm.repeats import CUT_WORDS, RUN_WORDS, remove_repeated_passages, sentences
 from made_up import made_up_text
 
 
@@ -9,7 +9,7 @@ def plain_removal(docs):
     """Each text without the sentences of runs that occurred before, by comparing all runs as strings."""
     runs, parts = defaultdict(list), {}
     for doc, text in docs:
-        parts[doc] = [m.span() for m in SENTENCE.finditer(text)]
+        parts[doc] = [(int(a), int(b)) for a, b, _ in zip(*sentences(text), strict=True)]
         words = [len(text[a:b].split()) for a, b in parts[doc]]
         n = len(words)
         for i in range(n):
@@ -40,6 +40,26 @@ def test_equals_the_comparison_of_all_runs(spark):
     assert sum(middle in t for t in texts.values()) == 1
 
 
+def test_sentences_cover_all_words():
+    text = "One two. three\nfour Five  six! " + "seven " * 30 + made_up_text(5, 300).lower().replace(".", "")
+    parts = [(text[a:b], n) for a, b, n in zip(*sentences(text), strict=True)]
+    assert [p for p, _ in parts[:4]] == ["One two.", "three", "four", "Five  six!"]
+    assert " ".join(p for p, _ in parts).split() == text.split()
+    assert all(len(p.split()) == n <= CUT_WORDS for p, n in parts)
+
+
+def test_a_passage_goes_at_every_offset_of_plain_lower_case_text(spark):
+    plain = lambda seed, words: made_up_text(seed, words).lower().replace(".", "")
+    passage = plain(99, 50)
+    docs = [(i, f"{plain(i + 100, 40 + i)} {passage} {plain(i + 200, 45)}") for i in range(40)]
+    texts = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    middle = " ".join(passage.split()[CUT_WORDS:-CUT_WORDS])
+    assert texts[0] == docs[0][1]
+    for i, text in docs[1:]:
+        assert not set(middle.split()) & set(texts[i].split()) - set(text.replace(passage, "").split())
+        assert texts[i].startswith(plain(i + 100, 40 + i)) and texts[i].endswith(plain(i + 200, 45))
+
+
 def test_odd_documents(odd_documents, no_documents):
     out = remove_repeated_passages(odd_documents)
     assert out.columns == [*odd_documents.columns, "removed_sentences"]

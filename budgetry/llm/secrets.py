@@ -17,10 +17,10 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 #: Weak parts: each is common in harmless text and means something only beside the others.
 IDENTIFIER = re.compile(
-    r"(?i:\b(?:user(?:_?name)?|login|account|client_?id|key_?id)[\"']?\x20*[:=]\x20*[\"']?)([A-Za-z0-9_.@-]{3,})|"
+    r"(?i:(?<![A-Za-z0-9])(?:user(?:_?name)?|login|account|client_?id|key_?id)[\"']?\x20*[:=]\x20*[\"']?)([A-Za-z0-9_.@-]{3,})|"
     r"\b[A-Za-z0-9._-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", re.ASCII)
 ENDPOINT = re.compile(r"\b(?:[a-z][a-z0-9+]*://[^\s\"'<>]+|\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?\b)", re.ASCII)
-OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
+OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
 
 #: How far apart (in characters) the parts of one credential may stand.
 SCOPE = 200
@@ -39,12 +39,12 @@ def near(spans: list[Span], start: int, end: int) -> bool:
 
 
 def linked_secrets(text: str, known: list[tuple[str, int, int]]) -> list[Span]:
-    """Opaque strings that are reported because an access identifier and an endpoint stand near them."""
+    """Opaque strings near an access key id, or near both another access identifier and an endpoint."""
     endpoints = [m.span() for m in ENDPOINT.finditer(text)]
-    if not endpoints:
+    keys = [(s, e) for kind, s, e in known if kind == "access"]
+    if not endpoints and not keys:
         return []
-    identifiers = sorted({*(m.span() for m in IDENTIFIER.finditer(text)),
-                          *((s, e) for kind, s, e in known if kind == "access")})
+    identifiers = sorted({*(m.span() for m in IDENTIFIER.finditer(text)), *keys})
     if not identifiers:
         return []
     taken = sorted([*((s, e) for _, s, e in known), *endpoints, *identifiers])
@@ -55,7 +55,8 @@ def linked_secrets(text: str, known: list[tuple[str, int, int]]) -> list[Span]:
             reach = max(reach, taken[at][1])
             at += 1
         mixed = any(c.isupper() for c in m[0]) and any(c.islower() for c in m[0])
-        if mixed and reach <= start and near(endpoints, start, end) and near(identifiers, start, end):
+        if mixed and reach <= start and (
+                near(keys, start, end) or near(endpoints, start, end) and near(identifiers, start, end)):
             found.append((start, end))
     return found
 
@@ -75,8 +76,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
     ``assign``: a value assigned to a password-like name; ``access``: an
     access key id; ``hex``: a long hexadecimal string; ``linked``: an opaque
-    string with an access identifier and an endpoint nearby.  Null and empty
-    texts have none.
+    string with an access key id nearby, or an access identifier and an
+    endpoint.  Null and empty texts have none.
     """
     kind = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                                      T.StructField("end", T.IntegerType())]))

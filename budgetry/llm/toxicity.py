@@ -68,6 +68,23 @@ def marking(cues: str, mark: str, reach: int, offences: list[str]) -> Transducer
     return Transducer(arcs)
 
 
+def aiming(offences: list[str]) -> Transducer:
+    """Marks offences after a target in the clause, and threats before one too.
+
+    Threats without a target so far are held (as bits of the state, less 1).
+    The next target gives all of them at once, aimed and joined by "|".
+    """
+    arcs = marking("target", " aimed", 0, offences).arcs
+    threats = [s for s in offences if s.startswith("threat")]
+    for held in range(1 << len(threats)):
+        state = held + 1 if held else 0
+        arcs |= {(state, s): ((held | 1 << i) + 1, s) for i, s in enumerate(threats)}
+        if held:
+            arcs[state, "target"] = (1, "|".join(s + " aimed" for i, s in enumerate(threats) if held >> i & 1))
+            arcs[state, "end"] = (0, "end")
+    return Transducer(arcs)
+
+
 def compose(first: Transducer, second: Transducer, symbols: list[str]) -> Transducer:
     """One machine that does what ``second`` does with the output of ``first``."""
     states, todo, arcs = {(0, 0): 0}, [(0, 0)], {}
@@ -84,13 +101,13 @@ def compose(first: Transducer, second: Transducer, symbols: list[str]) -> Transd
 
 
 def clause_grammar() -> Transducer:
-    """Negation (within three words), then reported speech, then targets (both until the clause ends)."""
+    """Negation (within three words), then reported speech (until the clause ends), then targets (in the same clause)."""
     symbols = ["insult", "threat", "target", "negation", "report", "other", "end"]
     offences = ["insult", "threat"]
     denied = [*offences, *(s + " denied" for s in offences)]
     reported = [*denied, *(s + " reported" for s in denied)]
     machine = compose(marking("negation", " denied", 3, offences), marking("report", " reported", 0, denied), symbols)
-    return compose(machine, marking("target", " aimed", 0, reported), symbols)
+    return compose(machine, aiming(reported), symbols)
 
 
 class Lexicon(dict):
@@ -120,7 +137,7 @@ def offences(text: str, lexicon: Lexicon, grammar: Transducer) -> set[str]:
     for word in CLAUSE_WORD.findall(lower):
         state, out = grammar.step(state, lexicon[word] if word[0].isalpha() else "end")
         if out.startswith("insult") or out.startswith("threat") and "aimed" in out:
-            found.add(out)
+            found.update(out.split("|"))
     return found
 
 

@@ -14,7 +14,9 @@ def test_grammar_marks_clauses():
     assert found("He is not an idiot.") == {"insult denied aimed"}
     assert found("Not here. An idiot") == {"insult"}
     assert found("She said you are a moron") == {"insult reported aimed"}
-    assert found("I will kill you") == set()  # the target follows the threat
+    assert found("I will kill you") == {"threat aimed"}
+    assert found("I will hurt and not kill you") == {"threat aimed", "threat denied aimed"}
+    assert found("I will kill it. You see") == set()
     assert found("you I will kill") == {"threat aimed"}
     assert found("Kill the process") == found("") == set()
     assert found("a zorkan here") == found("so blurfish") == {"insult"}

@@ -11,8 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from budgetry.llm import bpe, context_tree, neighbours, packing, quality, repeats, secrets, sharding, simhash, toxicity
+from budgetry.llm import (
+    bpe, context_tree, manifest, neighbours, packing, personal, quality, repeats, secrets, sharding, simhash, toxicity,
+    vector_codes,
+)
 from budgetry.llm.texts import read_documents
+from budgetry.sources.tables import materialize
 
 #: Windows of the packing job, and the id that ends each document there.
 WINDOW_TOKENS = 2048
@@ -115,3 +119,44 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, read_table(spark, folder, "labels"), fold(5) != 0)
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts of the strict kinds, and the places of all spans as kind:start:end."""
+    found = personal.find_personal_data(read_documents(spark, folder).select("doc_id", "text")).select("doc_id", "personal")
+    strict = ("email", "ip", "card", "phone")
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, strict),
+        F.sha2(places(F.filter("personal", lambda s: s["kind"].isin(*strict))).cast("binary"), 256).alias("base_sha256"),
+        places(F.col("personal")).alias("spans"))
+
+
+def row_witnesses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's digest in the corpus manifest, and whether it still verifies after some texts were changed.
+
+    As a trial of the manifest, the text of every fifth document is
+    lower-cased; its witness then leads to another root, unless the text
+    had no capital letters.
+    """
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    digest = lambda text: manifest.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    leaves = read_documents(spark, folder).select(
+        "doc_id", "source", digest(F.col("text")).alias("leaf"), F.when(fold(5) == 0, digest(lower)).alias("changed"))
+    found = manifest.dataset_manifest(leaves, "source", "doc_id")
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", manifest.witness_digest(F.col("witness")).alias("proof_sha256"),
+        manifest.folded_root(F.coalesce("changed", "leaf"), F.col("witness")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_codes_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code (four entries of 256), its squared error, and the error summed over its label."""
+    coded, books = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))
+    coded = materialize(coded.select("vec_id", "codes", "code_error", F.struct("label").alias("label")))
+    by_label = coded.groupBy("label").agg(F.sum("code_error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(by_label, "label").select(
+        "vec_id", code.alias("code"), F.col("code_error").alias("error"), "label_error",
+        F.lit(books.digest).alias("codebooks_sha256"))

@@ -38,7 +38,7 @@ def card_portfolios(inputs: Inputs) -> DataFrame:
     return of_class(inputs.portfolios, "creditcard")
 
 
-@stage
+@stage(store=False)
 def card_drivers(inputs: Inputs) -> DataFrame:
     pf = card_portfolios(inputs)
     return drivers_on_months(inputs.driver_cells, pf, "other_inputs", CARD_DRIVERS).transform(

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from budgetry.functions import div
 from budgetry.operators import cards, deposits, fee_products, loans, overdrafts
-from budgetry.operators.tree import node_lookup, selection_names
+from budgetry.operators.tree import node_lookup, selection_names, sum_tree, with_tree_keys
 from budgetry.sources.cells import KEY
-from budgetry.sources.portfolios import by_portfolio, valid_portfolios
+from budgetry.sources.portfolios import by_portfolio
 from budgetry.sources.tables import Inputs, stage
 
 METRICS = ["eop", "adb", "nii", "nfi", "toi", "provision", "disbursement", "total_issued", "total_activated",
@@ -48,10 +48,8 @@ def union_forecasts(forecasts: list[DataFrame]) -> DataFrame:
 @stage(store=False)
 def forecast_portfolios(inputs: Inputs) -> DataFrame:
     """Monthly forecast of every valid portfolio and scenario, with its tree keys and every metric."""
-    catalog = valid_portfolios(inputs.portfolios).select(
-        "portfolio_id", "product_class", "product_key", "subproduct_key")
     union = union_forecasts(class_forecasts(inputs))
-    return union.transform(by_portfolio, catalog).select(
+    return with_tree_keys(union, inputs.portfolios).select(
         *KEY, "product_class", "product_key", "subproduct_key", "t", "month",
         *[F.col(m).cast("double").alias(m) for m in METRICS],
     )
@@ -74,21 +72,8 @@ def rollup_product_tree(forecast: DataFrame, extra_keys: list[str] | None = None
     ``month`` and the metrics; ``extra_keys`` (e.g. scenario, year) are kept.
     """
     extra = list(extra_keys or [])
-    sets = [
-        [*extra, "month"],
-        [*extra, "month", "product_class"],
-        [*extra, "month", "product_key"],
-        [*extra, "month", "subproduct_key"],
-    ]
-    g = forecast.groupingSets(sets, *extra, "month", "product_class", "product_key", "subproduct_key").agg(
-        *[F.sum(m).alias(m) for m in METRICS],
-        F.grouping("product_class").alias("_gc"), F.grouping("product_key").alias("_gp"),
-        F.grouping("subproduct_key").alias("_gs"),
-    )
-    level = (F.when(F.col("_gc") == 0, F.lit("class")).when(F.col("_gp") == 0, F.lit("product"))
-             .when(F.col("_gs") == 0, F.lit("subproduct")).otherwise(F.lit("total")))
-    node = F.coalesce("product_class", "product_key", "subproduct_key", F.lit("all"))
-    return g.select(*extra, level.alias("level"), node.alias("node"), "month", *METRICS)
+    tree = sum_tree(forecast, [*extra, "month"], METRICS)
+    return tree.select(*extra, "level", "node", "month", *METRICS)
 
 
 def add_ratios(tree: DataFrame) -> DataFrame:
@@ -113,7 +98,11 @@ def add_monthly_ratios(tree: DataFrame) -> DataFrame:
 
 
 def consolidated_budget(inputs: Inputs, year: int | None = None) -> DataFrame:
-    """The budget tree of every scenario: each node's monthly sums and ratios for one calendar year."""
+    """The budget tree of every scenario: each node's monthly sums and ratios for one calendar year.
+
+    Plans are forecast up to that year's end only.
+    """
+    inputs = inputs if year is None else inputs.until(year)
     return add_ratios(rollup_product_tree(keep_year(forecast_portfolios(inputs), year), ["scenario"]))
 
 
@@ -162,9 +151,12 @@ def answer_report_requests(inputs: Inputs, requests: DataFrame) -> DataFrame:
 def scenario_comparison(forecast: DataFrame) -> DataFrame:
     """Per portfolio, month and non-base scenario: scenario minus base for balances, income and provision."""
     cols = ["eop", "adb", "nii", "nfi", "toi", "provision"]
-    base = forecast.where(F.col("scenario") == BASE).select(
-        "portfolio_id", "t", *[F.col(c).alias(f"base_{c}") for c in cols])
     other = forecast.where(F.col("scenario") != BASE)
+    base = (
+        forecast.where(F.col("scenario") == BASE)
+        .join(other.select("portfolio_id").distinct(), "portfolio_id", "left_semi")  # few portfolios have another scenario
+        .select("portfolio_id", "t", *[F.col(c).alias(f"base_{c}") for c in cols])
+    )
     return other.transform(by_portfolio, base, on=("portfolio_id", "t")).select(
         "portfolio_id", "scenario", "t", "month",
         *[(F.col(c) - F.col(f"base_{c}")).alias(f"{c}_change") for c in cols],

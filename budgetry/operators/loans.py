@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from budgetry.functions import GOOD_BANK, LOAN_BUCKETS, acc, div, fold_months, let, member_array, pivot_max, z
-from budgetry.operators.migration import opening_vectors, rate_matrix
+from budgetry.operators.migration import forecast_rates, opening_vectors
 from budgetry.operators.provision import provision_charge, risk_rate_arrays
 from budgetry.sources.cells import KEY, drivers_on_months, member_values
 from budgetry.sources.portfolios import by_portfolio, of_class
@@ -48,15 +48,18 @@ def loan_portfolios(inputs: Inputs) -> DataFrame:
 
 
 @stage
-def loan_drivers(inputs: Inputs, book: str = "new") -> DataFrame:
-    """Drivers of one book on dense months (history included), missing and blank as 0.
+def book_drivers(inputs: Inputs) -> DataFrame:
+    """Drivers of both books on dense months (history included), missing and blank as 0.
 
     Adds ``cum_disbursement`` (running sum from the first supplied month),
     ``prev_disbursement`` (disbursement of t - 1) and ``payment_rule``.
     """
     pf = loan_portfolios(inputs)
-    d = drivers_on_months(inputs.driver_cells, pf, f"other_inputs_{book}", LOAN_DRIVERS)
-    w = Window.partitionBy(*KEY).orderBy("t")
+    sheets = [f"other_inputs_{b}" for b in BOOKS]
+    cells = inputs.driver_cells.where(F.col("sheet").isin(*sheets)).withColumns({
+        "book": F.substring_index("sheet", "_", -1), "sheet": F.lit("other_inputs")})
+    d = drivers_on_months(cells, pf, "other_inputs", LOAN_DRIVERS, BOOK_KEY)
+    w = Window.partitionBy(*BOOK_KEY).orderBy("t")
     return (
         d.withColumn("cum_disbursement", F.sum("disbursement").over(w.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("prev_disbursement", F.coalesce(F.lag("disbursement").over(w), F.lit(0.0)))
@@ -66,6 +69,11 @@ def loan_drivers(inputs: Inputs, book: str = "new") -> DataFrame:
     )
 
 
+def loan_drivers(inputs: Inputs, book: str = "new") -> DataFrame:
+    """One book's rows of ``book_drivers``."""
+    return book_drivers(inputs).where(F.col("book") == book).drop("book")
+
+
 def cumulative_disbursement(inputs: Inputs) -> DataFrame:
     """Running total of new-book disbursement over the supplied months, history included."""
     pf = loan_portfolios(inputs)
@@ -377,23 +385,20 @@ def _loan_month(s, x, ep, out, inn, opening_prepayment: bool) -> Column:
         lambda due_v: let(prepayment(due_v), lambda prepay_v: rest(adj, due_v, prepay_v))))
 
 
-def _loan_fold_inputs(inputs: Inputs, book: str, opening_prepayment: bool = False) -> DataFrame:
-    opening = _opening(inputs, -1).where(F.col("book") == book).select("portfolio_id", "open_1")
-    months = _forecast_months(loan_drivers(inputs, book)).transform(by_portfolio, opening, "left")
-    rates = rate_matrix(inputs).where(F.col("product_class") == "loan").select(*KEY, "t", "rates")
+def _loan_fold_inputs(inputs: Inputs, opening_prepayment: bool = False) -> DataFrame:
+    months = _forecast_months(book_drivers(inputs)).transform(
+        by_portfolio, _opening(inputs, -1), "left", ("portfolio_id", "book"))
+    rates = forecast_rates(inputs, "loan")
     paid_off = member_array(member_values(inputs.member_rates, loan_portfolios(inputs), "paid_off_rate"),
                             [*KEY, "t"], "member", "value", LOAN_BUCKETS, "po")
-    if book == "new":
-        principal = earlier_principal_schedule(inputs) if opening_prepayment else principal_schedule(inputs)
-        months = months.join(principal, [*KEY, "t"], "left")
-    else:
-        months = months.withColumn("principal", F.lit(0.0))
+    principal = earlier_principal_schedule(inputs) if opening_prepayment else principal_schedule(inputs)
+    months = months.join(principal.withColumn("book", F.lit("new")), [*BOOK_KEY, "t"], "left")
     zeros64 = F.array_repeat(F.lit(0.0), NB * NB)
     zeros8 = F.array_repeat(F.lit(0.0), NB)
     return (
         months.join(rates, [*KEY, "t"], "left").join(paid_off, [*KEY, "t"], "left")
         .select(
-            *KEY, F.lit(book).alias("book"), "t", "month", "days", "disbursement", "open_1",
+            *BOOK_KEY, "t", "month", "days", "disbursement", "open_1",
             F.coalesce("rates", zeros64).alias("rates"), F.coalesce("po", zeros8).alias("po"),
             F.col("disbursement").alias("D"), (F.col("newsale_to_bb_rate") * F.col("disbursement")).alias("nbb"),
             "tenor", F.col("system_payment_forecast").alias("spf"),
@@ -408,14 +413,14 @@ def _opening(inputs: Inputs, t: int) -> DataFrame:
 
 
 @stage
-def loan_bucket_fold(inputs: Inputs, book: str, opening_prepayment: bool = False) -> DataFrame:
-    """Balances and movements of one book per (portfolio, scenario, book, t >= 0).
+def loan_bucket_fold(inputs: Inputs, opening_prepayment: bool = False) -> DataFrame:
+    """Balances and movements per (portfolio, scenario, book, t >= 0).
 
     Columns: E, Eprev, out, inn, p (arrays over the 8 buckets in sheet
     order), adj, prepay, due, plus the month's inputs.  Buckets outside the
     good bank take their opening balance in month 0 only and carry 0 after.
     """
-    x = _loan_fold_inputs(inputs, book, opening_prepayment)
+    x = _loan_fold_inputs(inputs, opening_prepayment)
     zeros8 = F.array_repeat(F.lit(0.0), NB)
     seed = {
         "E": F.first(F.coalesce("open_1", zeros8)).cast("array<double>"),
@@ -430,9 +435,7 @@ def loan_bucket_fold(inputs: Inputs, book: str, opening_prepayment: bool = False
 
 def loan_bucket_balances(inputs: Inputs) -> DataFrame:
     """Month-end balance per bucket and book; buckets outside the good bank are NULL after month 0."""
-    books = [loan_bucket_fold(inputs, b) for b in BOOKS]
-    df = books[0].unionByName(books[1])
-    return df.select(
+    return loan_bucket_fold(inputs).select(
         *BOOK_KEY, "t",
         F.inline(F.array(*[
             F.struct(F.lit(b).alias("bucket"), F.lit(i).alias("ord"),
@@ -482,27 +485,25 @@ def with_movements(fold: DataFrame) -> DataFrame:
 
 def loan_balance_movements(inputs: Inputs) -> DataFrame:
     """Per book-month: the parts of the balance that stay current, move overdue, cure or go to the bad bank."""
-    df = with_movements(loan_bucket_fold(inputs, "new").unionByName(loan_bucket_fold(inputs, "old")))
-    return df.select(*BOOK_KEY, "t", "n0_n0", "n0_ovd", "ovd_paid", "upflow", "ovd_n0", "to_bb", "newsale", "eop")
+    return with_movements(loan_bucket_fold(inputs)).select(*BOOK_KEY, "t", "n0_n0", "n0_ovd", "ovd_paid", "upflow", "ovd_n0", "to_bb", "newsale", "eop")
 
 
 def loan_average_balance(inputs: Inputs) -> DataFrame:
-    df = with_movements(loan_bucket_fold(inputs, "new").unionByName(loan_bucket_fold(inputs, "old")))
-    return df.select(*BOOK_KEY, "t", "n0_n0", "n0_ovd", "ovd_paid", "ovd_n0", "bb", "newsale", "adb")
+    return with_movements(loan_bucket_fold(inputs)).select(*BOOK_KEY, "t", "n0_n0", "n0_ovd", "ovd_paid", "ovd_n0", "bb", "newsale", "adb")
 
 
-def _book_rates(inputs: Inputs, moves: DataFrame, book: str) -> DataFrame:
+def _book_rates(inputs: Inputs, moves: DataFrame) -> DataFrame:
     """Adds the customer yield ``y`` and funding rate ``f`` of the n0 balance, and y_new / f_new.
 
     Old book: the sheet's old-book rates.  New book: y[0] = 0 and
     y = (sum_GB to_n0[t-1]·(y[t-1] + y_step) + n_n0[t-1]·y_new[t-1]) / (E[B0] + E[B1A])[t-1],
     likewise f; a zero denominator gives NULL from then on.
     """
-    if book == "old":
-        return moves.withColumns({
-            "y": F.col("cii_rate_n0_n0_oldbook"), "f": F.col("ftp_rate_n0_n0_oldbook"),
-            "y_new": F.lit(0.0), "f_new": F.lit(0.0),
-        })
+    old = moves.where(F.col("book") == "old").withColumns({
+        "y": F.col("cii_rate_n0_n0_oldbook"), "f": F.col("ftp_rate_n0_n0_oldbook"),
+        "y_new": F.lit(0.0), "f_new": F.lit(0.0),
+    })
+    moves = moves.where(F.col("book") == "new")
     rates = _new_sale_rates(inputs).join(_promo_repricing(inputs), [*KEY, "t"])
     m = moves.join(rates, [*KEY, "t"], "left")
     w = Window.partitionBy(*BOOK_KEY).orderBy("t")
@@ -521,20 +522,19 @@ def _book_rates(inputs: Inputs, moves: DataFrame, book: str) -> DataFrame:
             F.when(first, F.lit(0.0)).otherwise(x["_a"] * s["f"] + x["_bf"]).alias("f"),
         )
 
-    return fold_months(m, BOOK_KEY, {"y": F.lit(0.0), "f": F.lit(0.0)}, step).drop("_a", "_by", "_bf")
+    new = fold_months(m, BOOK_KEY, {"y": F.lit(0.0), "f": F.lit(0.0)}, step).drop("_a", "_by", "_bf")
+    return new.unionByName(old, allowMissingColumns=True)
 
 
 @stage
-def loan_book_income(inputs: Inputs, book: str, opening_prepayment: bool = False) -> DataFrame:
-    """Movements, rates, customer interest, funding cost and income of one book per month."""
-    drivers = loan_drivers(inputs, book)
-    fold = loan_bucket_fold(inputs, book, opening_prepayment)
-    extra = drivers.select(*KEY, "t", *[c for c in LOAN_DRIVERS if c not in ("disbursement", "tenor")],
-                           "prev_disbursement")
-    moves = with_movements(fold).join(extra, [*KEY, "t"])
-    m = _book_rates(inputs, moves, book)
+def loan_book_income(inputs: Inputs, opening_prepayment: bool = False) -> DataFrame:
+    """Movements, rates, customer interest, funding cost and income of each book per month."""
+    extra = book_drivers(inputs).select(
+        *BOOK_KEY, "t", *[c for c in LOAN_DRIVERS if c not in ("disbursement", "tenor")], "prev_disbursement")
+    moves = with_movements(loan_bucket_fold(inputs, opening_prepayment)).drop("rates", "po", "Eprev", "out", "inn", "p")
+    m = _book_rates(inputs, moves.join(extra, [*BOOK_KEY, "t"]))
     days = F.col("days")
-    is_new = F.lit(book == "new")
+    is_new = F.col("book") == "new"
     cii = (
         acc("n0_n0", "y", days) + acc("n0_ovd", "cii_rate_n0_ovd", days)
         + F.when(is_new, acc("newsale", "y_new", days)).otherwise(F.lit(0.0))
@@ -559,16 +559,18 @@ def loan_book_income(inputs: Inputs, book: str, opening_prepayment: bool = False
     )
 
 
-def loan_book_provision(inputs: Inputs, income: DataFrame, book: str) -> DataFrame:
-    """Provision charge per book-month from good-bank balances and bad-bank transfers."""
+@stage(store=False)
+def loan_provision(inputs: Inputs, opening_prepayment: bool = False) -> DataFrame:
+    """Provision stock (good-bank array) and charge of each book per month, from good-bank balances
+    and bad-bank transfers."""
+    income = loan_book_income(inputs, opening_prepayment)
     gb = [IDX[b] for b in GOOD_BANK]
     months = income.select(*BOOK_KEY, "t", F.array(*[_arr_at(F.col("E"), i) for i in gb]).alias("gb"), "to_bb")
     history = (
         income.where(F.col("t") == 0).select(*BOOK_KEY, "open_1")
-        .transform(by_portfolio, _opening(inputs, -2).where(F.col("book") == book).select("portfolio_id", "open_2"),
-                   "left")
-        .join(loan_drivers(inputs, book).where(F.col("t") == -1)
-              .select(*KEY, F.col("enr_to_bb_historical").alias("hist_bb")), KEY, "left")
+        .transform(by_portfolio, _opening(inputs, -2), "left", ("portfolio_id", "book"))
+        .join(book_drivers(inputs).where(F.col("t") == -1)
+              .select(*BOOK_KEY, F.col("enr_to_bb_historical").alias("hist_bb")), BOOK_KEY, "left")
     )
     zeros = F.array_repeat(F.lit(0.0), NB)
     seeds = history.select(
@@ -582,25 +584,14 @@ def loan_book_provision(inputs: Inputs, income: DataFrame, book: str) -> DataFra
     return provision_charge(months.unionByName(seeds), q, BOOK_KEY)
 
 
-@stage(store=False)
-def loan_provision(inputs: Inputs, opening_prepayment: bool = False) -> DataFrame:
-    """Provision stock (good-bank array) and charge of both books per month."""
-    books = [loan_book_provision(inputs, loan_book_income(inputs, b, opening_prepayment), b) for b in BOOKS]
-    return books[0].unionByName(books[1])
-
-
 def loan_book_forecast(inputs: Inputs, opening_prepayment: bool = False) -> DataFrame:
     """Monthly forecast of each loan book: eop, adb, nii, nfi, toi, provision, disbursement."""
-    out = []
-    prov = loan_provision(inputs, opening_prepayment)
-    for book in BOOKS:
-        income = loan_book_income(inputs, book, opening_prepayment)
-        out.append(
-            income.join(prov, [*BOOK_KEY, "t"], "left")
-            .select(*BOOK_KEY, "t", "month", "eop", "adb", "nii", "nfi", "toi", "provision",
-                    F.col("D").alias("disbursement"))
-        )
-    return out[0].unionByName(out[1])
+    return (
+        loan_book_income(inputs, opening_prepayment)
+        .join(loan_provision(inputs, opening_prepayment), [*BOOK_KEY, "t"], "left")
+        .select(*BOOK_KEY, "t", "month", "eop", "adb", "nii", "nfi", "toi", "provision",
+                F.col("D").alias("disbursement"))
+    )
 
 
 LOAN_METRICS = ["eop", "adb", "nii", "nfi", "toi", "provision", "disbursement"]
@@ -622,34 +613,29 @@ def loan_opening_balance_prepayment(inputs: Inputs) -> DataFrame:
     return loan_forecast(inputs, opening_prepayment=True)
 
 
-def _both_books(inputs: Inputs) -> DataFrame:
-    return loan_book_income(inputs, "new").unionByName(loan_book_income(inputs, "old"), allowMissingColumns=True)
-
-
 def loan_book_rates(inputs: Inputs) -> DataFrame:
     """New-book customer yield ``y`` and funding rate ``f`` per month, with the new-sale rates and
     repricing steps they blend."""
-    return loan_book_income(inputs, "new").select(*KEY, "t", "y", "f", "y_new", "f_new", "y_step", "f_step")
+    return loan_book_income(inputs).where(F.col("book") == "new").select(
+        *KEY, "t", "y", "f", "y_new", "f_new", "y_step", "f_step")
 
 
 def loan_interest_income(inputs: Inputs) -> DataFrame:
     """Customer interest of each book per month (actual/360)."""
-    return _both_books(inputs).select(*BOOK_KEY, "t", "cii")
+    return loan_book_income(inputs).select(*BOOK_KEY, "t", "cii")
 
 
 def loan_funding_cost(inputs: Inputs) -> DataFrame:
     """Funds-transfer-pricing cost of each book per month (actual/360; negative rates are a cost)."""
-    return _both_books(inputs).select(*BOOK_KEY, "t", "ftp")
+    return loan_book_income(inputs).select(*BOOK_KEY, "t", "ftp")
 
 
 def loan_income(inputs: Inputs) -> DataFrame:
     """Net interest, net fee and total operating income of each book per month."""
-    return _both_books(inputs).select(*BOOK_KEY, "t", "cii", "ftp", "prepay", "nii", "nfi", "toi")
+    return loan_book_income(inputs).select(*BOOK_KEY, "t", "cii", "ftp", "prepay", "nii", "nfi", "toi")
 
 
 def loan_bad_bank_transfer(inputs: Inputs) -> DataFrame:
     """Balance leaving the good bank per book and month, with the sheet's history at t = -1."""
-    hist = [loan_drivers(inputs, b).where(F.col("t") == -1)
-            .select(*KEY, F.lit(b).alias("book"), "t", F.col("enr_to_bb_historical").alias("to_bb"))
-            for b in BOOKS]
-    return _both_books(inputs).select(*BOOK_KEY, "t", "to_bb").unionByName(hist[0]).unionByName(hist[1])
+    hist = book_drivers(inputs).where(F.col("t") == -1).select(*BOOK_KEY, "t", F.col("enr_to_bb_historical").alias("to_bb"))
+    return loan_book_income(inputs).select(*BOOK_KEY, "t", "to_bb").unionByName(hist)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from budgetry.functions import CARD_GOOD_BANK, GOOD_BANK, LOAN_BUCKETS, z
 from budgetry.sources.cells import KEY, opening_balance_seeds
 from budgetry.sources.portfolios import by_portfolio, of_class
-from budgetry.sources.tables import Inputs, stage
+from budgetry.sources.tables import Inputs
 
 PAIRS = [(a, b) for a in LOAN_BUCKETS for b in LOAN_BUCKETS]
 
@@ -31,33 +31,28 @@ def migration_portfolios(inputs: Inputs) -> DataFrame:
     )
 
 
-def rate_matrix(inputs: Inputs, months=None) -> DataFrame:
-    if months is None:
-        return _all_rates(inputs)
-    return _rate_matrix(inputs, months)
-
+def forecast_rates(inputs: Inputs, *classes: str) -> DataFrame:
+    """``rate_matrix`` of some classes, for the months that their portfolios forecast."""
+    pf = migration_portfolios(inputs).where(F.col("product_class").isin(*classes))
+    return _matrices(inputs.flow_rates.where(F.col("t") >= 0).transform(
+        by_portfolio, pf.select("portfolio_id", "sign", "num_months")).where(F.col("t") < F.col("num_months")))
 
-@stage
-def _all_rates(inputs: Inputs) -> DataFrame:
-    return _rate_matrix(inputs, None)
 
-
-def _rate_matrix(inputs: Inputs, months=None) -> DataFrame:
+def rate_matrix(inputs: Inputs, months=None) -> DataFrame:
     """One row per (portfolio_id, scenario, t) present in flow_rates with ``rates``: the 64
     model-signed rates in from-major bucket order (absent or blank as 0).
 
     ``months`` optionally restricts ``t`` (a Column predicate), pushed to the scan.
     """
-    pf = migration_portfolios(inputs).select("portfolio_id", "sign", "product_class")
     rows = inputs.flow_rates if months is None else inputs.flow_rates.where(months)
+    return _matrices(rows.transform(by_portfolio, migration_portfolios(inputs).select("portfolio_id", "sign")))
+
+
+def _matrices(rows: DataFrame) -> DataFrame:
     terms = ", ".join(
         f"coalesce(max(CASE WHEN from_bucket = '{a}' AND to_bucket = '{b}' THEN rate END), 0D)" for a, b in PAIRS)
-    wide = (
-        rows.transform(by_portfolio, pf)
-        .groupBy(*KEY, "t").agg(F.expr(f"array({terms})").alias("sheet_rates"), F.first("sign").alias("sign"),
-                                F.first("product_class").alias("product_class"))
-    )
-    return wide.selectExpr(*KEY, "t", "product_class", "transform(sheet_rates, r -> r * sign) AS rates")
+    wide = rows.groupBy(*KEY, "t").agg(F.expr(f"array({terms})").alias("sheet_rates"), F.first("sign").alias("sign"))
+    return wide.selectExpr(*KEY, "t", "transform(sheet_rates, r -> r * sign) AS rates")
 
 
 def transition_rates(inputs: Inputs) -> DataFrame:

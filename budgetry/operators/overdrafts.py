@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from budgetry.functions import GOOD_BANK, LOAN_BUCKETS, acc, div, fold_months, let, member_array, z
 from budgetry.operators.loans import _inflows, _outflows, new_sale_rates
-from budgetry.operators.migration import portfolio_opening, rate_matrix
+from budgetry.operators.migration import forecast_rates, portfolio_opening
 from budgetry.operators.provision import provision_charge, risk_rate_arrays
 from budgetry.sources.cells import KEY, drivers_on_months, member_values
 from budgetry.sources.portfolios import by_portfolio, of_class
@@ -33,7 +33,7 @@ def overdraft_portfolios(inputs: Inputs) -> DataFrame:
     return of_class(inputs.portfolios, "overdraft")
 
 
-@stage
+@stage(store=False)
 def overdraft_drivers(inputs: Inputs) -> DataFrame:
     """Drivers on dense months (history included), missing and blank as 0, plus ``adb_factor``:
     2 where blank or missing, as supplied otherwise."""
@@ -112,7 +112,7 @@ def overdraft_fold(inputs: Inputs) -> DataFrame:
     """Bucket balances ``E`` (8 buckets, new_sale always 0) and inflows ``inn`` per key and month t >= 0."""
     d = overdraft_drivers(inputs)
     months = d.where((F.col("t") >= 0) & (F.col("t") < F.col("num_months")))
-    rates = rate_matrix(inputs).where(F.col("product_class") == "overdraft").select(*KEY, "t", "rates")
+    rates = forecast_rates(inputs, "overdraft")
     opening = (portfolio_opening(inputs, -1).join(overdraft_portfolios(inputs).select("portfolio_id"), "portfolio_id",
                                                   "left_semi")
                .select("portfolio_id", F.col("opening").alias("open_1")))
@@ -131,7 +131,7 @@ def overdraft_fold(inputs: Inputs) -> DataFrame:
         "E": F.first(F.coalesce("open_1", zeros)).cast("array<double>"),
         "inn": F.first(zeros).cast("array<double>"),
     }
-    return fold_months(x, KEY, seed, _step).drop("rates", "p", "g")
+    return fold_months(x, KEY, seed, _step).drop("p", "g")
 
 
 def overdraft_bucket_balances(inputs: Inputs) -> DataFrame:

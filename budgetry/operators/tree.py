@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from budgetry.sources.portfolios import valid_portfolios
+from budgetry.sources.portfolios import by_portfolio, valid_portfolios
 
 LEVELS = [("class", "product_class"), ("product", "product_key"), ("subproduct", "subproduct_key")]
 
@@ -18,6 +18,27 @@ TOTAL_NAMES = ["all", "allproducts"]
 EVERYTHING_NAME = "showmeeverything"
 
 
+def sum_tree(rows: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+    """Sums of the given columns for the total and every class, product and subproduct node.
+
+    ``rows`` carry ``product_class``, ``product_key`` and ``subproduct_key``.
+    Each level is summed independently, in one aggregate.  Columns: the
+    keys, ``level`` (total, class, product, subproduct), ``node``, the sums;
+    a sum without any value is NULL.
+    """
+    columns = [c for _, c in LEVELS]
+    grouped = rows.groupingSets([keys, *([*keys, c] for c in columns)], *keys, *columns).agg(
+        *[F.sum(s).alias(s) for s in sums], *[F.grouping(c).alias(f"_{level}") for level, c in LEVELS])
+    level = F.coalesce(*[F.when(F.col(f"_{level}") == 0, F.lit(level)) for level, _ in LEVELS], F.lit("total"))
+    return grouped.select(*keys, level.alias("level"), F.coalesce(*columns, F.lit("all")).alias("node"), *sums)
+
+
+def with_tree_keys(rows: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Rows by portfolio and scenario with their portfolio's tree keys; rows of invalid portfolios drop out."""
+    catalog = valid_portfolios(portfolios).select("portfolio_id", *[c for _, c in LEVELS])
+    return rows.transform(by_portfolio, catalog)
+
+
 def tree_members(portfolios: DataFrame) -> DataFrame:
     """(portfolio_id, level, node) for the class, product and subproduct node of each valid portfolio."""
     valid = valid_portfolios(portfolios)

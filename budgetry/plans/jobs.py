@@ -4,11 +4,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from budgetry.operators import (
-    cards, consolidate, credit, deposits, fee_products, loans, migration, overdrafts, provision, timeline, tree,
+    cards, consolidate, credit, deposits, fee_products, loans, migration, movements, overdrafts, provision, timeline, tree,
+    what_if,
 )
 from budgetry.session import work_dir
 from budgetry.sources import cells, portfolios, sinks, validation
@@ -23,6 +25,15 @@ def _inputs(spark: SparkSession, folder: str) -> Inputs:
     return Inputs.read(spark, folder)
 
 
+def job(operator: Callable[[Inputs], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that applies an operator to a folder's input tables."""
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        return operator(_inputs(spark, folder))
+
+    run.__doc__ = operator.__doc__
+    return run
+
+
 # ---------------------------------------------------------------- catalog, calendar, cleaning
 
 def month_spine(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,8 +51,7 @@ def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/quarantine")
 
 
-def driver_month_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.driver_month_coverage(_inputs(spark, folder))
+driver_month_coverage = job(validation.driver_month_coverage)
 
 
 def clean_driver_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,8 +67,7 @@ def opening_balance_seeds(spark: SparkSession, folder: str) -> DataFrame:
         "portfolio_id", "book", "bucket", "t", "ord", "balance")
 
 
-def good_bank_opening_balance(spark: SparkSession, folder: str) -> DataFrame:
-    return migration.good_bank_opening_balance(_inputs(spark, folder))
+good_bank_opening_balance = job(migration.good_bank_opening_balance)
 
 
 def product_tree_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,36 +80,14 @@ def select_nodes(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- deposits, investments, insurance
 
-def deposit_driver_table(spark: SparkSession, folder: str) -> DataFrame:
-    return deposits.deposit_driver_table(_inputs(spark, folder))
-
-
-def deposit_balance_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    return deposits.deposit_balance_by_type(_inputs(spark, folder))
-
-
-def deposit_balances(spark: SparkSession, folder: str) -> DataFrame:
-    return deposits.deposit_balances(_inputs(spark, folder))
-
-
-def deposit_net_interest(spark: SparkSession, folder: str) -> DataFrame:
-    return deposits.deposit_net_interest(_inputs(spark, folder))
-
-
-def deposit_fees(spark: SparkSession, folder: str) -> DataFrame:
-    return deposits.deposit_fees(_inputs(spark, folder))
-
-
-def deposit_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return deposits.deposit_forecast(_inputs(spark, folder))
-
-
-def deposit_eop_change(spark: SparkSession, folder: str) -> DataFrame:
-    return deposits.deposit_eop_change(_inputs(spark, folder))
-
-
-def closing_deposit_balance(spark: SparkSession, folder: str) -> DataFrame:
-    return deposits.closing_deposit_balance(_inputs(spark, folder))
+deposit_driver_table = job(deposits.deposit_driver_table)
+deposit_balance_by_type = job(deposits.deposit_balance_by_type)
+deposit_balances = job(deposits.deposit_balances)
+deposit_net_interest = job(deposits.deposit_net_interest)
+deposit_fees = job(deposits.deposit_fees)
+deposit_forecast = job(deposits.deposit_forecast)
+deposit_eop_change = job(deposits.deposit_eop_change)
+closing_deposit_balance = job(deposits.closing_deposit_balance)
 
 
 def investment_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,164 +100,59 @@ def insurance_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- migration and provision
 
-def transition_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return migration.transition_rates(_inputs(spark, folder))
-
-
-def first_month_flows(spark: SparkSession, folder: str) -> DataFrame:
-    return migration.first_month_flows(_inputs(spark, folder))
-
-
-def bucket_flow_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return migration.bucket_flow_totals(_inputs(spark, folder))
-
-
-def migration_rate_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return migration.migration_rate_checks(_inputs(spark, folder))
-
-
-def trailing_netflow_mean(spark: SparkSession, folder: str) -> DataFrame:
-    return provision.trailing_netflow_mean(_inputs(spark, folder))
-
-
-def default_probability(spark: SparkSession, folder: str) -> DataFrame:
-    return provision.default_probability(_inputs(spark, folder))
-
-
-def loss_given_default(spark: SparkSession, folder: str) -> DataFrame:
-    return provision.loss_given_default(_inputs(spark, folder))
-
-
-def provision_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return provision.provision_rates(_inputs(spark, folder))
-
-
-def risk_bucket_provision_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return provision.risk_bucket_provision_rates(_inputs(spark, folder))
+transition_rates = job(migration.transition_rates)
+first_month_flows = job(migration.first_month_flows)
+bucket_flow_totals = job(migration.bucket_flow_totals)
+migration_rate_checks = job(migration.migration_rate_checks)
+trailing_netflow_mean = job(provision.trailing_netflow_mean)
+default_probability = job(provision.default_probability)
+loss_given_default = job(provision.loss_given_default)
+provision_rates = job(provision.provision_rates)
+risk_bucket_provision_rates = job(provision.risk_bucket_provision_rates)
 
 
 # ---------------------------------------------------------------- loans
 
-def cumulative_disbursement(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.cumulative_disbursement(_inputs(spark, folder))
-
-
-def loan_new_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.loan_new_sales(_inputs(spark, folder))
-
-
-def loan_equal_principal(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.loan_equal_principal(_inputs(spark, folder))
-
-
-def loan_annuity_principal(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.loan_annuity_principal(_inputs(spark, folder))
-
-
-def loan_bullet_principal(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.loan_bullet_principal(_inputs(spark, folder))
-
-
-def loan_periodic_rate_annuity(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.loan_periodic_rate_annuity(_inputs(spark, folder))
-
-
-def loan_promo_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.loan_promo_sales(_inputs(spark, folder))
-
-
-def loan_new_sale_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.loan_new_sale_rates(_inputs(spark, folder))
-
-
-def loan_promo_repricing(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.loan_promo_repricing(_inputs(spark, folder))
-
-
-def loan_bucket_balances(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.loan_bucket_balances(_inputs(spark, folder))
-
-
-def loan_balance_movements(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.loan_balance_movements(_inputs(spark, folder))
-
-
-def loan_average_balance(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.loan_average_balance(_inputs(spark, folder))
-
-
-def loan_book_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.loan_book_forecast(_inputs(spark, folder))
-
-
-def loan_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.loan_forecast(_inputs(spark, folder))
-
-
-def loan_opening_balance_prepayment(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.loan_opening_balance_prepayment(_inputs(spark, folder))
+cumulative_disbursement = job(loans.cumulative_disbursement)
+loan_new_sales = job(loans.loan_new_sales)
+loan_equal_principal = job(loans.loan_equal_principal)
+loan_annuity_principal = job(loans.loan_annuity_principal)
+loan_bullet_principal = job(loans.loan_bullet_principal)
+loan_periodic_rate_annuity = job(loans.loan_periodic_rate_annuity)
+loan_promo_sales = job(loans.loan_promo_sales)
+loan_new_sale_rates = job(loans.loan_new_sale_rates)
+loan_promo_repricing = job(loans.loan_promo_repricing)
+loan_bucket_balances = job(loans.loan_bucket_balances)
+loan_balance_movements = job(loans.loan_balance_movements)
+loan_average_balance = job(loans.loan_average_balance)
+loan_book_forecast = job(loans.loan_book_forecast)
+loan_forecast = job(loans.loan_forecast)
+loan_opening_balance_prepayment = job(loans.loan_opening_balance_prepayment)
 
 
 # ---------------------------------------------------------------- overdrafts
 
-def overdraft_new_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return overdrafts.overdraft_new_sales(_inputs(spark, folder))
-
-
-def overdraft_netted_new_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return overdrafts.overdraft_netted_new_sales(_inputs(spark, folder))
-
-
-def overdraft_bucket_balances(spark: SparkSession, folder: str) -> DataFrame:
-    return overdrafts.overdraft_bucket_balances(_inputs(spark, folder))
-
-
-def overdraft_income(spark: SparkSession, folder: str) -> DataFrame:
-    return overdrafts.overdraft_income(_inputs(spark, folder))
-
-
-def overdraft_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return overdrafts.overdraft_forecast(_inputs(spark, folder))
+overdraft_new_sales = job(overdrafts.overdraft_new_sales)
+overdraft_netted_new_sales = job(overdrafts.overdraft_netted_new_sales)
+overdraft_bucket_balances = job(overdrafts.overdraft_bucket_balances)
+overdraft_income = job(overdrafts.overdraft_income)
+overdraft_forecast = job(overdrafts.overdraft_forecast)
 
 
 # ---------------------------------------------------------------- cards
 
-def card_stock(spark: SparkSession, folder: str) -> DataFrame:
-    return cards.card_stock(_inputs(spark, folder))
-
-
-def card_spend(spark: SparkSession, folder: str) -> DataFrame:
-    return cards.card_spend(_inputs(spark, folder))
-
-
-def card_instalment_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return cards.card_instalment_sales(_inputs(spark, folder))
-
-
-def card_instalment_balances(spark: SparkSession, folder: str) -> DataFrame:
-    return cards.card_instalment_balances(_inputs(spark, folder))
-
-
-def card_fees_from_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return cards.card_fees_from_mix(_inputs(spark, folder))
-
-
-def card_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return cards.card_forecast(_inputs(spark, folder))
-
-
-def card_revolving_only(spark: SparkSession, folder: str) -> DataFrame:
-    return cards.card_revolving_only(_inputs(spark, folder))
+card_stock = job(cards.card_stock)
+card_spend = job(cards.card_spend)
+card_instalment_sales = job(cards.card_instalment_sales)
+card_instalment_balances = job(cards.card_instalment_balances)
+card_fees_from_mix = job(cards.card_fees_from_mix)
+card_forecast = job(cards.card_forecast)
+card_revolving_only = job(cards.card_revolving_only)
 
 
 # ---------------------------------------------------------------- consolidation and reports
 
-def _forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return consolidate.forecast_portfolios(_inputs(spark, folder))
-
-
-def forecast_portfolios(spark: SparkSession, folder: str) -> DataFrame:
-    return _forecast(spark, folder)
+forecast_portfolios = job(consolidate.forecast_portfolios)
 
 
 def union_forecasts(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,20 +161,20 @@ def union_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sum_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts summed by scenario, class and calendar month."""
-    return consolidate.sum_forecasts(_forecast(spark, folder), ["scenario", "product_class"])
+    return consolidate.sum_forecasts(forecast_portfolios(spark, folder), ["scenario", "product_class"])
 
 
 def rollup_product_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Every scenario's tree sums for all months."""
-    return consolidate.rollup_product_tree(_forecast(spark, folder), ["scenario"])
+    return consolidate.rollup_product_tree(forecast_portfolios(spark, folder), ["scenario"])
 
 
 def add_ratios(spark: SparkSession, folder: str) -> DataFrame:
-    return consolidate.add_ratios(consolidate.rollup_product_tree(_forecast(spark, folder), ["scenario"]))
+    return consolidate.add_ratios(consolidate.rollup_product_tree(forecast_portfolios(spark, folder), ["scenario"]))
 
 
 def add_monthly_ratios(spark: SparkSession, folder: str) -> DataFrame:
-    return consolidate.add_monthly_ratios(consolidate.rollup_product_tree(_forecast(spark, folder), ["scenario"]))
+    return consolidate.add_monthly_ratios(consolidate.rollup_product_tree(forecast_portfolios(spark, folder), ["scenario"]))
 
 
 def consolidated_budget(spark: SparkSession, folder: str, year: int | None = BUDGET_YEAR) -> DataFrame:
@@ -311,12 +193,23 @@ def answer_report_requests(spark: SparkSession, folder: str) -> DataFrame:
     return consolidate.answer_report_requests(_inputs(spark, folder), read_table(spark, folder, "report_requests"))
 
 
-def scenario_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return consolidate.scenario_comparison(_forecast(spark, folder))
+scenario_comparison = job(lambda inputs: consolidate.scenario_comparison(consolidate.forecast_portfolios(inputs)))
+stress_toi_percentiles = job(lambda inputs: consolidate.stress_toi_percentiles(consolidate.forecast_portfolios(inputs)))
+
+
+def assumption_sensitivity(spark: SparkSession, folder: str, year: int = BUDGET_YEAR) -> DataFrame:
+    """How balances, income and provision respond to a tenth more lending, migration or recovery."""
+    return what_if.assumption_sensitivity(_inputs(spark, folder), year)
+
 
+def scenario_attribution(spark: SparkSession, folder: str, year: int = BUDGET_YEAR) -> DataFrame:
+    """Which group of assumptions makes each scenario's budget differ from base."""
+    return what_if.scenario_attribution(_inputs(spark, folder), year)
 
-def stress_toi_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    return consolidate.stress_toi_percentiles(_forecast(spark, folder))
+
+loan_balance_walk = job(movements.loan_balance_walk)
+pooled_migration_matrix = job(movements.pooled_migration_matrix)
+vintage_default_curves = job(movements.vintage_default_curves)
 
 
 # ---------------------------------------------------------------- stored results and streams
@@ -354,52 +247,18 @@ def streaming_request_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- model internals
 
-def loan_book_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.loan_book_rates(_inputs(spark, folder))
-
-
-def loan_interest_income(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.loan_interest_income(_inputs(spark, folder))
-
-
-def loan_funding_cost(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.loan_funding_cost(_inputs(spark, folder))
-
-
-def loan_income(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.loan_income(_inputs(spark, folder))
-
-
-def bad_bank_transfer(spark: SparkSession, folder: str) -> DataFrame:
-    return credit.bad_bank_transfer(_inputs(spark, folder))
-
-
-def provision_stock(spark: SparkSession, folder: str) -> DataFrame:
-    return credit.provision_stock(_inputs(spark, folder))
-
-
-def provision_expense(spark: SparkSession, folder: str) -> DataFrame:
-    return credit.provision_expense(_inputs(spark, folder))
-
-
-def card_current_balance(spark: SparkSession, folder: str) -> DataFrame:
-    return cards.card_current_balance(_inputs(spark, folder))
-
-
-def card_delinquency_ladder(spark: SparkSession, folder: str) -> DataFrame:
-    return cards.card_delinquency_ladder(_inputs(spark, folder))
-
-
-def card_average_balance(spark: SparkSession, folder: str) -> DataFrame:
-    return cards.card_average_balance(_inputs(spark, folder))
-
-
-def card_net_interest(spark: SparkSession, folder: str) -> DataFrame:
-    return cards.card_net_interest(_inputs(spark, folder))
-
-
-def card_fee_income(spark: SparkSession, folder: str) -> DataFrame:
-    return cards.card_fee_income(_inputs(spark, folder))
+loan_book_rates = job(loans.loan_book_rates)
+loan_interest_income = job(loans.loan_interest_income)
+loan_funding_cost = job(loans.loan_funding_cost)
+loan_income = job(loans.loan_income)
+bad_bank_transfer = job(credit.bad_bank_transfer)
+provision_stock = job(credit.provision_stock)
+provision_expense = job(credit.provision_expense)
+card_current_balance = job(cards.card_current_balance)
+card_delinquency_ladder = job(cards.card_delinquency_ladder)
+card_average_balance = job(cards.card_average_balance)
+card_net_interest = job(cards.card_net_interest)
+card_fee_income = job(cards.card_fee_income)
 
 
 def card_net_fees(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,8 +48,9 @@ def driver_table(
     names: Sequence[str],
     blanks_as_zero: bool = True,
     only_named: bool = True,
+    key: Sequence[str] = KEY,
 ) -> DataFrame:
-    """Pivot one sheet's named drivers to columns: one row per portfolio, scenario and month.
+    """Pivot one sheet's named drivers to columns: one row per key (portfolio and scenario) and month.
 
     Only ``portfolios`` (already filtered to a class) are read.  A blank
     cell is 0 when ``blanks_as_zero``; a driver with no row that month is
@@ -66,7 +67,7 @@ def driver_table(
         driver_cells.where(wanted)
         .transform(by_portfolio, portfolios.select("portfolio_id"), "left_semi")
     )
-    return pivot_max(cells, [*KEY, "t"], "driver", value, names)
+    return pivot_max(cells, [*key, "t"], "driver", value, names)
 
 
 def member_values(
@@ -131,7 +132,7 @@ def drivers_on_months(
     Months run from the first supplied month (history included) to the end
     of the horizon, so windows over ``t`` see every month.
     """
-    table = driver_table(driver_cells, portfolios, sheet, names, only_named=False)
+    table = driver_table(driver_cells, portfolios, sheet, names, only_named=False, key=key)
     grid = dense_months(table.select(*key, "t"), portfolios, key)
     return grid.join(table, [*key, "t"], "left").select(
         *key, "t", "month", "days", *[z(n).alias(n) for n in names]

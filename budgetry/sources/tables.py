@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import functools
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from budgetry.sources.portfolios import by_portfolio
@@ -120,6 +121,24 @@ class Inputs:
 
         return Inputs(**{name: kept(getattr(self, name)) for name in self.__dataclass_fields__})
 
+    def until(self, year: int) -> Inputs:
+        """The same inputs with every plan ending in December of ``year`` at the latest.
+
+        No formula looks ahead, so earlier months keep their values.  Plans that start later drop out.
+        """
+        months = (year - F.col("start_year")) * 12 + 13 - F.col("start_month")
+        return replace(self, portfolios=self.portfolios.withColumn(
+            "num_months", F.least("num_months", months.cast("int"))))
+
+    def with_other_provisions(self, member_rates: DataFrame) -> Inputs:
+        """Inputs whose ``member_rates`` differ only in what provisions alone depend on.
+
+        Stored stages (balances, income) are shared; what is not stored is planned anew.
+        """
+        other = replace(self, member_rates=member_rates)
+        other.__dict__["_stored"] = self.__dict__.setdefault("_stored", {})
+        return other
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Store ``df`` as Parquet below the session's checkpoint folder and continue from the stored copy.
@@ -152,7 +171,7 @@ def stage(fn=None, *, store: bool = True):
         @functools.wraps(f)
         def wrapper(inputs, *args, **kwargs):
             key = (f.__module__, f.__qualname__, args, tuple(sorted(kwargs.items())))
-            stages = inputs.__dict__.setdefault("_stages", {})
+            stages = inputs.__dict__.setdefault("_stored" if store else "_planned", {})
             if key not in stages:
                 df = f(inputs, *args, **kwargs)
                 stages[key] = materialize(df) if store else df

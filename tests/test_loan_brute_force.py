@@ -213,10 +213,9 @@ def test_loan_books_match_a_plain_loop(spark, which):
     want = _expected(folder)
     inputs = Inputs.read(spark, folder)
     got = {}
-    for book in ["new", "old"]:
-        for r in loans.loan_book_income(inputs, book).select(
-                "portfolio_id", "scenario", "book", "t", "eop", "adb", "nii", "nfi", "toi").collect():
-            got[(r.portfolio_id, r.scenario, r.book, r.t)] = (r.eop, r.adb, r.nii, r.nfi, r.toi)
+    for r in loans.loan_book_income(inputs).select(
+            "portfolio_id", "scenario", "book", "t", "eop", "adb", "nii", "nfi", "toi").collect():
+        got[(r.portfolio_id, r.scenario, r.book, r.t)] = (r.eop, r.adb, r.nii, r.nfi, r.toi)
     assert set(got) == set(want)
     assert sum(1 for v in want.values() if not math.isnan(v[2])) > len(want) / 2
     bad = [(k, got[k], v) for k, v in want.items() if not all(_close(a, b) for a, b in zip(got[k], v))]

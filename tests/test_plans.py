@@ -19,7 +19,7 @@ def test_model_stages_stay_on_the_jvm_and_partition_their_windows(spark, sf0001,
 
     monkeypatch.setattr(tables, "materialize", recording)
     consolidate.consolidated_budget(Inputs.read(spark, sf0001), 2025).collect()
-    assert len(plans) > 10
+    assert 0 < len(plans) <= 6
     windows = 0
     for plan in plans:
         assert "EvalPython" not in plan and "PythonUDF" not in plan
@@ -29,7 +29,7 @@ def test_model_stages_stay_on_the_jvm_and_partition_their_windows(spark, sf0001,
     assert windows > 0
 
 
-@pytest.mark.parametrize("fold", [lambda i: loans.loan_bucket_fold(i, "old"), overdrafts.overdraft_fold,
+@pytest.mark.parametrize("fold", [loans.loan_bucket_fold, overdrafts.overdraft_fold,
                                   cards.card_ladder], ids=["loans", "overdrafts", "cards"])
 def test_balance_folds_spread_the_scenarios_of_one_portfolio(spark, sf0001, monkeypatch, fold):
     """Without broadcasts, the months that a fold collects are dealt by portfolio and scenario, never by portfolio."""

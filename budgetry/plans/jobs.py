@@ -13,7 +13,7 @@ from budgetry.operators import (
     what_if,
 )
 from budgetry.session import work_dir
-from budgetry.sources import cells, portfolios, sinks, validation
+from budgetry.sources import cells, portfolios, rounds, sinks, validation
 from budgetry.sources.tables import Inputs, read_table
 from budgetry.streaming import requests, submissions
 
@@ -222,7 +222,14 @@ def _run_dir(spark: SparkSession, name: str) -> str:
 def write_budget_tree(spark: SparkSession, folder: str, year: int | None = BUDGET_YEAR) -> DataFrame:
     path = _run_dir(spark, "budget_tree")
     sinks.write_budget_tree(consolidate.consolidated_budget(_inputs(spark, folder), year), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).drop("table")
+
+
+def budget_by_submission_round(spark: SparkSession, folder: str, store: str | None = None,
+                               year: int = BUDGET_YEAR) -> DataFrame:
+    """How the consolidated budget stood after each year of submissions; later runs on a store only add what is new."""
+    return rounds.budget_by_submission_round(
+        spark, _inputs(spark, folder), store or _run_dir(spark, "budget_rounds"), year)
 
 
 def rebudget_changed_portfolios(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

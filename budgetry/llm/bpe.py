@@ -14,7 +14,6 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable
-from functools import lru_cache
 from pathlib import Path
 from struct import pack
 
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from budgetry.llm.texts import slices, with_text_columns
+from budgetry.llm.texts import kept_in_worker, slices, with_text_columns
 
 WORD_END = "</w>"
 #: Characters on which Python's lower() and the split pattern agree with the tokenizer's own text steps.
@@ -181,10 +180,12 @@ class PrefixTrieEncoder:
         return [b"".join(map(self.words.__getitem__, own)) for own in parts]
 
 
-@lru_cache(maxsize=2)
 def encoder(definition: str) -> PrefixTrieEncoder:
-    """One encoder per worker process and tokenizer; it keeps its words from task to task."""
-    return PrefixTrieEncoder(definition)
+    """One encoder per worker process; it keeps its words from task to task, until another operator's tasks come."""
+    known = kept_in_worker.get(__name__)
+    if known is None or known[0] != definition:
+        known = kept_in_worker[__name__] = (definition, PrefixTrieEncoder(definition))
+    return known[1]
 
 
 def read_definition(tokenizer_path: str) -> str:

@@ -13,6 +13,15 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Rows that a Python worker turns into Python strings at a time.
 ROWS_AT_A_TIME = 512
 
+#: What this worker process keeps from task to task (such as encoded words), by the module that made it.
+kept_in_worker: dict[str, object] = {}
+
+
+def make_room(module: str) -> None:
+    """Let go of what operators of other modules kept in this worker process: their stages are over."""
+    for other in kept_in_worker.keys() - {module}:
+        del kept_in_worker[other]
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``<folder>/documents.parquet``: doc_id, text, lang, source, n_chars."""
@@ -40,6 +49,7 @@ def with_text_columns(docs: DataFrame, fields: list[T.StructField],
     schema = T.StructType([*(docs.schema[c] for c in kept), *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room(compute.__module__)
         work = compute()
         for batch in slices(batches):
             texts = [t or "" for t in batch.column(passed.index("text")).to_pylist()]

@@ -1,4 +1,12 @@
-"""From raw documents to training windows: toxicity, near-duplicates, repeated passages, secrets, packing."""
+"""From raw documents to training windows: toxicity, near-duplicates, repeated passages, secrets, packing.
+
+Every stage takes and, but for the last, returns the columns of
+``documents``.  Null and empty texts pass through all stages as they are
+(near-duplicate removal keeps one of them) and give a window piece that
+holds only the end mark.  Texts are processed whole, however long.
+Repeated rows are near-duplicates of each other, so one stays.  Empty
+tables give empty results.
+"""
 
 from __future__ import annotations
 

@@ -104,7 +104,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, probe_share
 
     ``vectors`` has vec_id (long) and embedding (array of numbers); rows for
     which ``is_query`` holds are the queries, and every other row is a
-    candidate for each of them.  A query scans ``probe_share`` of the lists:
+    candidate for each of them.  A query scans ``probe_share`` of the lists
+    that hold vectors, and more while those hold fewer than k others:
     0.6 finds over nine in ten true neighbours even among vectors without
     any cluster structure; clustered ones need less.  Null, zero and
     non-finite vectors, rows without an id and vectors of another length
@@ -117,26 +118,37 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, probe_share
     sample = [r[0] for r in clean.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").collect()]
     sizes = [len(x) for x in sample]
     size = max(set(sizes), key=lambda s: (sizes.count(s), s), default=1)
-    points = np.array([x for x in sample if len(x) == size], dtype=np.float64).reshape(-1, size)
+    points = np.unique(np.array([x for x in sample if len(x) == size], dtype=np.float64).reshape(-1, size), axis=0)
     lists = max(1, min(MOST_LISTS, round(count ** 0.5), len(points) // 4))
     centroids = fit_centroids(unit(points), lists) if len(points) else np.zeros((1, size))
-    probes = max(1, round(probe_share * len(centroids)))
 
     def assign(batches):
         for rows in batches:
             if len(rows):
-                order = unit(np.stack(rows["embedding"].to_numpy()).astype(np.float64)) @ centroids.T
-                own = order.argmax(axis=1)
-                probed = np.argpartition(-order, probes - 1, axis=1)[:, :probes]
-                rows["list"] = own
-                rows["probed"] = [p if q else p[:0] for p, q in zip(probed, rows["is_query"], strict=True)]
+                vectors = unit(np.stack(rows["embedding"].to_numpy()).astype(np.float64))
+                rows["list"] = (vectors @ centroids.T).argmax(axis=1)
                 yield rows
 
-    schema = T.StructType([*clean.schema, T.StructField("list", T.IntegerType()),
-                           T.StructField("probed", T.ArrayType(T.IntegerType()))])
+    schema = T.StructType([*clean.schema, T.StructField("list", T.IntegerType())])
     placed = materialize(clean.where(F.size("embedding") == size).mapInPandas(assign, schema))
-    asked = placed.where("is_query").dropDuplicates(["vec_id"]).select(
-        F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), F.explode("probed").alias("list"))
+    filled = sorted(tuple(r) for r in placed.groupBy("list").count().collect())  # at most MOST_LISTS rows
+    used, sizes = np.array(filled, dtype=np.int64).reshape(-1, 2).T
+    probes = max(1, round(probe_share * len(used)))
+
+    def probe(batches):
+        for rows in batches:
+            if len(rows):
+                near = unit(np.stack(rows["query"].to_numpy()).astype(np.float64)) @ centroids[used].T
+                order = np.argsort(-near, axis=1, kind="stable")
+                needed = (np.cumsum(sizes[order], axis=1) < k + 1).sum(axis=1) + 1  # lists until k vectors besides the query
+                rows["probed"] = [used[lists[:max(probes, n)]] for lists, n in zip(order, needed, strict=True)]
+                yield rows
+
+    queries = placed.where("is_query").dropDuplicates(["vec_id"]).select(
+        F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
+    asked = materialize(queries.mapInPandas(probe, T.StructType([
+        *queries.schema, T.StructField("probed", T.ArrayType(T.IntegerType()))]))).withColumn(
+        "list", F.explode("probed")).drop("probed")
 
     blocks = placed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
     chunks = asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("chunks"))

@@ -37,3 +37,26 @@ def test_few_and_no_vectors(spark):
     one = spark.createDataFrame([(0, [1.0, 2.0])], "vec_id long, embedding array<float>")
     assert nearest_neighbours(one, F.lit(True), 5).count() == 0
     assert nearest_neighbours(one.limit(0), F.lit(True), 5).count() == 0
+
+
+def test_small_tables_give_all_they_can(spark):
+    """At default settings a query finds k others, or all there are."""
+    rng = np.random.default_rng(1)
+    for n in (4, 9, 13):
+        rows = [(i, rng.normal(size=6).tolist()) for i in range(n)]
+        found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, 5)
+        assert found.count() == min(5, n - 1)
+
+
+def test_recall_among_copies(spark):
+    """A third of all vectors are copies of one; the other lists must still be searched well enough."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    one = vectors.where("vec_id = 7").select("embedding")
+    copies = spark.range(1_000_001, 1_001_001).withColumnRenamed("id", "vec_id").crossJoin(one)
+    rows = [(r.vec_id, r.embedding) for r in vectors.unionByName(copies).collect()]
+    found = nearest_neighbours(vectors.unionByName(copies), F.col("vec_id") % 50 == 0, 5)
+    best = exact(rows, [i for i, _ in rows if i % 50 == 0][:60], 5)
+    worst = {q: -nearest[-1][0] for q, nearest in best.items()}
+    hits = [r.score >= worst[r.query_id] - 1e-9 for r in found.collect() if r.query_id in worst]
+    assert len(hits) == 5 * len(best) and sum(hits) / len(hits) >= 0.9

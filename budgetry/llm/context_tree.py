@@ -1,18 +1,26 @@
 """Language-model scores by context-tree weighting over bytes, beside a smoothed word model.
 
 The byte before a position, the two before it and so on are its contexts;
-they form a tree.  A byte is eight binary decisions, and every context has
-a Krichevsky-Trofimov estimate for each of them.  Context-tree weighting
-mixes the estimates of all depths, each by how well it would have coded
-the training text.
+they form a tree.  A byte is eight binary decisions, and every context that
+the training texts hold has a Krichevsky-Trofimov estimate for each of them.
+Context-tree weighting mixes the estimates of all depths, each by how well it
+would have coded the training text.
+
+The tree grows with the corpus and is never in one place.  Texts are dealt
+into chunks, and a run of bytes (a context and the byte after it) that a chunk
+holds many times is looked up once for it.  Contexts that share their last two
+bytes are weighed together in one task; the few shorter ones are weighed first.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,11 +31,12 @@ from budgetry.sources.tables import materialize
 
 #: Bytes of context.
 DEPTH = 5
-#: A context has a node of its own if it precedes at least this share of all training bytes, so a depth has 2^15
-#: nodes at most, whatever the size of the corpus.  Rarer contexts with the same next-shorter one share a node.
-NODE_SHARE = 2.0 ** -15
-#: Binary decisions that are weighed at a time, to bound the memory for it.
-DECISIONS = 32
+#: Contexts that share this many last bytes are weighed in one task.
+SHARED = 2
+#: Bytes of text in a chunk (more if a single text is longer).
+CHUNK_BYTES = 16 << 20
+#: Runs of bytes that a task weighs at a time (more if more contexts share their last bytes).
+RUNS_AT_A_TIME = 300_000
 #: Words that make up at least this share of the training tokens are sent to all tasks (so a million at most).
 COMMON_SHARE = 1e-6
 #: A byte that UTF-8 never uses stands before and after each text.
@@ -50,32 +59,62 @@ def scored_positions(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return scored
 
 
-def context_counts(docs: DataFrame) -> DataFrame:
-    """(gram, count): how often each run of DEPTH + 1 bytes occurs; the last byte is the lowest."""
-    schema = T.StructType([T.StructField("gram", T.LongType()), T.StructField("count", T.LongType())])
+def byte_runs(data: np.ndarray) -> np.ndarray:
+    """Each byte (lowest) with the DEPTH bytes before it, the nearest first, as one number."""
+    runs = np.zeros(len(data), dtype=np.int64)
+    for back in range(DEPTH + 1):
+        runs[back:] |= data[:len(data) - back].astype(np.int64) << (8 * back)
+    return runs
+
+
+def in_chunks(docs: DataFrame) -> DataFrame:
+    """Add ``chunk``: consecutive texts of one partition, together about CHUNK_BYTES long."""
+    schema = T.StructType([*docs.schema, T.StructField("chunk", T.LongType())])
+    text = docs.columns.index("text")
 
     def run(batches):
-        kept = [np.zeros(0, dtype=np.int64)] * 2
+        first, size = TaskContext.get().partitionId() << 32, 0
+        for batch in slices(batches):
+            lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy().astype(np.int64)
+            before = size + np.cumsum(lengths) - lengths
+            size += int(lengths.sum())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first + before // CHUNK_BYTES)], names=schema.names)
 
-        def merge(grams: list[np.ndarray], counts: list[np.ndarray]) -> list[np.ndarray]:
-            keys, place = np.unique(np.concatenate(grams), return_inverse=True)
-            return [keys, np.bincount(place, weights=np.concatenate(counts), minlength=len(keys)).astype(np.int64)]
+    return docs.mapInArrow(run, schema)
 
-        for batch in slices(batches, 2048):
-            data, ends = text_bytes([t or "" for t in batch.column(0).to_pylist()])
-            if not len(data):
-                continue
-            grams = np.zeros(len(data), dtype=np.int64)
-            for back in range(DEPTH + 1):
-                grams[back:] |= data[:len(data) - back].astype(np.int64) << (8 * back)
-            keys, counts = np.unique(grams[scored_positions(data, ends)], return_counts=True)
-            kept = merge([kept[0], keys], [kept[1], counts])
-            if len(kept[0]) > 4_000_000:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in kept], names=schema.names)
-                kept = [np.zeros(0, dtype=np.int64)] * 2
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in kept], names=schema.names)
 
-    return docs.select("text").mapInArrow(run, schema).groupBy("gram").agg(F.sum("count").alias("count"))
+def chunk_runs(docs: DataFrame) -> DataFrame:
+    """(chunk, run, seen): the distinct runs of bytes in each chunk, and how often its training texts hold them."""
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("chunk", "run", "seen")])
+
+    def run(batches):
+        chunk, kept = None, [np.zeros(0, dtype=np.int64)] * 2
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(kept[0]), chunk)), *map(pa.array, kept)], names=schema.names)
+
+        for batch in slices(batches, 2048):
+            chunks = batch.column(0).to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(chunks)) + 1).tolist(), len(chunks)]
+            for start, end in zip(cuts, cuts[1:]):
+                part = batch.slice(start, end - start)
+                if chunk is not None and chunk != chunks[start]:
+                    yield rows()
+                    kept = [np.zeros(0, dtype=np.int64)] * 2
+                chunk = chunks[start]
+                learned = np.array(part.column(1).to_pylist(), dtype=bool)
+                texts = [t or "" for t in part.column(2).to_pylist()]
+                for weight in (0, 1):
+                    data, ends = text_bytes([t for t, use in zip(texts, learned, strict=True) if use == weight])
+                    if len(data):
+                        found, counts = np.unique(byte_runs(data)[scored_positions(data, ends)], return_counts=True)
+                        merged, place = np.unique(np.concatenate([kept[0], found]), return_inverse=True)
+                        seen = np.bincount(place, weights=np.concatenate([kept[1], counts * weight]))
+                        kept = [merged, seen.astype(np.int64)]
+        if chunk is not None:
+            yield rows()
+
+    return docs.select("chunk", "learned", "text").mapInArrow(run, schema)
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -85,107 +124,105 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
             - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5)))
 
 
-class ContextTree:
-    """The weighted tree: for each node the log10 probability of every next byte, and where longer contexts lead."""
-
-    def __init__(self, levels: list[dict[int, np.ndarray]]) -> None:
-        """``levels[d]``: byte counts (256 numbers) of the contexts of d bytes that have nodes; [0] has the root."""
-        nodes: list[tuple[int, int]] = [(0, 0)]  # depth, parent
-        counts = [levels[0].get(0, np.zeros(256))]
-        links: list[tuple[int, int, int]] = []
-        place = {(0, 0): 0}
-        for depth, level in enumerate(levels[1:], 1):
-            for context, seen in sorted(level.items()):
-                parent = place.get((depth - 1, context & ((1 << 8 * (depth - 1)) - 1)))
-                place[depth, context] = len(nodes)
-                links.append((parent, context >> 8 * (depth - 1), len(nodes)))
-                nodes.append((depth, parent))
-                counts.append(seen)
-        table = np.array(counts, dtype=np.float64)
-        inner = sorted({parent for parent, _, _ in links})
-        rest = table[inner].copy()  # what rarer contexts of the same node have seen
-        row = {node: i for i, node in enumerate(inner)}
-        for parent, _, child in links:
-            rest[row[parent]] -= table[child]
-        others = {node: len(nodes) + i for i, node in enumerate(inner)}
-        table = np.concatenate([table, np.maximum(rest, 0)])
-        nodes += [(nodes[node][0] + 1, node) for node in inner]
-
-        is_inner = np.isin(np.arange(len(nodes)), inner)
-        scores = self.weigh(table, np.array(nodes), is_inner)
-        self.inner = len(inner)  # nodes are numbered anew: first those with longer contexts, then the leaves
-        number = np.empty(len(nodes), dtype=np.int32)
-        number[np.argsort(~is_inner, kind="stable")] = np.arange(len(nodes), dtype=np.int32)
-        self.scores = scores[~is_inner]
-        self.next = np.repeat(number[[others[node] for node in inner]].reshape(-1, 1), 256, axis=1)
-        for parent, byte, child in links:
-            self.next[row[parent], byte] = number[child]
-
-    @staticmethod
-    def weigh(table: np.ndarray, nodes: np.ndarray, inner: np.ndarray) -> np.ndarray:
-        """log10 probabilities of all bytes at each node, from the byte counts and the nodes' (depth, parent)."""
-        depths, parents = nodes[:, 0], nodes[:, 1]
-        by_depth = [np.flatnonzero(depths == d) for d in range(depths.max() + 1)]
-
-        def mix(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-            """log10 probability of a zero and a one after each node's context, all shorter ones mixed in."""
-            coded = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
-            below = np.zeros_like(coded)
-            stop = np.ones_like(coded)  # weight of a node's own estimate against those of longer contexts
-            for depth in range(len(by_depth) - 1, -1, -1):
-                at = by_depth[depth]
-                deep = at[inner[at]]
-                mixed = np.logaddexp(coded[deep], below[deep]) - np.log(2)
-                stop[deep] = np.exp(coded[deep] - np.log(2) - mixed)
-                coded[deep] = mixed
-                if depth:
-                    np.add.at(below, parents[at], coded[at])
-            one = stop * (ones + 0.5) / (zeros + ones + 1)
-            zero = stop * (zeros + 0.5) / (zeros + ones + 1)
-            left = 1 - stop
-            for at in by_depth[1:]:  # add what the shorter contexts on the way contribute
-                above = parents[at]
-                one[at] = left[above] * one[at] + one[above]
-                zero[at] = left[above] * zero[at] + zero[above]
-                left[at] *= left[above]
-            return np.log10(np.maximum(np.stack([zero, one], axis=2), 1e-300)).astype(np.float32)
-
-        scores = np.zeros((len(table), 1), dtype=np.float32)
-        for level in range(8):  # the decisions after the first ``level`` bits of a byte
-            seen = table.reshape(len(table), 1 << level, 2, -1).sum(axis=3)
-            parts = [mix(seen[:, at:at + DECISIONS, 0], seen[:, at:at + DECISIONS, 1]) for at in range(0, 1 << level, DECISIONS)]
-            scores = (scores[:, :, None] + np.concatenate(parts, axis=1)).reshape(len(table), -1)
-        return scores
-
-    def score(self, texts: list[str]) -> np.ndarray:
-        """log10 probability of each text with its end."""
-        data, ends = text_bytes(texts)
-        node = np.zeros(len(data), dtype=np.int32)
-        for back in range(1, DEPTH + 1):
-            at = np.flatnonzero(node[back:] < self.inner) + back
-            node[at] = self.next[node[at], data[at - back]]
-        values = np.where(scored_positions(data, ends), self.scores[node - self.inner, data], 0).astype(np.float64)
-        return np.add.reduceat(values, np.concatenate([[0], ends[:-1]])) if len(texts) else np.zeros(0)
-
-
-def fit_context_tree(docs: DataFrame) -> ContextTree:
-    """The tree for all texts of ``docs``.  Counts are summed by Spark; only contexts with nodes reach the driver."""
-    grams = materialize(context_counts(docs))
-    total = grams.agg(F.sum("count")).first()[0] or 0
-    levels: list[dict[int, np.ndarray]] = []
-    for depth in range(DEPTH + 1):
-        mask = (1 << 8 * (depth + 1)) - 1
-        seen = grams.groupBy(F.col("gram").bitwiseAND(F.lit(mask)).alias("gram")).agg(F.sum("count").alias("count"))
-        each = seen.groupBy(F.shiftright("gram", 8).alias("context")).agg(
-            F.sum("count").alias("all"), F.collect_list(F.struct((F.col("gram") % 256).alias("byte"), "count")).alias("next"))
-        frequent = each.where(F.col("all") >= total * NODE_SHARE).select(
-            "context", F.col("next.byte").alias("bytes"), F.col("next.count").alias("counts")).toArrow()
-        level = {}
-        for context, following, counts in zip(*frequent.columns, strict=True):
-            level[context.as_py()] = row = np.zeros(256)
-            row[following.values.to_numpy()] = counts.values.to_numpy()
-        levels.append(level)
-    return ContextTree(levels)
+def weigh(runs: np.ndarray, seen: np.ndarray, top: int, depth: int,
+          above: list[np.ndarray] | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
+    """log10 probability of each run's last byte after the bytes before it, by contexts of ``top`` to ``depth`` bytes.
+
+    ``runs`` are distinct and ascending, ``seen`` their counts in training
+    (0 for runs that are only asked for).  The state at a context holds,
+    for each decision: the weighted estimates of the contexts up to it, the
+    weight left for longer ones, and its own estimate, which takes that
+    weight where training never saw a longer one.  ``above`` has the states
+    at the contexts of ``top - 1`` bytes, by context and decision.  Without
+    it, the second result has those at the contexts of ``depth - 1`` bytes.
+    """
+    keys, counts, shorter = {depth: runs}, {depth: seen.astype(np.float64)}, {}
+    for d in range(depth, top, -1):
+        keys[d - 1], shorter[d] = np.unique(keys[d] & ((1 << 8 * d) - 1), return_inverse=True)
+        counts[d - 1] = np.bincount(shorter[d], weights=counts[d])
+    scores, states = np.zeros(len(runs)), []
+    for bit in range(8):
+        place, first, total, one, stop = {}, {}, {}, {}, {}
+        coded = np.zeros(0)
+        for d in range(depth, top - 1, -1):
+            decision = keys[d] >> (8 - bit)  # the context and the bits of the byte so far
+            new = np.concatenate([[True], decision[1:] != decision[:-1]])
+            first[d], place[d] = np.flatnonzero(new), np.cumsum(new) - 1
+            total[d] = np.add.reduceat(counts[d], first[d])
+            ones = np.add.reduceat(counts[d] * (keys[d] >> (7 - bit) & 1), first[d])
+            one[d] = (ones + 0.5) / (total[d] + 1)
+            own = log_gamma(ones + 0.5) + log_gamma(total[d] - ones + 0.5) - log_gamma(total[d] + 1) - np.log(np.pi)
+            if d == depth:
+                stop[d], coded = np.ones(len(own)), own
+            else:
+                longer = np.bincount(place[d][shorter[d + 1][first[d + 1]]], weights=coded, minlength=len(own))
+                coded = np.logaddexp(own, longer) - np.log(2)
+                stop[d] = np.exp(own - np.log(2) - coded)
+        if above is None:
+            state = np.repeat([[0.0], [1.0], [0.5]], len(first[top]), axis=1)
+        else:
+            state = above[bit][:, (keys[top][first[top]] & ((1 << 8 * top) - 1)) >> (8 - bit)]
+        for d in range(top, depth + 1):
+            if d > top:
+                state = state[:, place[d - 1][shorter[d][first[d]]]]
+            mixed, left, _ = state
+            state = np.where(total[d] > 0, [mixed + left * stop[d] * one[d], left * (1 - stop[d]), one[d]], state)
+            if above is None and d == depth - 1:
+                states.append(state)
+        likely = (state[0] + state[1] * state[2])[place[depth]]
+        scores += np.log10(np.where(runs >> (7 - bit) & 1, likely, 1 - likely))
+    return scores, states
+
+
+def short_contexts(runs: DataFrame) -> list[np.ndarray]:
+    """The states at all contexts of SHARED - 1 bytes; needs the counts of runs of SHARED + 1 bytes only."""
+    found = runs.where("seen > 0").groupBy(F.col("run").bitwiseAND(F.lit((1 << 8 * (SHARED + 1)) - 1)).alias("run")).agg(
+        F.sum("seen").alias("seen")).toArrow()
+    every = np.arange(1 << 8 * SHARED)  # states are wanted for contexts without training texts, too
+    keys, place = np.unique(np.concatenate([found["run"].to_numpy(), every]), return_inverse=True)
+    seen = np.bincount(place, weights=np.concatenate([found["seen"].to_numpy(), np.zeros(len(every))]))
+    return weigh(keys, seen, 0, SHARED)[1]
+
+
+def run_scores(runs: DataFrame) -> DataFrame:
+    """(run, score): log10 probability of the last byte of each distinct run after the bytes before it."""
+    above = runs.sparkSession.sparkContext.broadcast(short_contexts(runs))
+    schema = T.StructType([T.StructField("run", T.LongType()), T.StructField("score", T.FloatType())])
+
+    def scored(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        keys, seen = (np.concatenate([p.column(c).to_numpy() for p in parts]) for c in (0, 1))
+        order = np.argsort(keys)
+        scores, _ = weigh(keys[order], seen[order], SHARED, DEPTH, above.value)
+        return pa.RecordBatch.from_arrays([pa.array(keys[order]), pa.array(scores.astype(np.float32))], names=schema.names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[pa.RecordBatch] = []
+        waiting = 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ends = batch.column(2).to_numpy()
+            cut = int(np.searchsorted(ends, ends[-1]))  # the last group may go on in the next batch
+            if waiting + cut >= RUNS_AT_A_TIME and (cut or parts and parts[-1].column(2)[-1].as_py() != ends[0]):
+                yield scored([*parts, batch.slice(0, cut)])
+                parts, waiting, batch = [], 0, batch.slice(cut)
+            parts.append(batch)
+            waiting += batch.num_rows
+        if parts:
+            yield scored(parts)
+
+    shared = F.shiftright("run", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    return runs.groupBy("run").agg(F.sum("seen").alias("seen")).withColumn("shared", shared).repartition(
+        "shared").sortWithinPartitions("shared").mapInArrow(run, schema)
+
+
+def text_scores(texts: list[str], runs: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """log10 probability of each text with its end; ``runs`` (ascending) and ``scores`` cover all their runs."""
+    data, ends = text_bytes(texts)
+    scored = scored_positions(data, ends)
+    values = np.zeros(len(data))
+    values[scored] = scores[np.searchsorted(runs, byte_runs(data)[scored])]
+    return np.add.reduceat(values, np.concatenate([[0], ends[:-1]]))
 
 
 def hashed(words: list[bytes]) -> np.ndarray:
@@ -222,59 +259,62 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     frequencies, each count raised by 0.1), byte_score (log10 probability
     under the context tree, the end included) and bits_per_byte (its code
     length per byte).  A null text counts as empty.  Without training
-    documents both models are uniform.
+    documents both models are uniform.  Columns with other names stay as
+    they are, whatever they are called.
     """
-    training = docs.where(learn_from)
-    model = docs.sparkSession.sparkContext.broadcast(fit_context_tree(training))
+    fields = {"n_tokens": T.LongType(), "n_known": T.LongType(), "word_score": T.DoubleType(),
+              "byte_score": T.DoubleType(), "bits_per_byte": T.DoubleType(), "rare": T.ArrayType(T.LongType())}
+    kept = [c for c in docs.columns if c not in {"text", "train_tokens", *fields} - {"rare"}]
+    texts = materialize(in_chunks(docs.select(  # a struct needs a field even if only texts are given
+        F.struct(*kept, F.lit(0).alias("text")).alias("kept"), F.coalesce(learn_from, F.lit(False)).alias("learned"), "text")))
+    runs = materialize(chunk_runs(texts))
+    byte_scores = runs.select("chunk", "run").join(run_scores(runs), "run")
+
+    training = texts.where("learned")
     words = materialize(word_counts(training))
-    texts = training.count()
+    ends = training.count()
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    total, distinct = total + texts, distinct + (texts > 0)
+    total, distinct = total + ends, distinct + (ends > 0)
     frequent = words.where(F.col("count") >= max(2, total * COMMON_SHARE)).toPandas()
     common = docs.sparkSession.sparkContext.broadcast(dict(zip(frequent["word"].tolist(), frequent["count"].tolist(), strict=True)))
     base = float(np.log10(total + 0.1 * (distinct + 1)))
-    end = float(np.log10(texts + 0.1)) - base
+    end = float(np.log10(ends + 0.1)) - base
+    schema = T.StructType([texts.schema["kept"], *(T.StructField(*f) for f in fields.items())])
 
-    kept = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "train_tokens", "word_score",
-                                                  "byte_score", "bits_per_byte")]
-    fields = {"n_tokens": T.LongType(), "n_known": T.LongType(), "word_score": T.DoubleType(),
-              "byte_score": T.DoubleType(), "bits_per_byte": T.DoubleType(), "rare": T.ArrayType(T.LongType())}
-    schema = T.StructType([*(docs.schema[c] for c in kept), *(T.StructField(*f) for f in fields.items())])
-
-    def run(batches):
+    def run(chunk: pa.Table, scores: pa.Table) -> pa.Table:
         known: dict[bytes, float] = {}  # log10 of a common word's raised count; 0 marks other words
         counts = common.value
-        for batch in slices(batches):
-            texts_ = [t or "" for t in batch.column(len(kept)).to_pylist()]
-            scores = model.value.score(texts_)
+        order = np.argsort(scores["run"].to_numpy())
+        run_keys, run_values = scores["run"].to_numpy()[order], scores["score"].to_numpy()[order]
+        done = []
+        for batch in slices(chunk.select(["kept", "text"]).to_batches()):
+            texts_ = [t or "" for t in batch.column(1).to_pylist()]
             rows = []
-            for text, score in zip(texts_, scores.tolist(), strict=True):
+            for text, score in zip(texts_, text_scores(texts_, run_keys, run_values).tolist(), strict=True):
                 data = text.encode().lower()
                 tokens = data.split()
                 new = [w for w in set(tokens) if w not in known]
-                if new:
-                    if len(known) > 500_000:
-                        known, new = {}, list(set(tokens))
-                    for word, code in zip(new, hashed(new).tolist(), strict=True):
-                        count = counts.get(code)
-                        known[word] = np.log10(count + 0.1) if count else 0.0
+                for word, code in zip(new, hashed(new).tolist(), strict=True):
+                    count = counts.get(code)
+                    known[word] = np.log10(count + 0.1) if count else 0.0
                 values = [known[w] for w in tokens]
                 rare = [w for w, v in zip(tokens, values, strict=True) if not v]
-                rows.append((len(tokens) + 1, len(tokens) - len(rare) + (texts > 0),
+                rows.append((len(tokens) + 1, len(tokens) - len(rare) + (ends > 0),
                              sum(values) - base * len(tokens) + end, score,
                              -score / np.log10(2) / (len(data) + 1), hashed(rare)))
-            columns = list(zip(*rows, strict=True))
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:len(kept)], *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
-                names=schema.names)
+            done.append(pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True))],
+                names=schema.names))
+        return pa.Table.from_batches(done)
 
-    scored = materialize(docs.select(*kept, "text").mapInArrow(run, schema).withColumn(
-        "row", F.monotonically_increasing_id()))
+    scored = materialize(texts.select("chunk", "kept", "text").groupBy("chunk").cogroup(byte_scores.groupBy("chunk")).applyInArrow(
+        run, schema).withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row").agg(
         F.count("count").alias("rare_known"),
         F.sum(F.log10(F.coalesce("count", F.lit(0)) + F.lit(0.1))).alias("rare_score"))
     return scored.join(rare, "row", "left").select(
-        *kept, "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        *(F.col("kept")[c].alias(c) for c in kept), "n_tokens",
+        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("word_score") + F.coalesce("rare_score", F.lit(0.0))).alias("word_score"), "byte_score", "bits_per_byte")

@@ -140,7 +140,7 @@ class Inputs:
         return other
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Store ``df`` as Parquet below the session's checkpoint folder and continue from the stored copy.
 
     Cuts the lineage (a lost executor re-reads the stored rows instead of
@@ -148,13 +148,14 @@ def materialize(df: DataFrame) -> DataFrame:
     rows are computed once (one write job) and read back column by column.
     The folder comes from ``spark.checkpoint.dir`` (or
     ``SparkContext.setCheckpointDir``) and must be one that all executors share.
+    ``compression`` is a Parquet codec; ``zstd`` makes large texts about a third smaller.
     """
     spark = df.sparkSession
     folder = spark.sparkContext.getCheckpointDir()
     if folder is None:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     path = f"{folder.rstrip('/')}/stages/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 

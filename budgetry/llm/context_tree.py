@@ -34,7 +34,7 @@ DEPTH = 5
 #: Contexts that share this many last bytes are weighed in one task.
 SHARED = 2
 #: Bytes of text in a chunk (more if a single text is longer).
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 32 << 20
 #: Runs of bytes that a task weighs at a time (more if more contexts share their last bytes).
 RUNS_AT_A_TIME = 300_000
 #: Words that make up at least this share of the training tokens are sent to all tasks (so a million at most).
@@ -266,8 +266,8 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
               "byte_score": T.DoubleType(), "bits_per_byte": T.DoubleType(), "rare": T.ArrayType(T.LongType())}
     kept = [c for c in docs.columns if c not in {"text", "train_tokens", *fields} - {"rare"}]
     texts = materialize(in_chunks(docs.select(  # a struct needs a field even if only texts are given
-        F.struct(*kept, F.lit(0).alias("text")).alias("kept"), F.coalesce(learn_from, F.lit(False)).alias("learned"), "text")))
-    runs = materialize(chunk_runs(texts))
+        F.struct(*kept, F.lit(0).alias("text")).alias("kept"), F.coalesce(learn_from, F.lit(False)).alias("learned"), "text")), "zstd")
+    runs = materialize(chunk_runs(texts), "zstd")
     byte_scores = runs.select("chunk", "run").join(run_scores(runs), "run")
 
     training = texts.where("learned")

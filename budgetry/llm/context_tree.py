@@ -37,6 +37,8 @@ SHARED = 2
 CHUNK_BYTES = 32 << 20
 #: Runs of bytes that a task weighs at a time (more if more contexts share their last bytes).
 RUNS_AT_A_TIME = 300_000
+#: Runs that make up at least this share of the training bytes are sent to all tasks (so two million at most).
+COMMON_RUN_SHARE = 2.0 ** -21
 #: Words that make up at least this share of the training tokens are sent to all tasks (so a million at most).
 COMMON_SHARE = 1e-6
 #: A byte that UTF-8 never uses stands before and after each text.
@@ -185,15 +187,17 @@ def short_contexts(runs: DataFrame) -> list[np.ndarray]:
 
 
 def run_scores(runs: DataFrame) -> DataFrame:
-    """(run, score): log10 probability of the last byte of each distinct run after the bytes before it."""
+    """(run, seen, score) of each distinct run: log10 probability of its last byte after the bytes before it."""
     above = runs.sparkSession.sparkContext.broadcast(short_contexts(runs))
-    schema = T.StructType([T.StructField("run", T.LongType()), T.StructField("score", T.FloatType())])
+    schema = T.StructType([T.StructField("run", T.LongType()), T.StructField("seen", T.LongType()),
+                           T.StructField("score", T.FloatType())])
 
     def scored(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         keys, seen = (np.concatenate([p.column(c).to_numpy() for p in parts]) for c in (0, 1))
         order = np.argsort(keys)
         scores, _ = weigh(keys[order], seen[order], SHARED, DEPTH, above.value)
-        return pa.RecordBatch.from_arrays([pa.array(keys[order]), pa.array(scores.astype(np.float32))], names=schema.names)
+        columns = keys[order], seen[order], scores.astype(np.float32)
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=schema.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[pa.RecordBatch] = []
@@ -268,7 +272,12 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     texts = materialize(in_chunks(docs.select(  # a struct needs a field even if only texts are given
         F.struct(*kept, F.lit(0).alias("text")).alias("kept"), F.coalesce(learn_from, F.lit(False)).alias("learned"), "text")), "zstd")
     runs = materialize(chunk_runs(texts), "zstd")
-    byte_scores = runs.select("chunk", "run").join(run_scores(runs), "run")
+    tree = materialize(run_scores(runs))
+    share = (tree.agg(F.sum("seen")).first()[0] or 0) * COMMON_RUN_SHARE
+    often = tree.where(F.col("seen") >= max(2, share)).select("run", "score")
+    everywhere = docs.sparkSession.sparkContext.broadcast([c.to_numpy() for c in often.toArrow().columns])
+    byte_scores = runs.select("chunk", "run").join(F.broadcast(often.select("run")), "run", "left_anti").join(
+        tree.select("run", "score"), "run")
 
     training = texts.where("learned")
     words = materialize(word_counts(training))
@@ -284,8 +293,10 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     def run(chunk: pa.Table, scores: pa.Table) -> pa.Table:
         known: dict[bytes, float] = {}  # log10 of a common word's raised count; 0 marks other words
         counts = common.value
-        order = np.argsort(scores["run"].to_numpy())
-        run_keys, run_values = scores["run"].to_numpy()[order], scores["score"].to_numpy()[order]
+        run_keys, run_values = (np.concatenate([common_part, scores[name].to_numpy()])
+                                for common_part, name in zip(everywhere.value, ("run", "score"), strict=True))
+        order = np.argsort(run_keys)
+        run_keys, run_values = run_keys[order], run_values[order]
         done = []
         for batch in slices(chunk.select(["kept", "text"]).to_batches()):
             texts_ = [t or "" for t in batch.column(1).to_pylist()]

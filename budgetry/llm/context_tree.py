@@ -85,6 +85,25 @@ def in_chunks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def packed_rows(docs: DataFrame) -> DataFrame:
+    """(chunk, rows): the rows of each chunk as compressed Arrow streams of a few hundred, for a smaller shuffle."""
+    schema = T.StructType([T.StructField("chunk", T.LongType()), T.StructField("rows", T.BinaryType())])
+
+    def run(batches):
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for batch in slices(batches):
+            chunks = batch.column(0).to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(chunks)) + 1).tolist(), len(chunks)]
+            for start, end in zip(cuts, cuts[1:]):
+                out = pa.BufferOutputStream()
+                with pa.ipc.new_stream(out, batch.schema, options=options) as stream:
+                    stream.write_batch(batch.slice(start, end - start))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(chunks[start:start + 1]), pa.array([out.getvalue().to_pybytes()], pa.binary())], names=schema.names)
+
+    return docs.select("chunk", "kept", "text").mapInArrow(run, schema)
+
+
 def chunk_runs(docs: DataFrame) -> DataFrame:
     """(chunk, run, seen): the distinct runs of bytes in each chunk, and how often its training texts hold them."""
     schema = T.StructType([T.StructField(c, T.LongType()) for c in ("chunk", "run", "seen")])
@@ -298,8 +317,8 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
         order = np.argsort(run_keys)
         run_keys, run_values = run_keys[order], run_values[order]
         done = []
-        for batch in slices(chunk.select(["kept", "text"]).to_batches()):
-            texts_ = [t or "" for t in batch.column(1).to_pylist()]
+        for batch in (b for rows in chunk["rows"] for b in pa.ipc.open_stream(rows.as_buffer())):
+            texts_ = [t or "" for t in batch.column("text").to_pylist()]
             rows = []
             for text, score in zip(texts_, text_scores(texts_, run_keys, run_values).tolist(), strict=True):
                 data = text.encode().lower()
@@ -315,11 +334,11 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
                              -score / np.log10(2) / (len(data) + 1), hashed(rare)))
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
             done.append(pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True))],
+                [batch.column("kept"), *(pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True))],
                 names=schema.names))
         return pa.Table.from_batches(done)
 
-    scored = materialize(texts.select("chunk", "kept", "text").groupBy("chunk").cogroup(byte_scores.groupBy("chunk")).applyInArrow(
+    scored = materialize(packed_rows(texts).groupBy("chunk").cogroup(byte_scores.groupBy("chunk")).applyInArrow(
         run, schema).withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row").agg(
         F.count("count").alias("rare_known"),

@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -239,12 +240,12 @@ def run_scores(runs: DataFrame) -> DataFrame:
         "shared").sortWithinPartitions("shared").mapInArrow(run, schema)
 
 
-def text_scores(texts: list[str], runs: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """log10 probability of each text with its end; ``runs`` (ascending) and ``scores`` cover all their runs."""
+def text_scores(texts: list[str], runs: pd.Index, scores: np.ndarray) -> np.ndarray:
+    """log10 probability of each text with its end; ``runs`` and ``scores`` cover all their runs."""
     data, ends = text_bytes(texts)
     scored = scored_positions(data, ends)
     values = np.zeros(len(data))
-    values[scored] = scores[np.searchsorted(runs, byte_runs(data)[scored])]
+    values[scored] = scores[runs.get_indexer(byte_runs(data)[scored])]
     return np.add.reduceat(values, np.concatenate([[0], ends[:-1]]))
 
 
@@ -314,13 +315,12 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
         counts = common.value
         run_keys, run_values = (np.concatenate([common_part, scores[name].to_numpy()])
                                 for common_part, name in zip(everywhere.value, ("run", "score"), strict=True))
-        order = np.argsort(run_keys)
-        run_keys, run_values = run_keys[order], run_values[order]
+        places = pd.Index(run_keys)
         done = []
         for batch in (b for rows in chunk["rows"] for b in pa.ipc.open_stream(rows.as_buffer())):
             texts_ = [t or "" for t in batch.column("text").to_pylist()]
             rows = []
-            for text, score in zip(texts_, text_scores(texts_, run_keys, run_values).tolist(), strict=True):
+            for text, score in zip(texts_, text_scores(texts_, places, run_values).tolist(), strict=True):
                 data = text.encode().lower()
                 tokens = data.split()
                 new = [w for w in set(tokens) if w not in known]

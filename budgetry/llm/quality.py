@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from budgetry.llm.texts import free_name
 from budgetry.sources.tables import materialize
 
 SEPARATORS = r"[\x20\x09-\x0D]+"
@@ -75,14 +76,15 @@ def text_measures(docs: DataFrame) -> DataFrame:
     measured = let(F.array_remove(F.split(text, SEPARATORS, -1), ""), lambda words: F.struct(
         F.size(words).alias("n_words"), F.length(F.array_join(words, "")).alias("word_chars"),
         repeated_words(words).alias("n_repeat_words")))
+    of_words, of_lines = (free_name(c, docs.columns) for c in ("measured", "line_counts"))
     return (
-        docs.withColumn("measured", measured)
-        .withColumn("line_counts", let(lines, lambda x: F.struct(
+        docs.withColumn(of_words, measured)
+        .withColumn(of_lines, let(lines, lambda x: F.struct(
             F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"))))
-        .withColumns({c: F.col(f"line_counts.{c}").cast("long") for c in ("n_lines", "n_dup_lines")})
+        .withColumns({c: F.col(of_lines)[c].cast("long") for c in ("n_lines", "n_dup_lines")})
         .withColumn("n_symbols", F.regexp_count(text, F.lit(SYMBOLS)).cast("long"))
-        .withColumns({c: F.col(f"measured.{c}").cast("long") for c in ("n_words", "word_chars", "n_repeat_words")})
-        .drop("measured", "line_counts")
+        .withColumns({c: F.col(of_words)[c].cast("long") for c in ("n_words", "word_chars", "n_repeat_words")})
+        .drop(of_words, of_lines)
     )
 
 
@@ -158,10 +160,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", ris
     """
     measured = materialize(text_measures(docs).drop("text"))
     cutoffs = materialize(risk_controlled_cutoffs(measured, labels, stratum, risk, doubt))
-    broken = [F.when(value > F.col(f"{rule}_cutoff"), F.lit(rule)) for rule, value in rule_values().items()]
+    names = {c: free_name(c, measured.columns) for c in cutoffs.columns}
+    broken = [F.when(value > F.col(names[f"{rule}_cutoff"]), F.lit(rule)) for rule, value in rule_values().items()]
     return (
-        measured.withColumn("stratum", F.coalesce(stratum, F.lit("")))
-        .join(cutoffs, "stratum", "left")
+        measured.withColumn(names["stratum"], F.coalesce(stratum, F.lit("")))
+        .join(cutoffs.withColumnsRenamed(names), names["stratum"], "left")
         .withColumn("rejected_by", F.array_compact(F.array(*broken)))
-        .drop("stratum", *(f"{rule}_cutoff" for rule in CUTOFFS))
+        .drop(*names.values())
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
-from budgetry.llm.texts import slices
+from budgetry.llm.texts import free_name, slices
 
 #: A long sentence is cut before the word with the smallest hash of every so many in a row.  The words alone decide, so
 #: a copied passage is cut alike wherever it was put, but for fewer than so many words at either end.
@@ -174,9 +174,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Rows that agree in doc_id and text count as one document.
     """
     kept = [c for c in docs.columns if c != "removed_sentences"]
-    keyed = docs.select(*kept, F.xxhash64("doc_id", "text").alias("key"))
-    found = repeated_runs(keyed)
-    joined = keyed.join(found, "key", "left").select(*kept, "spans")
+    key, spans_name = (free_name(c, kept) for c in ("key", "spans"))
+    keyed = docs.select(*kept, F.xxhash64("doc_id", "text").alias(key))
+    found = repeated_runs(keyed.select("doc_id", "text", F.col(key).alias("key"))).toDF(key, spans_name)
+    joined = keyed.join(found, key, "left").select(*kept, spans_name)
     schema = T.StructType([*(docs.schema[c] for c in kept), T.StructField("removed_sentences", T.IntegerType())])
 
     def run(batches):

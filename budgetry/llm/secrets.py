@@ -15,11 +15,12 @@ ASSIGN = re.compile(r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: Weak parts: each is common in harmless text and means something only beside the others.
+#: Weak parts: each is common in harmless text and means something only beside the others.  A run of characters is tried
+#: from its start only, so that long runs take linear time.
 IDENTIFIER = re.compile(
     r"(?i:(?<![A-Za-z0-9])(?:user(?:_?name)?|login|account|client_?id|key_?id)[\"']?\x20*[:=]\x20*[\"']?)([A-Za-z0-9_.@-]{3,})|"
-    r"\b[A-Za-z0-9._-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", re.ASCII)
-ENDPOINT = re.compile(r"\b(?:[a-z][a-z0-9+]*://[^\s\"'<>]+|\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?\b)", re.ASCII)
+    r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", re.ASCII)
+ENDPOINT = re.compile(r"(?<![\w+])[a-z0-9+]+://[^\s\"'<>]+|\b(?:\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?\b)", re.ASCII)
 OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
 
 #: How far apart (in characters) the parts of one credential may stand.

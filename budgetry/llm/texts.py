@@ -28,6 +28,13 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+def free_name(name: str, taken: list[str]) -> str:
+    """``name`` for a helper column, with underscores added until no column in ``taken`` is called so (in any case)."""
+    while name.lower() in {c.lower() for c in taken}:
+        name += "_"
+    return name
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_A_TIME) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows``, so that few long texts are unpacked at once."""
     for batch in batches:

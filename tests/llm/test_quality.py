@@ -53,3 +53,12 @@ def test_too_few_labels_reject_nothing(odd_documents, no_documents):
     assert judge_quality(odd_documents, labels).where(F.size("rejected_by") > 0).count() == 0
     assert judge_quality(no_documents, labels).count() == 0
     assert all(c == sorted(c) for c in CUTOFFS.values())
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", "en", "a", "b", "c")],
+                                 "doc_id long, text string, lang string, measured string, stratum string, line_counts string")
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    (row,) = judge_quality(docs, labels).collect()
+    assert (row.measured, row.stratum, row.line_counts, row.n_words) == ("a", "b", "c", 2)
+    assert judge_quality(docs, labels, stratum="stratum").first().stratum == "b"

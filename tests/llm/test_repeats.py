@@ -60,6 +60,14 @@ def test_a_passage_goes_at_every_offset_of_plain_lower_case_text(spark):
         assert texts[i].startswith(plain(i + 100, 40 + i)) and texts[i].endswith(plain(i + 200, 45))
 
 
+def test_columns_of_any_name_stay(spark):
+    text = made_up_text(1, 60)
+    docs = spark.createDataFrame([(1, text, "a", 7, "x"), (2, text, "b", 8, "y")], "doc_id long, text string, key string, spans int, hash string")
+    rows = sorted(tuple(r) for r in remove_repeated_passages(docs).collect())
+    assert [(r[0], *r[2:5]) for r in rows] == [(1, "a", 7, "x"), (2, "b", 8, "y")]
+    assert rows[0][1] == text and rows[1][1] == ""
+
+
 def test_odd_documents(odd_documents, no_documents):
     out = remove_repeated_passages(odd_documents)
     assert out.columns == [*odd_documents.columns, "removed_sentences"]

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from budgetry.operators.tree import node_lookup, selection_names
-from budgetry.sources.tables import SCHEMAS
+from budgetry.sources.sinks import read_if_there
+from budgetry.sources.tables import read_stream
 
 
 def streaming_request_resolution(spark: SparkSession, folder: str, portfolios: DataFrame,
@@ -18,8 +19,7 @@ def streaming_request_resolution(spark: SparkSession, folder: str, portfolios: D
     a restart from the checkpoint neither loses nor repeats answers.
     Requests are answered whenever they arrive, however late.
     """
-    requests = spark.readStream.schema(SCHEMAS["report_requests"]) \
-        .option("pathGlobFilter", "report_requests*.parquet").parquet(folder)
+    requests = read_stream(spark, folder, "report_requests")
     lookup = node_lookup(portfolios)
     answers = selection_names(requests).join(lookup, "name").select("request_id", "level", "node")
 
@@ -33,4 +33,5 @@ def streaming_request_resolution(spark: SparkSession, folder: str, portfolios: D
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(out_path).select("request_id", "level", "node")
+    answered = read_if_there(spark, "request_id long, level string, node string", out_path)
+    return answered.select("request_id", "level", "node")

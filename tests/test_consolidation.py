@@ -111,6 +111,26 @@ def test_request_stream_matches_batch_resolution(spark, sf0001, tmp_path):
     assert _sorted(got, cols) == _sorted(want, cols)
 
 
+def test_streams_read_tables_stored_as_folders_of_part_files(spark, sf0001, tmp_path):
+    folder = str(tmp_path / "in")
+    for name in ("portfolios", "report_requests"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    pf = read_table(spark, folder, "portfolios")
+    got = requests.streaming_request_resolution(spark, folder, pf, str(tmp_path / "a"), str(tmp_path / "ck"))
+    cols = ["request_id", "level", "node"]
+    assert _sorted(got, cols) == _sorted(tree.select_nodes(read_table(spark, folder, "report_requests"), pf), cols) != []
+    catalog = submissions.ingest_submissions_stream(spark, folder, str(tmp_path / "catalog"), str(tmp_path / "ck2"))
+    assert catalog.count() == valid_portfolios(pf).count() > 0
+
+
+def test_request_stream_without_requests_has_no_answers(spark, sf0001, tmp_path):
+    folder = str(tmp_path / "in")
+    read_table(spark, sf0001, "report_requests").limit(0).write.parquet(f"{folder}/report_requests.parquet")
+    pf = read_table(spark, sf0001, "portfolios")
+    got = requests.streaming_request_resolution(spark, folder, pf, str(tmp_path / "a"), str(tmp_path / "ck"))
+    assert got.columns == ["request_id", "level", "node"] and got.count() == 0
+
+
 def test_budget_stream_keeps_the_tree_current(spark, sf0001, small, tmp_path):
     store, ck = str(tmp_path / "store"), str(tmp_path / "ck")
     live = submissions.streaming_budget_refresh(spark, sf0001, store, ck)

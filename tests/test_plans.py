@@ -6,6 +6,7 @@ import pytest
 
 from budgetry.operators import cards, consolidate, loans, overdrafts
 from budgetry.sources import tables
+from budgetry.sources.portfolios import by_portfolio
 from budgetry.sources.tables import Inputs
 
 
@@ -44,3 +45,12 @@ def test_balance_folds_spread_the_scenarios_of_one_portfolio(spark, sf0001, monk
     below_fold = plan[plan.index("collect_list"):]
     dealt = re.search(r"Exchange hashpartitioning\(([^)]*)\)", below_fold).group(1)
     assert re.match(r"portfolio_id#\d+, scenario#\d+", dealt), dealt
+
+
+def test_facts_of_a_portfolio_are_sent_once_however_many_scenarios_it_has(spark):
+    rows = spark.createDataFrame([("a", "base", 1), ("a", "stress", 2), ("b", None, 3), ("c", "base", 4)],
+                                 "portfolio_id string, scenario string, t int")
+    facts = spark.createDataFrame([("a", 10), ("b", 20)], "portfolio_id string, num_months int")
+    joined = by_portfolio(rows, facts)
+    assert sorted(map(tuple, joined.select("t", "num_months").collect())) == [(1, 10), (2, 10), (3, 20)]
+    assert "Generate" not in joined._jdf.queryExecution().executedPlan().toString()

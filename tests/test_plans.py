@@ -54,3 +54,10 @@ def test_facts_of_a_portfolio_are_sent_once_however_many_scenarios_it_has(spark)
     joined = by_portfolio(rows, facts)
     assert sorted(map(tuple, joined.select("t", "num_months").collect())) == [(1, 10), (2, 10), (3, 20)]
     assert "Generate" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_months_are_not_broadcast(spark, sf0001):
+    """Months of every card portfolio are joined by shuffles, however small Spark takes them for."""
+    plan = cards.card_instalment_sales(Inputs.read(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [portfolio_id#" in plan  # small facts of a portfolio still are
+    assert not re.search(r"BroadcastHashJoin \[portfolio_id#\d+, scenario#\d+, t#\d+\]", plan)

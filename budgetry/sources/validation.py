@@ -9,6 +9,8 @@ from budgetry.sources.cells import KEY, is_non_numeric
 from budgetry.sources.portfolios import by_portfolio, rejection_reason, valid_portfolios
 from budgetry.sources.tables import Inputs
 
+# Tables with a row per cell and month: sending them the accepted portfolios costs less than shuffling them.
+CELL_TABLES = ["driver_cells", "flow_rates", "member_rates"]
 REJECTION_COLUMNS = ["source_table", "portfolio_id", "scenario", "sheet", "driver", "t", "reason"]
 
 
@@ -27,7 +29,7 @@ def rejected_records(inputs: Inputs) -> DataFrame:
                 null_str.alias("scenario"), null_str.alias("sheet"), null_str.alias("driver"),
                 F.lit(None).cast("int").alias("t"), "reason")
     )
-    valid_ids = valid_portfolios(inputs.portfolios).select("portfolio_id")
+    valid_ids = valid_portfolios(inputs.portfolios).select("portfolio_id").hint("merge")  # few cells are rejected
     cells = (
         inputs.driver_cells.where(is_non_numeric(inputs.driver_cells))
         .transform(by_portfolio, valid_ids, "left_semi")
@@ -38,14 +40,24 @@ def rejected_records(inputs: Inputs) -> DataFrame:
     return workbooks.unionByName(cells)
 
 
-def store_validated(inputs: Inputs, path: str) -> None:
-    """Write the rejected records to ``<path>/quarantine`` and each table's accepted rows to ``<path>/<table>``.
+def accepted_inputs(inputs: Inputs) -> Inputs:
+    """The rows of accepted workbooks, without the cells that ``rejected_records`` names.
 
-    Accepted rows are those of accepted workbooks, without the cells in quarantine.
+    The accepted portfolios pass through the driver once for each table they
+    are broadcast to, so only the tables of cells get them that way.
     """
-    rejected_records(inputs).write.parquet(f"{path}/quarantine")
-    accepted = inputs.only(valid_portfolios(inputs.portfolios).select("portfolio_id"))
+    ids = valid_portfolios(inputs.portfolios).select("portfolio_id")
+    accepted, cells = inputs.only(ids.hint("merge")), inputs.only(ids)
+    for name in CELL_TABLES:
+        setattr(accepted, name, getattr(cells, name))
     accepted.driver_cells = accepted.driver_cells.where(~F.coalesce(is_non_numeric(accepted.driver_cells), F.lit(False)))
+    return accepted
+
+
+def store_validated(inputs: Inputs, path: str) -> None:
+    """Write the rejected records to ``<path>/quarantine`` and each table's accepted rows to ``<path>/<table>``."""
+    rejected_records(inputs).write.parquet(f"{path}/quarantine")
+    accepted = accepted_inputs(inputs)
     for name in Inputs.__dataclass_fields__:
         getattr(accepted, name).write.parquet(f"{path}/{name}")
 

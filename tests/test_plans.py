@@ -5,7 +5,7 @@ import re
 import pytest
 
 from budgetry.operators import cards, consolidate, loans, overdrafts
-from budgetry.sources import tables
+from budgetry.sources import tables, validation
 from budgetry.sources.portfolios import by_portfolio
 from budgetry.sources.tables import Inputs
 
@@ -61,3 +61,12 @@ def test_stored_months_are_not_broadcast(spark, sf0001):
     plan = cards.card_instalment_sales(Inputs.read(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin [portfolio_id#" in plan  # small facts of a portfolio still are
     assert not re.search(r"BroadcastHashJoin \[portfolio_id#\d+, scenario#\d+, t#\d+\]", plan)
+
+
+def test_accepted_portfolios_are_broadcast_to_tables_of_cells_only(spark, sf0001):
+    inputs = Inputs.read(spark, sf0001)
+    accepted = validation.accepted_inputs(inputs)
+    frames = {name: getattr(accepted, name) for name in Inputs.__dataclass_fields__}
+    frames["rejected"] = validation.rejected_records(inputs)
+    sent = {name for name, df in frames.items() if "Broadcast" in df._jdf.queryExecution().executedPlan().toString()}
+    assert sent == {"driver_cells", "flow_rates", "member_rates"}

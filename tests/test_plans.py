@@ -70,3 +70,11 @@ def test_accepted_portfolios_are_broadcast_to_tables_of_cells_only(spark, sf0001
     frames["rejected"] = validation.rejected_records(inputs)
     sent = {name for name, df in frames.items() if "Broadcast" in df._jdf.queryExecution().executedPlan().toString()}
     assert sent == {"driver_cells", "flow_rates", "member_rates"}
+
+
+def test_terms_and_history_by_scenario_are_not_broadcast(spark, sf0001):
+    """Promotion terms and stored history have rows for every scenario of every loan portfolio."""
+    inputs = Inputs.read(spark, sf0001)
+    for query in [loans.loan_promo_sales, loans.loan_new_sale_rates, loans.loan_promo_repricing, loans.loan_provision]:
+        plan = query(inputs)._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"BroadcastHashJoin \[portfolio_id#\d+, scenario#\d+(, (promo|book)#\d+)?\]", plan), query

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from budgetry.operators import cards, consolidate, loans, overdrafts
+from budgetry.operators import cards, consolidate, loans, overdrafts, provision
 from budgetry.sources import tables, validation
 from budgetry.sources.portfolios import by_portfolio
 from budgetry.sources.tables import Inputs
@@ -78,3 +78,13 @@ def test_terms_and_history_by_scenario_are_not_broadcast(spark, sf0001):
     for query in [loans.loan_promo_sales, loans.loan_new_sale_rates, loans.loan_promo_repricing, loans.loan_provision]:
         plan = query(inputs)._jdf.queryExecution().executedPlan().toString()
         assert not re.search(r"BroadcastHashJoin \[portfolio_id#\d+, scenario#\d+(, (promo|book)#\d+)?\]", plan), query
+
+
+def test_default_probability_reads_only_the_sheets_of_its_classes(spark, sf0001):
+    def sheets(*classes):
+        plan = provision.default_probability(Inputs.read(spark, sf0001), classes)._jdf.queryExecution().executedPlan()
+        return set(re.findall(r"netflow_rate\w*", plan.toString()))
+
+    assert sheets("loan") == {"netflow_rate"}
+    assert sheets("creditcard") == {"netflow_rate_provision"}
+    assert sheets("loan", "creditcard") == {"netflow_rate", "netflow_rate_provision"}
